@@ -293,3 +293,35 @@ def ingest_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "ingest-weather", read_table(spark, source_dir, "load_cursors"))
     load_weather(wh, read_table(spark, source_dir, "weather_payloads"), read_table(spark, source_dir, "shop_orders"))
     return wh.read(WEATHER, schemas.RAW_WEATHER)
+
+
+def fetch_payloads(
+    wh: Warehouse,
+    locations: DataFrame,
+    orders: DataFrame,
+    fetch,
+    chunk_days: int = 31,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Request weather for each location over the span of the new orders.
+
+    The span covers the order dates of orders at or above the stored weather
+    cursor (an order id). Requests run on the executors; the responses are
+    saved to the ``weather_payloads`` table before anything parses them, so a
+    retried task never loads a response twice. Returns the saved payloads.
+    """
+    from tillroll.sources.weather import fetch_weather, weather_requests
+
+    stored = wh.cursor(schemas.WEATHER_CURSOR)
+    start = parse_cursor(stored, "long")
+    newer = orders if start is None else orders.where(F.col("order_id") >= F.lit(start))
+    span = newer.agg(F.to_date(F.min("order_date")).alias("lo"), F.to_date(F.max("order_date")).alias("hi")).collect()[0]
+    places = locations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+        "city", "latitude", "longitude"
+    ).dropDuplicates(["city"])
+    requests = weather_requests(places, span["lo"], span["hi"], chunk_days)
+    fetched = fetch_weather(requests, fetch, partitions)
+    payload_id = F.xxhash64("location", "start_date", "end_date", "fetched_at")
+    saved = fetched.select(payload_id.alias("payload_id"), "location", "start_date", "end_date", "fetched_at", "payload")
+    wh.store.append("weather_payloads", saved)
+    return wh.read("weather_payloads", schemas.WEATHER_PAYLOADS)
