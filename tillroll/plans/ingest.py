@@ -220,7 +220,9 @@ def upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Campaign files.
 
-def load_campaigns(wh: Warehouse, lines: DataFrame, run_at: datetime | None = None) -> LoadResult:
+def load_campaigns(
+    wh: Warehouse, lines: DataFrame, run_at: datetime | None = None, aliases: dict[str, str] | None = None
+) -> LoadResult:
     """One campaign-file load: new dated files, parsed, cleaned and upserted.
 
     Files at or after the stored token are selected. The cursor moves to the
@@ -233,7 +235,7 @@ def load_campaigns(wh: Warehouse, lines: DataFrame, run_at: datetime | None = No
     if newest is None:
         return LoadResult(schemas.CAMPAIGN_CURSOR, False, stored, stored)
     rows = campaign_files.scan_campaign_csv(lines, stored)
-    cleaned = clean_campaigns(rows).withColumn(INGESTED_AT, F.lit(run_at).cast("timestamp")).persist()
+    cleaned = clean_campaigns(rows, aliases).withColumn(INGESTED_AT, F.lit(run_at).cast("timestamp")).persist()
     try:
         survived = cleaned.limit(1).count() > 0
         target = wh.read(CAMPAIGNS, schemas.RAW_CAMPAIGNS)
