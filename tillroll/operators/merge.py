@@ -35,27 +35,33 @@ def _key_is_null(keys) -> Column:
 def one_row_per_key(source: DataFrame, keys) -> DataFrame:
     """Collapse exact copies per key; a key with different values fails.
 
-    Rows with a null key part are kept as they are: they never match.
+    Rows with a null key part are kept as they are, each grouped alone under
+    a row id: they never match.
     """
     keys = list(keys)
     others = [c for c in source.columns if c not in keys]
+    alone = source.withColumn("__alone", F.when(_key_is_null(keys), F.monotonically_increasing_id()))
     if not others:
-        return source.dropDuplicates(keys)
+        return alone.groupBy(*keys, "__alone").agg(F.count(F.lit(1)).alias("__n")).select(*keys)
     row = F.struct(*[F.col(c) for c in others])
-    grouped = source.where(~_key_is_null(keys)).groupBy(*keys).agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
+    grouped = alone.groupBy(*keys, "__alone").agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
     checked = grouped.select(
         *keys,
         F.when(F.col("lo").eqNullSafe(F.col("hi")), F.col("hi"))
         .otherwise(F.raise_error(F.lit(CONFLICT_MESSAGE)))
         .alias("row"),
     )
-    single = checked.select(*keys, *[F.col(f"row.{c}").alias(c) for c in others])
-    return single.unionByName(source.where(_key_is_null(keys)).select(*keys, *others))
+    return checked.select(*keys, *[F.col(f"row.{c}").alias(c) for c in others])
 
 
-def upsert(target: DataFrame, source: DataFrame, keys, insert_only=()) -> DataFrame:
-    """The target after merging ``source`` on ``keys`` (lazy; nothing written)."""
+def upsert(target: DataFrame | None, source: DataFrame, keys, insert_only=()) -> DataFrame:
+    """The target after merging ``source`` on ``keys`` (lazy; nothing written).
+
+    With no target (a first load) the source is the result, without a join.
+    """
     keys = list(keys)
+    if target is None:
+        return source
     t = target.withColumn("__in_target", F.lit(True)).alias("t")
     s = source.withColumn("__in_source", F.lit(True)).alias("s")
     on = [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys]

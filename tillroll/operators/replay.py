@@ -62,7 +62,8 @@ def last_row_per_key(kept: DataFrame, keys, columns, extract_col: str, stamp: st
     """The newest kept row of each key, stamped with its first extract time.
 
     Rows with a null key part never match a stored row, so each is passed on
-    as its own insert.
+    as its own insert: it is grouped alone, under a row id, in the same single
+    aggregation as the rest.
     """
     keys = list(keys)
     others = [c for c in columns if c not in keys]
@@ -70,8 +71,7 @@ def last_row_per_key(kept: DataFrame, keys, columns, extract_col: str, stamp: st
     for k in keys:
         c = F.col(k).isNull()
         null_key = c if null_key is None else null_key | c
+    alone = kept.withColumn("__alone", F.when(null_key, F.monotonically_increasing_id()))
     newest = F.max(F.struct(F.col(extract_col), *[F.col(c) for c in others])).alias("newest")
-    grouped = kept.where(~null_key).groupBy(*keys).agg(newest, F.min(extract_col).alias(stamp))
-    latest = grouped.select(*keys, *[F.col(f"newest.{c}").alias(c) for c in others], stamp)
-    loose = kept.where(null_key).select(*keys, *others, F.col(extract_col).alias(stamp))
-    return latest.unionByName(loose)
+    grouped = alone.groupBy(*keys, "__alone").agg(newest, F.min(extract_col).alias(stamp))
+    return grouped.select(*keys, *[F.col(f"newest.{c}").alias(c) for c in others], stamp)

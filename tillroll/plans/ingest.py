@@ -40,6 +40,11 @@ class LoadResult:
     cursor_after: str | None
 
 
+def _target(wh: Warehouse, name: str, schema) -> DataFrame | None:
+    """The stored table, or None before its first load."""
+    return wh.read(name, schema) if wh.store.exists(name) else None
+
+
 def _commit(wh: Warehouse, name: str, merged: DataFrame) -> None:
     try:
         wh.store.replace(name, merged)
@@ -58,15 +63,17 @@ def load_extracts(wh: Warehouse, spec: LoadSpec, extracts: DataFrame, extract_co
     stored = wh.cursor(spec.cursor_name)
     start = parse_cursor(stored, spec.kind)
     batch = since(extracts, spec.cursor, start, spec.kind)
-    steps = cursor_steps(batch, spec.cursor, extract_col, start, spec.kind)
-    extracts_kept, grown = final_cursor(steps, start, spec.kind)
-    if not extracts_kept:
-        return LoadResult(spec.cursor_name, False, stored, stored)
-    kept = kept_rows(batch, steps, spec.cursor, extract_col)
-    source = last_row_per_key(kept, spec.keys, spec.column_names, extract_col, INGESTED_AT)
-    target = wh.read(spec.raw, spec.raw_schema)
-    merged = upsert(target, source, spec.keys, insert_only=(INGESTED_AT,))
-    _commit(wh, spec.raw, merged.select(*spec.raw_schema.fieldNames()))
+    steps = cursor_steps(batch, spec.cursor, extract_col, start, spec.kind).cache()
+    try:
+        extracts_kept, grown = final_cursor(steps, start, spec.kind)
+        if not extracts_kept:
+            return LoadResult(spec.cursor_name, False, stored, stored)
+        kept = kept_rows(batch, steps, spec.cursor, extract_col)
+        source = last_row_per_key(kept, spec.keys, spec.column_names, extract_col, INGESTED_AT)
+        merged = upsert(_target(wh, spec.raw, spec.raw_schema), source, spec.keys, insert_only=(INGESTED_AT,))
+        _commit(wh, spec.raw, merged.select(*spec.raw_schema.fieldNames()))
+    finally:
+        steps.unpersist()
     wh.step("merged", spec.cursor_name)
     after = stored
     if grown is not None:
@@ -238,7 +245,7 @@ def load_campaigns(
     cleaned = clean_campaigns(rows, aliases).withColumn(INGESTED_AT, F.lit(run_at).cast("timestamp")).persist()
     try:
         survived = cleaned.limit(1).count() > 0
-        target = wh.read(CAMPAIGNS, schemas.RAW_CAMPAIGNS)
+        target = _target(wh, CAMPAIGNS, schemas.RAW_CAMPAIGNS)
         merged = upsert(target, cleaned, ["campaign_id"], insert_only=(INGESTED_AT,))
         _commit(wh, CAMPAIGNS, merged.select(*schemas.RAW_CAMPAIGNS.fieldNames()))
     finally:
@@ -275,7 +282,7 @@ def load_weather(wh: Warehouse, payloads: DataFrame, orders: DataFrame, run_at:
     hours = latest_hours(explode_hours(checked)).withColumn(INGESTED_AT, F.lit(run_at).cast("timestamp"))
     if hours.limit(1).count() == 0:
         return LoadResult(schemas.WEATHER_CURSOR, False, stored, stored)
-    target = wh.read(WEATHER, schemas.RAW_WEATHER)
+    target = _target(wh, WEATHER, schemas.RAW_WEATHER)
     merged = upsert(target, hours, ["location", "timestamp"], insert_only=(INGESTED_AT,))
     _commit(wh, WEATHER, merged.select(*schemas.RAW_WEATHER.fieldNames()))
     wh.step("merged", schemas.WEATHER_CURSOR)
