@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tests.oracle import as_multiset
+from tests.test_campaigns import DATED, parse_with_csv_module, py_clean
+from tillroll.operators.cleaning import CITY_ALIASES
 from tillroll.plans import ingest
 from tillroll.plans.warehouse import Warehouse
 from tillroll.session import run_folder
@@ -49,12 +51,21 @@ def test_weather_stream_equals_one_load(spark, small_dir):
     assert as_multiset(got.select(cols).collect()) == as_multiset(want.select(cols).collect())
 
 
-def test_campaign_stream_lets_later_files_win(spark, small_dir):
+def test_campaign_stream_lets_later_files_win(spark, mid_dir):
     base = run_folder(spark, "test-stream-campaigns")
-    lines = spark.read.parquet(f"{small_dir}/campaign_lines.parquet")
+    lines = spark.read.parquet(f"{mid_dir}/campaign_lines.parquet")
     _land(lines, F.col("file_key"), f"{base}/landing")
-    got = {r.campaign_id: r for r in stream_campaign_files(_wh(spark, base, small_dir), f"{base}/landing",
-                                                           f"{base}/checkpoint").collect()}
-    batch = {r.campaign_id: r for r in ingest.ingest_campaigns(spark, small_dir).collect()}
-    assert set(batch) <= set(got)
-    assert all(r.campaign_id is not None for r in got.values())
+    wh = _wh(spark, base, mid_dir)
+    start = wh.cursor("raw.marketing_campaigns")
+    got = stream_campaign_files(wh, f"{base}/landing", f"{base}/checkpoint").drop("_ingested_at").collect()
+
+    table = [tuple(r) for r in lines.collect()]
+    expected = {}
+    for key in sorted({k for k, _, _ in table}):
+        token = DATED.search(key)
+        if not token or token.group(2) < start:
+            continue
+        rows = parse_with_csv_module([t for t in table if t[0] == key])
+        for row in py_clean(rows, CITY_ALIASES):
+            expected[row[0]] = row
+    assert as_multiset(got) == as_multiset(list(expected.values()))

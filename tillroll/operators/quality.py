@@ -267,6 +267,14 @@ def _count_rows(df: DataFrame, model: str, check: str, column: str | None) -> Da
     )
 
 
+def _union_all(frames: list[DataFrame]) -> DataFrame:
+    """Union by name as a balanced tree, so analysis stays cheap for many parts."""
+    while len(frames) > 1:
+        frames = [a.unionByName(b) if b is not None else a
+                  for a, b in zip(frames[::2], frames[1::2] + [None] * (len(frames) % 2))]
+    return frames[0]
+
+
 def run_suite(
     spark: SparkSession,
     models: dict[str, DataFrame],
@@ -289,7 +297,7 @@ def run_suite(
     expected: list[tuple] = []
     for model, model_checks in checks.items():
         df = models[model]
-        row_checks = []
+        row_checks, value_checks = [], []
         for column, check, arg in model_checks:
             expected.append((model, check, column))
             if check == "not_null":
@@ -297,20 +305,10 @@ def run_suite(
             elif check == "accepted_range":
                 row_checks.append((check, column, _outside(column, *arg)))
             elif check == "unique":
-                grouped.append(
-                    df.where(F.col(column).isNotNull()).select(
-                        F.lit(model).alias("model"), F.lit(check).alias("check"), F.lit(column).alias("column"),
-                        F.col(column).cast("string").alias("value"),
-                    )
-                )
+                value_checks.append((check, column, F.col(column).isNotNull()))
             elif check == "accepted_values":
-                values = lists[arg]
-                grouped.append(
-                    df.where(F.col(column).isNotNull() & ~F.col(column).isin(*values)).select(
-                        F.lit(model).alias("model"), F.lit(check).alias("check"), F.lit(column).alias("column"),
-                        F.col(column).cast("string").alias("value"),
-                    )
-                )
+                outside = F.col(column).isNotNull() & ~F.col(column).isin(*lists[arg])
+                value_checks.append((check, column, outside))
             elif check == "relationships":
                 parent, field = arg
                 parts.append(_count_rows(check_relationships(df, column, models[parent], field), model, check, column))
@@ -330,10 +328,21 @@ def run_suite(
                     F.lit(model).alias("model"), "r.check", "r.column", "r.failures"
                 )
             )
+        if value_checks:
+            # One row per (check, column, value) that the check looks at; a
+            # null value marks a row that the check skips.
+            entries = [
+                F.struct(F.lit(check).alias("check"), F.lit(column).alias("column"),
+                         F.when(cond, F.col(column).cast("string")).alias("value"))
+                for check, column, cond in value_checks
+            ]
+            grouped.append(
+                df.select(F.explode(F.array(*entries)).alias("e"))
+                .where(F.col("e.value").isNotNull())
+                .select(F.lit(model).alias("model"), "e.check", "e.column", "e.value")
+            )
     if grouped:
-        values = grouped[0]
-        for g in grouped[1:]:
-            values = values.unionByName(g)
+        values = _union_all(grouped)
         per_value = values.groupBy("model", "check", "column", "value").agg(F.count(F.lit(1)).alias("n"))
         offending = per_value.where((F.col("check") == "accepted_values") | (F.col("n") > 1))
         counted = offending.groupBy("model", "check", "column").agg(F.count(F.lit(1)).cast("long").alias("failures"))
@@ -359,9 +368,7 @@ def run_suite(
             continue
         severities[name] = severity
         parts.append(_count_rows(rule_frames[name](), model, name, None))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
+    report = _union_all(parts)
     warn_rules = [n for n, s in severities.items() if s == "warn"]
     status = (
         F.when(F.col("failures") == 0, F.lit("pass"))

@@ -28,6 +28,8 @@ from tillroll.sources.shop import read_table, since
 from tillroll.sources.weather import checked_payloads, explode_hours, latest_hours, rejected_payloads
 
 CAMPAIGNS = "marketing_campaigns"
+# Marks "select campaign files from the stored file cursor".
+STORED_TOKEN = "stored"
 WEATHER = "weather"
 WEATHER_REJECTS = "weather_rejects"
 
@@ -228,20 +230,26 @@ def upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
 # Campaign files.
 
 def load_campaigns(
-    wh: Warehouse, lines: DataFrame, run_at: datetime | None = None, aliases: dict[str, str] | None = None
+    wh: Warehouse,
+    lines: DataFrame,
+    run_at: datetime | None = None,
+    aliases: dict[str, str] | None = None,
+    select_from: str | None = STORED_TOKEN,
 ) -> LoadResult:
     """One campaign-file load: new dated files, parsed, cleaned and upserted.
 
-    Files at or after the stored token are selected. The cursor moves to the
-    newest selected token when at least one cleaned row survived and the token
-    is larger. With no selected file nothing is written.
+    Files whose token is at or after ``select_from`` are selected; by default
+    that is the stored file cursor. The cursor moves to the newest selected
+    token when at least one cleaned row survived and the token is larger.
+    With no selected file nothing is written.
     """
     run_at = run_at or datetime.now(timezone.utc)
     stored = wh.cursor(schemas.CAMPAIGN_CURSOR)
-    newest = campaign_files.newest_token(lines, stored)
+    threshold = stored if select_from == STORED_TOKEN else select_from
+    newest = campaign_files.newest_token(lines, threshold)
     if newest is None:
         return LoadResult(schemas.CAMPAIGN_CURSOR, False, stored, stored)
-    rows = campaign_files.scan_campaign_csv(lines, stored)
+    rows = campaign_files.scan_campaign_csv(lines, threshold)
     cleaned = clean_campaigns(rows, aliases).withColumn(INGESTED_AT, F.lit(run_at).cast("timestamp")).persist()
     try:
         survived = cleaned.limit(1).count() > 0
@@ -277,14 +285,19 @@ def load_weather(wh: Warehouse, payloads: DataFrame, orders: DataFrame, run_at:
     """
     run_at = run_at or datetime.now(timezone.utc)
     stored = wh.cursor(schemas.WEATHER_CURSOR)
-    checked = checked_payloads(payloads)
-    wh.store.append(WEATHER_REJECTS, rejected_payloads(checked).withColumn("checked_at", F.lit(run_at).cast("timestamp")))
-    hours = latest_hours(explode_hours(checked)).withColumn(INGESTED_AT, F.lit(run_at).cast("timestamp"))
-    if hours.limit(1).count() == 0:
-        return LoadResult(schemas.WEATHER_CURSOR, False, stored, stored)
-    target = _target(wh, WEATHER, schemas.RAW_WEATHER)
-    merged = upsert(target, hours, ["location", "timestamp"], insert_only=(INGESTED_AT,))
-    _commit(wh, WEATHER, merged.select(*schemas.RAW_WEATHER.fieldNames()))
+    checked = checked_payloads(payloads).persist()
+    try:
+        stamp = F.lit(run_at).cast("timestamp")
+        wh.store.append(WEATHER_REJECTS, rejected_payloads(checked).withColumn("checked_at", stamp))
+        has_hours = checked.where(F.col("reason").isNull() & (F.size("hourly.time") > 0)).limit(1).count() > 0
+        if not has_hours:
+            return LoadResult(schemas.WEATHER_CURSOR, False, stored, stored)
+        hours = latest_hours(explode_hours(checked)).withColumn(INGESTED_AT, stamp)
+        target = _target(wh, WEATHER, schemas.RAW_WEATHER)
+        merged = upsert(target, hours, ["location", "timestamp"], insert_only=(INGESTED_AT,))
+        _commit(wh, WEATHER, merged.select(*schemas.RAW_WEATHER.fieldNames()))
+    finally:
+        checked.unpersist()
     wh.step("merged", schemas.WEATHER_CURSOR)
     start = parse_cursor(stored, "long")
     newer = orders if start is None else orders.where(F.col("order_id") >= F.lit(start))

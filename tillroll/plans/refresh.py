@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,31 +26,57 @@ def build_marts(
 ) -> dict[str, DataFrame]:
     """Write the eight marts in dependency order, each replacing its old version.
 
-    Each mart is read back from its committed version before the next one uses
-    it, which also cuts the lineage between stages.
+    Marts that do not depend on each other are built concurrently, in three
+    waves: the standalone dimensions, then those joined to locations and the
+    weather fact, then the sales fact. Each mart is read back from its
+    committed version before the next wave uses it, which also cuts the
+    lineage between waves.
     """
     stg = staging_models(wh, locations)
     built: dict[str, DataFrame] = {}
 
-    def put(name: str, df: DataFrame) -> None:
-        wh.store.replace(name, df)
+    def put(name: str, make) -> None:
+        wh.store.replace(name, make())
         built[name] = wh.read(name)
 
-    put("dim_location", marts.dim_location(stg["stg_locations"]))
-    put("dim_customers", marts.dim_customers(stg["stg_customers"]))
-    put("dim_products", marts.dim_products(stg["stg_products"]))
-    put("dim_stores", marts.dim_stores(stg["stg_stores"], built["dim_location"]))
-    put("dim_campaigns", marts.dim_campaigns(stg["stg_marketing_campaigns"], built["dim_location"]))
-    put("dim_date", marts.dim_date(wh.spark, start, end))
-    put(
-        "fct_orders",
-        marts.fct_orders(
-            stg["stg_order_items"], stg["stg_orders"], built["dim_customers"], built["dim_products"],
-            built["dim_stores"], built["dim_date"],
-        ),
-    )
-    put("fct_weather", marts.fct_weather(stg["stg_weather"], built["dim_location"]))
-    return built
+    waves = [
+        {
+            "dim_location": lambda: marts.dim_location(stg["stg_locations"]),
+            "dim_customers": lambda: marts.dim_customers(stg["stg_customers"]),
+            "dim_products": lambda: marts.dim_products(stg["stg_products"]),
+            "dim_date": lambda: marts.dim_date(wh.spark, start, end),
+        },
+        {
+            "dim_stores": lambda: marts.dim_stores(stg["stg_stores"], built["dim_location"]),
+            "dim_campaigns": lambda: marts.dim_campaigns(stg["stg_marketing_campaigns"], built["dim_location"]),
+            "fct_weather": lambda: marts.fct_weather(stg["stg_weather"], built["dim_location"]),
+        },
+        {
+            "fct_orders": lambda: marts.fct_orders(
+                stg["stg_order_items"], stg["stg_orders"], built["dim_customers"], built["dim_products"],
+                built["dim_stores"], built["dim_date"],
+            ),
+        },
+    ]
+    for wave in waves:
+        _run_together({name: (lambda n=name, m=make: put(n, m)) for name, make in wave.items()})
+    return {name: built[name] for name in marts.MART_ORDER}
+
+
+def _run_together(tasks: dict) -> dict:
+    """Run independent driver-side steps on threads; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+    results, failures = {}, []
+    for name, future in futures.items():
+        error = future.exception()
+        if error is None:
+            results[name] = future.result()
+        else:
+            failures.append(error)
+    if failures:
+        raise failures[0]
+    return results
 
 
 def mart_counts(built: dict[str, DataFrame]) -> DataFrame:
@@ -75,22 +102,24 @@ def quality_suite(wh: Warehouse, locations: DataFrame, built: dict[str, DataFram
 
 
 def load_all(wh: Warehouse, source_dir: str) -> None:
-    """The relational, campaign and weather loads; each runs even if another fails."""
+    """The relational, campaign and weather loads, run concurrently.
+
+    They are independent: each runs to its end even if another fails, and any
+    failure is raised afterwards so that the model build does not run.
+    """
     spark = wh.spark
-    failures = []
-    for load in (
-        lambda: load_relational(wh, source_dir),
-        lambda: load_campaigns(wh, read_table(spark, source_dir, "campaign_lines")),
-        lambda: load_weather(
-            wh, read_table(spark, source_dir, "weather_payloads"), read_table(spark, source_dir, "shop_orders")
-        ),
-    ):
-        try:
-            load()
-        except Exception as error:
-            failures.append(error)
-    if failures:
-        raise RuntimeError("a load failed; the model build did not run") from failures[0]
+    try:
+        _run_together(
+            {
+                "relational": lambda: load_relational(wh, source_dir),
+                "campaigns": lambda: load_campaigns(wh, read_table(spark, source_dir, "campaign_lines")),
+                "weather": lambda: load_weather(
+                    wh, read_table(spark, source_dir, "weather_payloads"), read_table(spark, source_dir, "shop_orders")
+                ),
+            }
+        )
+    except Exception as error:
+        raise RuntimeError("a load failed; the model build did not run") from error
 
 
 def loaded_warehouse(spark: SparkSession, source_dir: str, label: str) -> Warehouse:

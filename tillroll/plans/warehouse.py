@@ -8,6 +8,7 @@ after the data it describes has been committed.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,11 @@ StepHook = Callable[[str, str], None]
 
 
 class Warehouse:
-    """Raw tables, marts and load cursors below one root folder."""
+    """Raw tables, marts and load cursors below one root folder.
+
+    Loads of different tables may run from concurrent driver threads; cursor
+    updates, the one shared table, are serialized.
+    """
 
     def __init__(self, spark: SparkSession, root: str, on_step: StepHook | None = None):
         use_utc(spark)
@@ -35,6 +40,7 @@ class Warehouse:
         self.root = root
         self.store = TableStore(spark, root)
         self.on_step = on_step
+        self._cursor_lock = threading.Lock()
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str, cursors: DataFrame | None = None) -> "Warehouse":
@@ -64,5 +70,6 @@ class Warehouse:
         rows = self.spark.createDataFrame(
             list(values.items()), "table_name string, watermark_value string"
         ).withColumn("completed_at", F.current_timestamp())
-        merged = upsert(self.cursors(), rows, ["table_name"])
-        self.store.replace(CURSORS, merged)
+        with self._cursor_lock:
+            merged = upsert(self.cursors(), rows, ["table_name"])
+            self.store.replace(CURSORS, merged)
