@@ -179,32 +179,37 @@ def test_late_edit_below_the_cursor_is_never_loaded(spark):
 KV = "k long, v string, w long"
 
 
-def test_upsert_replaces_inserts_and_keeps(spark):
+@pytest.mark.parametrize("broadcast", [False, True])
+def test_upsert_replaces_inserts_and_keeps(spark, broadcast):
     target = spark.createDataFrame([(1, "a", 10), (2, "b", 20), (None, "n", 0)], KV)
     source = spark.createDataFrame([(2, None, 21), (3, "c", 30), (None, "m", 1)], KV)
-    got = sorted(upsert(target, source, ["k"]).collect(), key=lambda r: (r.k is None, r.k or 0, r.v or ""))
+    merged = upsert(target, source, ["k"], broadcast_source=broadcast)
+    got = sorted(merged.collect(), key=lambda r: (r.k is None, r.k or 0, r.v or ""))
     assert [tuple(r) for r in got] == [(1, "a", 10), (2, None, 21), (3, "c", 30), (None, "m", 1), (None, "n", 0)]
 
 
-def test_upsert_twice_equals_once(spark):
+@pytest.mark.parametrize("broadcast", [False, True])
+def test_upsert_twice_equals_once(spark, broadcast):
     target = spark.createDataFrame([(1, "a", 10), (2, "b", 20)], KV)
     source = spark.createDataFrame([(2, "x", 21), (3, "c", 30)], KV)
-    once = upsert(target, source, ["k"])
-    twice = upsert(once, source, ["k"])
+    once = upsert(target, source, ["k"], broadcast_source=broadcast)
+    twice = upsert(once, source, ["k"], broadcast_source=broadcast)
     assert sorted(once.collect()) == sorted(twice.collect())
 
 
-def test_composite_keys_and_target_only_columns(spark):
+@pytest.mark.parametrize("broadcast", [False, True])
+def test_composite_keys_and_target_only_columns(spark, broadcast):
     target = spark.createDataFrame([(1, "x", 5, "keep")], "a long, b string, v long, note string")
     source = spark.createDataFrame([(1, "x", 6), (1, "y", 7)], "a long, b string, v long")
-    got = sorted(tuple(r) for r in upsert(target, source, ["a", "b"]).collect())
+    got = sorted(tuple(r) for r in upsert(target, source, ["a", "b"], broadcast_source=broadcast).collect())
     assert got == [(1, "x", 6, "keep"), (1, "y", 7, None)]
 
 
-def test_key_only_source_inserts_only(spark):
+@pytest.mark.parametrize("broadcast", [False, True])
+def test_key_only_source_inserts_only(spark, broadcast):
     target = spark.createDataFrame([(1, "a", 10)], KV)
     source = spark.createDataFrame([(1,), (4,)], "k long")
-    got = sorted(tuple(r) for r in upsert(target, source, ["k"]).collect())
+    got = sorted(tuple(r) for r in upsert(target, source, ["k"], broadcast_source=broadcast).collect())
     assert got == [(1, "a", 10), (4, None, None)]
 
 
@@ -240,3 +245,22 @@ def test_restart_reaches_the_uninterrupted_state(spark, small_dir, step, table):
         a = whole.read(spec.raw, spec.raw_schema).collect()
         b = resumed.read(spec.raw, spec.raw_schema).collect()
         assert as_multiset(a) == as_multiset(b), spec.raw
+
+
+@pytest.mark.parametrize("broadcast", [False, True])
+def test_insert_only_stamp_is_kept_on_update(spark, broadcast):
+    target = spark.createDataFrame([(1, "a", 100), (2, "b", 200)], "k long, v string, _ingested_at long")
+    source = spark.createDataFrame([(1, "x", 900), (3, "c", 300)], "k long, v string, _ingested_at long")
+    got = sorted(tuple(r) for r in upsert(target, source, ["k"], ("_ingested_at",), broadcast).collect())
+    assert got == [(1, "x", 100), (2, "b", 200), (3, "c", 300)]
+
+
+def test_second_run_merges_into_a_stored_table(spark, odd_dir):
+    """Two runs of the order load, split at an extract, equal one run."""
+    whole = ingest.ingest_orders(spark, odd_dir).collect()
+    wh = Warehouse.fresh(spark, "two-runs", spark.read.parquet(f"{odd_dir}/load_cursors.parquet"))
+    orders = spark.read.parquet(f"{odd_dir}/shop_orders.parquet")
+    cut = F.lit("2026-03-01").cast("timestamp")
+    load_extracts(wh, schemas.ORDERS, orders.where(F.col("extracted_at") < cut))
+    load_extracts(wh, schemas.ORDERS, orders.where(F.col("extracted_at") >= cut))
+    assert as_multiset(wh.read("orders").collect()) == as_multiset(whole)

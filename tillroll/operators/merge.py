@@ -54,20 +54,11 @@ def one_row_per_key(source: DataFrame, keys) -> DataFrame:
     return checked.select(*keys, *[F.col(f"row.{c}").alias(c) for c in others])
 
 
-def upsert(target: DataFrame | None, source: DataFrame, keys, insert_only=()) -> DataFrame:
-    """The target after merging ``source`` on ``keys`` (lazy; nothing written).
+# Largest source, in rows, merged by broadcasting it to the target's tasks.
+BROADCAST_SOURCE_ROWS = 500_000
 
-    With no target (a first load) the source is the result, without a join.
-    """
-    keys = list(keys)
-    if target is None:
-        return source
-    t = target.withColumn("__in_target", F.lit(True)).alias("t")
-    s = source.withColumn("__in_source", F.lit(True)).alias("s")
-    on = [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys]
-    joined = t.join(s, on, "full")
-    in_source = F.col("s.__in_source").isNotNull()
-    in_target = F.col("t.__in_target").isNotNull()
+
+def _merged_columns(target: DataFrame, source: DataFrame, keys, insert_only, in_source, in_target):
     out = []
     columns = list(target.columns) + [c for c in source.columns if c not in target.columns]
     for c in columns:
@@ -80,7 +71,45 @@ def upsert(target: DataFrame | None, source: DataFrame, keys, insert_only=()) ->
         else:
             value = F.col(f"t.{c}")
         out.append(value.alias(c))
-    return joined.select(*out)
+    return out
+
+
+def upsert(target: DataFrame | None, source: DataFrame, keys, insert_only=(), broadcast_source: bool = False):
+    """The target after merging ``source`` on ``keys`` (lazy; nothing written).
+
+    With no target (a first load) the source is the result, without a join.
+    By default the merge is one full outer join, which shuffles both sides.
+    With ``broadcast_source`` (for a source known to be small) the source is
+    broadcast into a left join with the target, so the target is never
+    shuffled; source rows that matched no target row are found by an anti
+    join against the matched keys, which are no more than the source.
+    """
+    keys = list(keys)
+    if target is None:
+        return source
+    t = target.withColumn("__in_target", F.lit(True)).alias("t")
+    s = source.withColumn("__in_source", F.lit(True)).alias("s")
+    on = [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys]
+    in_source = F.col("s.__in_source").isNotNull()
+    in_target = F.col("t.__in_target").isNotNull()
+    if not broadcast_source:
+        joined = t.join(s, on, "full")
+        return joined.select(*_merged_columns(target, source, keys, insert_only, in_source, in_target))
+    small = F.broadcast(s)
+    updated = t.join(small, on, "left").select(*_merged_columns(target, source, keys, insert_only, in_source, in_target))
+    matched = (
+        t.select(*[F.col(f"t.{k}") for k in keys], "__in_target")
+        .join(small.select(*[F.col(f"s.{k}") for k in keys], "__in_source"), on, "inner")
+        .select(*[F.col(f"s.{k}").alias(k) for k in keys])
+        .distinct()
+    )
+    fresh = source.join(F.broadcast(matched), keys, "left_anti")
+    return updated.unionByName(fresh, allowMissingColumns=True).select(*updated.columns)
+
+
+def small_enough_to_broadcast(source: DataFrame, max_rows: int = BROADCAST_SOURCE_ROWS) -> bool:
+    """Whether ``source`` has at most ``max_rows`` rows (stops counting beyond)."""
+    return source.limit(max_rows + 1).count() <= max_rows
 
 
 def is_conflict(error: BaseException) -> bool:

@@ -19,13 +19,25 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.functions.cursors import parse_cursor
 from tillroll.operators.cleaning import clean_campaigns
-from tillroll.operators.merge import ConflictingSourceRows, is_conflict, one_row_per_key, upsert
+from tillroll.operators.merge import (
+    ConflictingSourceRows,
+    is_conflict,
+    one_row_per_key,
+    small_enough_to_broadcast,
+    upsert,
+)
 from tillroll.operators.replay import cursor_steps, final_cursor, grown_cursor, kept_rows, last_row_per_key
 from tillroll.plans.warehouse import Warehouse
 from tillroll.schemas import INGESTED_AT, LoadSpec
 from tillroll.sources import campaign_files
 from tillroll.sources.shop import read_table, since
-from tillroll.sources.weather import checked_payloads, explode_hours, latest_hours, rejected_payloads
+from tillroll.sources.weather import (
+    checked_payloads,
+    explode_hours,
+    latest_hours,
+    rejected_payloads,
+    spread_payloads,
+)
 
 CAMPAIGNS = "marketing_campaigns"
 # Marks "select campaign files from the stored file cursor".
@@ -47,6 +59,26 @@ def _target(wh: Warehouse, name: str, schema) -> DataFrame | None:
     return wh.read(name, schema) if wh.store.exists(name) else None
 
 
+def _merge_into(wh: Warehouse, name: str, schema, source: DataFrame, keys) -> None:
+    """Upsert ``source`` into a stored table and commit the new version.
+
+    A first load writes the source as it is. Otherwise the source is kept for
+    the duration of the merge, its size is checked, and a small source is
+    broadcast so that the stored table is not shuffled.
+    """
+    target = _target(wh, name, schema)
+    if target is None:
+        _commit(wh, name, source.select(*schema.fieldNames()))
+        return
+    source = source.persist()
+    try:
+        small = small_enough_to_broadcast(source)
+        merged = upsert(target, source, keys, insert_only=(INGESTED_AT,), broadcast_source=small)
+        _commit(wh, name, merged.select(*schema.fieldNames()))
+    finally:
+        source.unpersist()
+
+
 def _commit(wh: Warehouse, name: str, merged: DataFrame) -> None:
     try:
         wh.store.replace(name, merged)
@@ -72,8 +104,7 @@ def load_extracts(wh: Warehouse, spec: LoadSpec, extracts: DataFrame, extract_co
             return LoadResult(spec.cursor_name, False, stored, stored)
         kept = kept_rows(batch, steps, spec.cursor, extract_col)
         source = last_row_per_key(kept, spec.keys, spec.column_names, extract_col, INGESTED_AT)
-        merged = upsert(_target(wh, spec.raw, spec.raw_schema), source, spec.keys, insert_only=(INGESTED_AT,))
-        _commit(wh, spec.raw, merged.select(*spec.raw_schema.fieldNames()))
+        _merge_into(wh, spec.raw, spec.raw_schema, source, spec.keys)
     finally:
         steps.unpersist()
     wh.step("merged", spec.cursor_name)
@@ -253,9 +284,7 @@ def load_campaigns(
     cleaned = clean_campaigns(rows, aliases).withColumn(INGESTED_AT, F.lit(run_at).cast("timestamp")).persist()
     try:
         survived = cleaned.limit(1).count() > 0
-        target = _target(wh, CAMPAIGNS, schemas.RAW_CAMPAIGNS)
-        merged = upsert(target, cleaned, ["campaign_id"], insert_only=(INGESTED_AT,))
-        _commit(wh, CAMPAIGNS, merged.select(*schemas.RAW_CAMPAIGNS.fieldNames()))
+        _merge_into(wh, CAMPAIGNS, schemas.RAW_CAMPAIGNS, cleaned, ["campaign_id"])
     finally:
         cleaned.unpersist()
     wh.step("merged", schemas.CAMPAIGN_CURSOR)
@@ -285,7 +314,7 @@ def load_weather(wh: Warehouse, payloads: DataFrame, orders: DataFrame, run_at:
     """
     run_at = run_at or datetime.now(timezone.utc)
     stored = wh.cursor(schemas.WEATHER_CURSOR)
-    checked = checked_payloads(payloads).persist()
+    checked = checked_payloads(spread_payloads(payloads)).persist()
     try:
         stamp = F.lit(run_at).cast("timestamp")
         wh.store.append(WEATHER_REJECTS, rejected_payloads(checked).withColumn("checked_at", stamp))
@@ -293,9 +322,7 @@ def load_weather(wh: Warehouse, payloads: DataFrame, orders: DataFrame, run_at:
         if not has_hours:
             return LoadResult(schemas.WEATHER_CURSOR, False, stored, stored)
         hours = latest_hours(explode_hours(checked)).withColumn(INGESTED_AT, stamp)
-        target = _target(wh, WEATHER, schemas.RAW_WEATHER)
-        merged = upsert(target, hours, ["location", "timestamp"], insert_only=(INGESTED_AT,))
-        _commit(wh, WEATHER, merged.select(*schemas.RAW_WEATHER.fieldNames()))
+        _merge_into(wh, WEATHER, schemas.RAW_WEATHER, hours, ["location", "timestamp"])
     finally:
         checked.unpersist()
     wh.step("merged", schemas.WEATHER_CURSOR)

@@ -34,6 +34,17 @@ PAYLOAD = StructType([StructField("hourly", HOURLY)])
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm"
 
 
+def spread_payloads(payloads: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Payloads hashed on their id over ``partitions`` tasks (default: all cores).
+
+    Parsing JSON is the costly step of a weather load, and a few large
+    payload files would otherwise each be parsed by one task. Payload volume
+    grows with locations and days, not with sales, so the shuffle is small.
+    """
+    n = partitions or payloads.sparkSession.sparkContext.defaultParallelism
+    return payloads.repartition(n, "payload_id")
+
+
 def checked_payloads(payloads: DataFrame) -> DataFrame:
     """Payload rows with the parsed ``hourly`` struct and a rejection ``reason``.
 
