@@ -86,3 +86,44 @@ def test_report_has_every_check_once(spark, small_dir):
         assert r.status == ("pass" if r.failures == 0 else ("warn" if r.check == "check_price_outliers" else "error"))
     assert by[("stg_orders", "not_null", "customer_id")].failures > 0
     assert by[("fct_orders", "check_future_orders", None)].failures > 0
+
+
+def test_report_equals_each_check_run_on_its_own(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from tillroll.plans.staging import staging_models
+
+    as_of = datetime(2026, 6, 1)
+    wh = refresh.loaded_warehouse(spark, small_dir, "suite-check")
+    locations = spark.read.parquet(f"{small_dir}/locations.parquet")
+    built = refresh.build_marts(wh, locations)
+    report = {(r.model, r.check, r.column): r.failures for r in refresh.quality_suite(wh, locations, built, as_of).collect()}
+    models = dict(staging_models(wh, locations, register=False))
+    models.update(built)
+    cities = [r[0] for r in locations.select("city").where(F.col("city").isNotNull()).distinct().collect()]
+    lists = {"cities": cities, "channels": quality.CHANNELS}
+    for model, checks in quality.DECLARED_CHECKS.items():
+        df = models[model]
+        for column, check, arg in checks:
+            if check == "not_null":
+                n = quality.check_not_null(df, column).count()
+            elif check == "unique":
+                n = quality.check_unique(df, column).count()
+            elif check == "accepted_values":
+                n = quality.check_accepted_values(df, column, lists[arg]).count()
+            elif check == "accepted_range":
+                n = quality.check_accepted_range(df, column, *arg).count()
+            else:
+                parent, field = arg
+                n = quality.check_relationships(df, column, models[parent], field).count()
+            assert report[(model, check, column)] == n, (model, check, column)
+    rules = {
+        "check_campaign_dates": quality.check_campaign_dates(models["dim_campaigns"]),
+        "check_campaign_budget": quality.check_campaign_budget(models["dim_campaigns"]),
+        "check_campaign_duration": quality.check_campaign_duration(models["dim_campaigns"]),
+        "check_order_before_signup": quality.check_order_before_signup(models["fct_orders"], models["dim_customers"]),
+        "check_future_orders": quality.check_future_orders(models["fct_orders"], as_of),
+        "check_price_outliers": quality.check_price_outliers(models["dim_products"]),
+    }
+    for name, model, _ in quality.RULES:
+        assert report[(model, name, None)] == rules[name].count(), name

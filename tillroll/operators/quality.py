@@ -267,6 +267,10 @@ def _count_rows(df: DataFrame, model: str, check: str, column: str | None) -> Da
     )
 
 
+def _quoted(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
 def _union_all(frames: list[DataFrame]) -> DataFrame:
     """Union by name as a balanced tree, so analysis stays cheap for many parts."""
     while len(frames) > 1:
@@ -300,46 +304,45 @@ def run_suite(
         row_checks, value_checks = [], []
         for column, check, arg in model_checks:
             expected.append((model, check, column))
+            c = _quoted(column)
             if check == "not_null":
-                row_checks.append((check, column, F.col(column).isNull()))
+                row_checks.append((check, column, f"{c} IS NULL"))
             elif check == "accepted_range":
-                row_checks.append((check, column, _outside(column, *arg)))
+                low, high = arg
+                bounds = [f"{c} < {low}"] if low is not None else []
+                bounds += [f"{c} > {high}"] if high is not None else []
+                row_checks.append((check, column, f"{c} IS NOT NULL AND ({' OR '.join(bounds) or 'false'})"))
             elif check == "unique":
-                value_checks.append((check, column, F.col(column).isNotNull()))
+                value_checks.append(F.expr(
+                    f"named_struct('check', 'unique', 'column', '{column}', "
+                    f"'value', CAST({c} AS STRING))"
+                ))
             elif check == "accepted_values":
                 outside = F.col(column).isNotNull() & ~F.col(column).isin(*lists[arg])
-                value_checks.append((check, column, outside))
+                value_checks.append(F.struct(
+                    F.lit(check).alias("check"), F.lit(column).alias("column"),
+                    F.when(outside, F.col(column).cast("string")).alias("value"),
+                ))
             elif check == "relationships":
                 parent, field = arg
                 parts.append(_count_rows(check_relationships(df, column, models[parent], field), model, check, column))
             else:
                 raise ValueError(f"unknown check {check}")
         if row_checks:
-            counts = df.agg(
-                *[F.count(F.when(cond, True)).alias(f"c{i}") for i, (_, _, cond) in enumerate(row_checks)]
-            )
-            stacked = [
-                F.struct(F.lit(check).alias("check"), F.lit(column).alias("column"),
-                         F.col(f"c{i}").cast("long").alias("failures"))
-                for i, (check, column, _) in enumerate(row_checks)
-            ]
+            counts = df.agg(*[F.expr(f"count_if({cond})").alias(f"c{i}") for i, (_, _, cond) in enumerate(row_checks)])
+            rows = ", ".join(f"'{check}', '{column}', CAST(c{i} AS BIGINT)" for i, (check, column, _) in enumerate(row_checks))
             parts.append(
-                counts.select(F.explode(F.array(*stacked)).alias("r")).select(
-                    F.lit(model).alias("model"), "r.check", "r.column", "r.failures"
+                counts.selectExpr(f"stack({len(row_checks)}, {rows}) AS (check, column, failures)").selectExpr(
+                    f"'{model}' AS model", "check", "column", "failures"
                 )
             )
         if value_checks:
             # One row per (check, column, value) that the check looks at; a
             # null value marks a row that the check skips.
-            entries = [
-                F.struct(F.lit(check).alias("check"), F.lit(column).alias("column"),
-                         F.when(cond, F.col(column).cast("string")).alias("value"))
-                for check, column, cond in value_checks
-            ]
             grouped.append(
-                df.select(F.explode(F.array(*entries)).alias("e"))
-                .where(F.col("e.value").isNotNull())
-                .select(F.lit(model).alias("model"), "e.check", "e.column", "e.value")
+                df.select(F.explode(F.array(*value_checks)).alias("e"))
+                .where("e.value IS NOT NULL")
+                .selectExpr(f"'{model}' AS model", "e.check", "e.column", "e.value")
             )
     if grouped:
         values = _union_all(grouped)
