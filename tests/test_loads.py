@@ -264,3 +264,14 @@ def test_second_run_merges_into_a_stored_table(spark, odd_dir):
     load_extracts(wh, schemas.ORDERS, orders.where(F.col("extracted_at") < cut))
     load_extracts(wh, schemas.ORDERS, orders.where(F.col("extracted_at") >= cut))
     assert as_multiset(wh.read("orders").collect()) == as_multiset(whole)
+
+
+def test_merge_step_rejects_a_conflicting_source_before_writing(spark):
+    wh = Warehouse.fresh(spark, "conflict-merge")
+    schema = "k long, v string, w long"
+    wh.store.replace("t", spark.createDataFrame([(1, "a", 10)], schema))
+    before = wh.store.location("t")
+    source = one_row_per_key(spark.createDataFrame([(1, "x", 1), (1, "y", 1)], schema), ["k"])
+    with pytest.raises(ConflictingSourceRows):
+        ingest._merge_into(wh, "t", spark.createDataFrame([], schema).schema, source, ["k"], insert_only=())
+    assert wh.store.location("t") == before

@@ -59,7 +59,7 @@ def _target(wh: Warehouse, name: str, schema) -> DataFrame | None:
     return wh.read(name, schema) if wh.store.exists(name) else None
 
 
-def _merge_into(wh: Warehouse, name: str, schema, source: DataFrame, keys) -> None:
+def _merge_into(wh: Warehouse, name: str, schema, source: DataFrame, keys, insert_only=(INGESTED_AT,)) -> None:
     """Upsert ``source`` into a stored table and commit the new version.
 
     A first load writes the source as it is. Otherwise the source is kept for
@@ -72,8 +72,13 @@ def _merge_into(wh: Warehouse, name: str, schema, source: DataFrame, keys) -> No
         return
     source = source.persist()
     try:
-        small = small_enough_to_broadcast(source)
-        merged = upsert(target, source, keys, insert_only=(INGESTED_AT,), broadcast_source=small)
+        try:
+            small = small_enough_to_broadcast(source)
+        except Exception as error:
+            if is_conflict(error):
+                raise ConflictingSourceRows(f"{name}: the source repeats a key with different values") from error
+            raise
+        merged = upsert(target, source, keys, insert_only=insert_only, broadcast_source=small)
         _commit(wh, name, merged.select(*schema.fieldNames()))
     finally:
         source.unpersist()
@@ -252,8 +257,7 @@ def upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
     wh.store.replace("customers", customers.where(F.col(schemas.EXTRACTED_AT) == F.lit(times[0])))
     if len(times) > 1:
         source = one_row_per_key(customers.where(F.col(schemas.EXTRACTED_AT) == F.lit(times[1])), ["customer_id"])
-        merged = upsert(wh.read("customers", schema), source, ["customer_id"])
-        _commit(wh, "customers", merged.select(*schema.fieldNames()))
+        _merge_into(wh, "customers", schema, source, ["customer_id"], insert_only=())
     return wh.read("customers", schema)
 
 
