@@ -30,9 +30,19 @@ def cursor_steps(batch: DataFrame, cursor: str, extract_col: str, start, kind: s
     return marks.withColumn("cursor_before", before)
 
 
-def kept_rows(batch: DataFrame, steps: DataFrame, cursor: str, extract_col: str) -> DataFrame:
-    """Rows of each extract at or after the cursor that extract is read with."""
+# Most extracts whose cursors are shipped whole to every task (one row each).
+BROADCAST_EXTRACTS = 100_000
+
+
+def kept_rows(batch: DataFrame, steps: DataFrame, cursor: str, extract_col: str, extracts: int | None = None) -> DataFrame:
+    """Rows of each extract at or after the cursor that extract is read with.
+
+    ``extracts`` is the number of rows of ``steps`` when known; within the
+    bound the cursor table is broadcast, so the batch is never shuffled here.
+    """
     filters = steps.select(extract_col, "cursor_before")
+    if extracts is not None and extracts <= BROADCAST_EXTRACTS:
+        filters = F.broadcast(filters)
     joined = batch.join(filters, extract_col)
     keep = F.col("cursor_before").isNull() | (F.col(cursor) >= F.col("cursor_before"))
     return joined.where(F.col(cursor).isNotNull() & keep).drop("cursor_before")
@@ -49,13 +59,14 @@ def grown_cursor(high, start, kind: str):
 
 
 def final_cursor(steps: DataFrame, start, kind: str):
-    """(extracts that kept rows, new cursor text or None when it does not grow)."""
+    """(extracts, extracts that kept rows, new cursor text or None when it does not grow)."""
     kept = F.col("cursor_before").isNull() | (F.col("high_water") >= F.col("cursor_before"))
     row = steps.agg(
-        F.count(F.when(kept & F.col("high_water").isNotNull(), True)).alias("extracts"),
+        F.count(F.lit(1)).alias("extracts"),
+        F.count(F.when(kept & F.col("high_water").isNotNull(), True)).alias("kept"),
         grown_cursor(F.max("high_water"), start, kind).alias("next"),
     ).collect()[0]
-    return row["extracts"], row["next"]
+    return row["extracts"], row["kept"], row["next"]
 
 
 def last_row_per_key(kept: DataFrame, keys, columns, extract_col: str, stamp: str) -> DataFrame:

@@ -104,10 +104,10 @@ def load_extracts(wh: Warehouse, spec: LoadSpec, extracts: DataFrame, extract_co
     batch = since(extracts, spec.cursor, start, spec.kind)
     steps = cursor_steps(batch, spec.cursor, extract_col, start, spec.kind).cache()
     try:
-        extracts_kept, grown = final_cursor(steps, start, spec.kind)
+        extracts, extracts_kept, grown = final_cursor(steps, start, spec.kind)
         if not extracts_kept:
             return LoadResult(spec.cursor_name, False, stored, stored)
-        kept = kept_rows(batch, steps, spec.cursor, extract_col)
+        kept = kept_rows(batch, steps, spec.cursor, extract_col, extracts)
         source = last_row_per_key(kept, spec.keys, spec.column_names, extract_col, INGESTED_AT)
         _merge_into(wh, spec.raw, spec.raw_schema, source, spec.keys)
     finally:
