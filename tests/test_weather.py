@@ -74,3 +74,37 @@ def test_load_reports_rejects_and_moves_the_order_cursor(spark):
     assert wh.read(WEATHER, schemas.RAW_WEATHER).count() == 2
     assert [r.payload_id for r in wh.read(WEATHER_REJECTS).collect()] == [2]
     assert wh.cursor("raw.weather") == "12"
+
+
+def _stub_service(latitude, longitude, start, end):
+    """A made-up archive answer: one hour per day of the span, fixed values."""
+    days = (end - start).days + 1
+    times = [f"{date.fromordinal(start.toordinal() + i).isoformat()}T00:00" for i in range(days)]
+    return json.dumps({"hourly": {"time": times, "temperature_2m": [1.0] * days, "relative_humidity_2m": [50] * days,
+                                  "precipitation": [0.0] * days, "wind_speed_10m": [2.0] * days}})
+
+
+def test_fetch_covers_the_order_span_up_to_today_only(spark):
+    from tillroll.plans.ingest import fetch_payloads
+
+    cursors = spark.createDataFrame([("raw.weather", "2", datetime(2026, 1, 1))], schemas.CURSOR_TABLE)
+    wh = Warehouse.fresh(spark, "weather-fetch", cursors)
+    locations = spark.createDataFrame(
+        [("Velimor", "D", 1, None, 42.9, 20.8), ("Velimor", "D", 1, None, 42.9, 20.8), ("Lunport", "K", 2, None, 1.0, 2.0)],
+        schemas.LOCATIONS,
+    )
+    orders = spark.createDataFrame(
+        [(1, datetime(2026, 1, 1)), (2, datetime(2026, 1, 5)), (3, datetime(2026, 3, 10)), (4, datetime(2091, 1, 1))],
+        "order_id long, order_date timestamp",
+    )
+    saved = fetch_payloads(wh, locations, orders, _stub_service, chunk_days=31, partitions=2, until=date(2026, 3, 1))
+    rows = saved.collect()
+    spans = sorted((r.location, r.start_date, r.end_date) for r in rows)
+    assert spans == [
+        ("Lunport", date(2026, 1, 5), date(2026, 2, 4)), ("Lunport", date(2026, 2, 5), date(2026, 3, 1)),
+        ("Velimor", date(2026, 1, 5), date(2026, 2, 4)), ("Velimor", date(2026, 2, 5), date(2026, 3, 1)),
+    ]
+    hours = weather.explode_weather(saved)
+    assert hours.count() == 2 * (31 + 25)
+    future_only = spark.createDataFrame([(5, datetime(2091, 1, 1))], "order_id long, order_date timestamp")
+    assert fetch_payloads(wh, locations, future_only, _stub_service, until=date(2026, 3, 1)).count() == 4

@@ -11,7 +11,7 @@ above the cursor merge again without change.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -355,20 +355,25 @@ def fetch_payloads(
     fetch,
     chunk_days: int = 31,
     partitions: int | None = None,
+    until: date | None = None,
 ) -> DataFrame:
     """Request weather for each location over the span of the new orders.
 
     The span covers the order dates of orders at or above the stored weather
-    cursor (an order id). Requests run on the executors; the responses are
-    saved to the ``weather_payloads`` table before anything parses them, so a
-    retried task never loads a response twice. Returns the saved payloads.
+    cursor (an order id), and ends no later than ``until`` (default: today in
+    UTC), since an archive holds no future hours; an order dated in the future
+    does not stretch the request. Requests run on the executors; the responses
+    are saved to the ``weather_payloads`` table before anything parses them,
+    so a retried task never loads a response twice. Returns the saved payloads.
     """
     from tillroll.sources.weather import fetch_weather, weather_requests
 
     stored = wh.cursor(schemas.WEATHER_CURSOR)
     start = parse_cursor(stored, "long")
     newer = orders if start is None else orders.where(F.col("order_id") >= F.lit(start))
-    span = newer.agg(F.to_date(F.min("order_date")).alias("lo"), F.to_date(F.max("order_date")).alias("hi")).collect()[0]
+    until = until or datetime.now(timezone.utc).date()
+    last = F.least(F.to_date(F.max("order_date")), F.lit(until))
+    span = newer.agg(F.to_date(F.min("order_date")).alias("lo"), last.alias("hi")).collect()[0]
     places = locations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         "city", "latitude", "longitude"
     ).dropDuplicates(["city"])

@@ -122,8 +122,8 @@ def weather_requests(
     locations: DataFrame, start_date: date | None, end_date: date | None, chunk_days: int = 31
 ) -> DataFrame:
     """One request per location and chunk of the date span, both ends included."""
-    if start_date is None or end_date is None:
-        return locations.limit(0).select(
+    if start_date is None or end_date is None or start_date > end_date:
+        return locations.where(F.lit(False)).select(
             F.col("city").alias("location"), "latitude", "longitude",
             F.lit(None).cast("date").alias("start_date"), F.lit(None).cast("date").alias("end_date"),
         )
@@ -147,24 +147,32 @@ FETCHED = StructType(
 )
 
 
-def fetch_weather(requests: DataFrame, fetch: FetchFunction, partitions: int | None = None) -> DataFrame:
+def fetch_weather(
+    requests: DataFrame, fetch: FetchFunction, partitions: int | None = None, batch_size: int = 32
+) -> DataFrame:
     """Call ``fetch`` for every request on the executors.
 
     Requests are spread over ``partitions`` tasks; each task calls the service
-    for its requests in turn. A failed call raises and fails the task, which
-    Spark retries, so the caller should save the payloads before parsing them.
+    for its requests in turn and hands back responses ``batch_size`` at a
+    time, so a task never holds more than a few responses. A failed call
+    raises and fails the task, which Spark retries, so the caller should save
+    the payloads before parsing them.
     """
     spread = requests.repartition(partitions) if partitions else requests
+    columns = ["location", "start_date", "end_date", "fetched_at", "payload"]
 
     def call(batches: Iterator) -> Iterator:
         import pandas as pd
 
+        out = []
         for batch in batches:
-            out = []
             for row in batch.itertuples(index=False):
                 text = fetch(float(row.latitude), float(row.longitude), row.start_date, row.end_date)
                 out.append((row.location, row.start_date, row.end_date, datetime.now(timezone.utc), text))
-            yield pd.DataFrame(out, columns=["location", "start_date", "end_date", "fetched_at", "payload"])
+                if len(out) >= batch_size:
+                    yield pd.DataFrame(out, columns=columns)
+                    out = []
+        if out:
+            yield pd.DataFrame(out, columns=columns)
 
     return spread.mapInPandas(call, FETCHED)
-
