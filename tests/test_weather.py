@@ -108,3 +108,10 @@ def test_fetch_covers_the_order_span_up_to_today_only(spark):
     assert hours.count() == 2 * (31 + 25)
     future_only = spark.createDataFrame([(5, datetime(2091, 1, 1))], "order_id long, order_date timestamp")
     assert fetch_payloads(wh, locations, future_only, _stub_service, until=date(2026, 3, 1)).count() == 4
+
+
+def test_unreadable_hour_text_gives_a_null_time_not_a_failure(spark):
+    odd = json.loads(json.dumps(SAMPLE))
+    odd["hourly"]["time"] = ["2026-08-01 00:00:00", "2026-08-01T01:00"]
+    rows = weather.explode_weather(_frame(spark, [_payload(9, json.dumps(odd))])).orderBy("hour_index").collect()
+    assert [r.timestamp for r in rows] == [None, datetime(2026, 8, 1, 1)]

@@ -82,7 +82,7 @@ def explode_hours(checked: DataFrame) -> DataFrame:
         F.col("hour_index").cast("long").alias("hour_index"),
         "location",
         "fetched_at",
-        F.to_timestamp(F.col("hour.time"), TIME_FORMAT).alias("timestamp"),
+        F.try_to_timestamp(F.col("hour.time"), F.lit(TIME_FORMAT)).alias("timestamp"),
         *[F.col(f"hour.{m}").alias(m) for m in MEASURES],
     )
 
