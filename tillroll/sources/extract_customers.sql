@@ -6,4 +6,4 @@ customers_batch AS (
     SELECT x.* FROM shop_customers x, customers_start s
     WHERE x.created_at IS NOT NULL AND (s.c0 IS NULL OR x.created_at >= s.c0)
 )
-SELECT * FROM customers_batch
+SELECT * EXCLUDE (rn) FROM (SELECT *, 0 AS rn FROM customers_batch)

@@ -6,4 +6,4 @@ order_items_batch AS (
     SELECT x.* FROM shop_order_items x, order_items_start s
     WHERE x.order_item_id IS NOT NULL AND (s.c0 IS NULL OR x.order_item_id >= s.c0)
 )
-SELECT * FROM order_items_batch
+SELECT * EXCLUDE (rn) FROM (SELECT *, 0 AS rn FROM order_items_batch)

@@ -6,4 +6,4 @@ orders_batch AS (
     SELECT x.* FROM shop_orders x, orders_start s
     WHERE x.updated_at IS NOT NULL AND (s.c0 IS NULL OR x.updated_at >= s.c0)
 )
-SELECT * FROM orders_batch
+SELECT * EXCLUDE (rn) FROM (SELECT *, 0 AS rn FROM orders_batch)

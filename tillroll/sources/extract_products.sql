@@ -6,4 +6,4 @@ products_batch AS (
     SELECT x.* FROM shop_products x, products_start s
     WHERE x.created_at IS NOT NULL AND (s.c0 IS NULL OR x.created_at >= s.c0)
 )
-SELECT * FROM products_batch
+SELECT * EXCLUDE (rn) FROM (SELECT *, 0 AS rn FROM products_batch)

@@ -6,4 +6,4 @@ stores_batch AS (
     SELECT x.* FROM shop_stores x, stores_start s
     WHERE x.opened_at IS NOT NULL AND (s.c0 IS NULL OR x.opened_at >= s.c0)
 )
-SELECT * FROM stores_batch
+SELECT * EXCLUDE (rn) FROM (SELECT *, 0 AS rn FROM stores_batch)
