@@ -275,3 +275,16 @@ def test_merge_step_rejects_a_conflicting_source_before_writing(spark):
     with pytest.raises(ConflictingSourceRows):
         ingest._merge_into(wh, "t", spark.createDataFrame([], schema).schema, source, ["k"], insert_only=())
     assert wh.store.location("t") == before
+
+
+@pytest.mark.parametrize("threshold", [0, 1 << 40])
+def test_both_merge_plans_of_a_stored_table_agree(spark, odd_dir, monkeypatch, threshold):
+    """A large stored table takes the broadcast merge, a small one the shuffle merge."""
+    monkeypatch.setattr(ingest, "SHUFFLE_TARGET_BYTES", threshold)
+    whole = ingest.ingest_orders(spark, odd_dir).collect()
+    wh = Warehouse.fresh(spark, "merge-plans", spark.read.parquet(f"{odd_dir}/load_cursors.parquet"))
+    orders = spark.read.parquet(f"{odd_dir}/shop_orders.parquet")
+    cut = F.lit("2026-06-01").cast("timestamp")
+    load_extracts(wh, schemas.ORDERS, orders.where(F.col("extracted_at") < cut))
+    load_extracts(wh, schemas.ORDERS, orders.where(F.col("extracted_at") >= cut))
+    assert as_multiset(wh.read("orders").collect()) == as_multiset(whole)

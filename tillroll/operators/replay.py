@@ -22,8 +22,8 @@ from tillroll.functions.cursors import cursor_literal, cursor_text
 
 
 def cursor_steps(batch: DataFrame, cursor: str, extract_col: str, start, kind: str) -> DataFrame:
-    """Per extract: its high-water mark and the cursor it is filtered with."""
-    marks = batch.groupBy(extract_col).agg(F.max(cursor).alias("high_water"))
+    """Per extract: its row count, high-water mark and the cursor it is filtered with."""
+    marks = batch.groupBy(extract_col).agg(F.count(F.lit(1)).alias("rows"), F.max(cursor).alias("high_water"))
     before = F.max("high_water").over(Window.orderBy(extract_col).rowsBetween(Window.unboundedPreceding, -1))
     if start is not None:
         before = F.greatest(cursor_literal(start, kind), before)
@@ -59,14 +59,19 @@ def grown_cursor(high, start, kind: str):
 
 
 def final_cursor(steps: DataFrame, start, kind: str):
-    """(extracts, extracts that kept rows, new cursor text or None when it does not grow)."""
+    """(extracts, batch rows, extracts that kept rows, new cursor text or None).
+
+    The batch row count bounds the number of kept rows, and so the size of
+    the upsert source built from them.
+    """
     kept = F.col("cursor_before").isNull() | (F.col("high_water") >= F.col("cursor_before"))
     row = steps.agg(
         F.count(F.lit(1)).alias("extracts"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
         F.count(F.when(kept & F.col("high_water").isNotNull(), True)).alias("kept"),
         grown_cursor(F.max("high_water"), start, kind).alias("next"),
     ).collect()[0]
-    return row["extracts"], row["kept"], row["next"]
+    return row["extracts"], row["rows"], row["kept"], row["next"]
 
 
 def last_row_per_key(kept: DataFrame, keys, columns, extract_col: str, stamp: str) -> DataFrame:

@@ -20,6 +20,7 @@ from tillroll import schemas
 from tillroll.functions.cursors import parse_cursor
 from tillroll.operators.cleaning import clean_campaigns
 from tillroll.operators.merge import (
+    BROADCAST_SOURCE_ROWS,
     ConflictingSourceRows,
     is_conflict,
     one_row_per_key,
@@ -59,17 +60,32 @@ def _target(wh: Warehouse, name: str, schema) -> DataFrame | None:
     return wh.read(name, schema) if wh.store.exists(name) else None
 
 
-def _merge_into(wh: Warehouse, name: str, schema, source: DataFrame, keys, insert_only=(INGESTED_AT,)) -> None:
+# Stored tables smaller than this are merged by shuffling both sides: the
+# shuffle is cheap and the plan has fewer stages than a broadcast merge.
+SHUFFLE_TARGET_BYTES = 256 * 1024 * 1024
+
+
+def _merge_into(
+    wh: Warehouse, name: str, schema, source: DataFrame, keys, insert_only=(INGESTED_AT,), at_most: int | None = None
+) -> None:
     """Upsert ``source`` into a stored table and commit the new version.
 
-    A first load writes the source as it is. Otherwise the source is kept for
-    the duration of the merge, its size is checked, and a small source is
-    broadcast so that the stored table is not shuffled.
+    A first load writes the source as it is. A small stored table is merged
+    with one full outer join. A large one is not shuffled when the source is
+    small: the source is broadcast instead. ``at_most``, a known bound on the
+    source's rows, settles the source's size without a pass over the data;
+    with no bound the source is kept for the merge and counted.
     """
     target = _target(wh, name, schema)
     if target is None:
         _commit(wh, name, source.select(*schema.fieldNames()))
         return
+    if wh.store.size_bytes(name) < SHUFFLE_TARGET_BYTES:
+        _commit(wh, name, upsert(target, source, keys, insert_only).select(*schema.fieldNames()))
+        return
+    if at_most is not None and at_most <= BROADCAST_SOURCE_ROWS:
+        _commit(wh, name, upsert(target, source, keys, insert_only, broadcast_source=True).select(*schema.fieldNames()))
+        return
     source = source.persist()
     try:
         try:
@@ -104,12 +120,12 @@ def load_extracts(wh: Warehouse, spec: LoadSpec, extracts: DataFrame, extract_co
     batch = since(extracts, spec.cursor, start, spec.kind)
     steps = cursor_steps(batch, spec.cursor, extract_col, start, spec.kind).cache()
     try:
-        extracts, extracts_kept, grown = final_cursor(steps, start, spec.kind)
+        extracts, rows, extracts_kept, grown = final_cursor(steps, start, spec.kind)
         if not extracts_kept:
             return LoadResult(spec.cursor_name, False, stored, stored)
         kept = kept_rows(batch, steps, spec.cursor, extract_col, extracts)
         source = last_row_per_key(kept, spec.keys, spec.column_names, extract_col, INGESTED_AT)
-        _merge_into(wh, spec.raw, spec.raw_schema, source, spec.keys)
+        _merge_into(wh, spec.raw, spec.raw_schema, source, spec.keys, at_most=rows)
     finally:
         steps.unpersist()
     wh.step("merged", spec.cursor_name)

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from tillroll.operators.merge import upsert
 from tillroll.schemas import CURSOR_TABLE
 from tillroll.session import run_folder, use_utc
-from tillroll.sources.shop import stored_cursor
 from tillroll.storage import TableStore
 
 CURSORS = "pipeline_metadata"
@@ -41,6 +40,7 @@ class Warehouse:
         self.store = TableStore(spark, root)
         self.on_step = on_step
         self._cursor_lock = threading.Lock()
+        self._cursor_rows: dict[str, tuple] | None = None
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str, cursors: DataFrame | None = None) -> "Warehouse":
@@ -60,11 +60,19 @@ class Warehouse:
     def cursors(self) -> DataFrame:
         return self.store.read(CURSORS, CURSOR_TABLE)
 
+    def _cursor_table(self) -> dict[str, tuple]:
+        """The cursor rows, read once: this object is the table's only writer."""
+        if self._cursor_rows is None:
+            self._cursor_rows = {r["table_name"]: tuple(r) for r in self.cursors().collect()}
+        return self._cursor_rows
+
     def cursor(self, table_name: str) -> str | None:
-        return stored_cursor(self.cursors(), table_name)
+        with self._cursor_lock:
+            row = self._cursor_table().get(table_name)
+        return None if row is None else row[1]
 
     def advance(self, values: dict[str, str]) -> None:
-        """Upsert new watermark texts, stamping ``completed_at`` on them."""
+        """Upsert new watermark texts on ``table_name``, stamping ``completed_at``."""
         if not values:
             return
         rows = self.spark.createDataFrame(
@@ -72,4 +80,5 @@ class Warehouse:
         ).withColumn("completed_at", F.current_timestamp())
         with self._cursor_lock:
             merged = upsert(self.cursors(), rows, ["table_name"])
-            self.store.replace(CURSORS, merged)
+            self.store.replace(CURSORS, merged.coalesce(1))
+            self._cursor_rows = None

@@ -57,6 +57,13 @@ class TableStore:
             return None
         return f"{self.root}/{name}/v{committed[-1]:08d}"
 
+    def size_bytes(self, name: str) -> int:
+        """Bytes on storage of the current version (0 for no table)."""
+        where = self.location(name)
+        if where is None:
+            return 0
+        return int(self._fs.getContentSummary(self._path_cls(where)).getLength())
+
     def exists(self, name: str) -> bool:
         return self.location(name) is not None
 
