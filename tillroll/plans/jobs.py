@@ -35,34 +35,42 @@ from tillroll.sources.shop import read_table, stored_cursor
 
 
 def stg_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staging view of the loaded raw customers."""
     return staging_model("stg_customers", ingest_customers(spark, source_dir))
 
 
 def stg_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staging view of the locations table, read as delivered."""
     return staging_model("stg_locations", read_table(spark, source_dir, "locations"))
 
 
 def stg_marketing_campaigns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staging view of the loaded raw campaigns."""
     return staging_model("stg_marketing_campaigns", ingest_campaigns(spark, source_dir))
 
 
 def stg_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staging view of the loaded raw order items."""
     return staging_model("stg_order_items", ingest_order_items(spark, source_dir))
 
 
 def stg_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staging view of the loaded raw orders."""
     return staging_model("stg_orders", ingest_orders(spark, source_dir))
 
 
 def stg_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staging view of the loaded raw products."""
     return staging_model("stg_products", ingest_products(spark, source_dir))
 
 
 def stg_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staging view of the loaded raw stores."""
     return staging_model("stg_stores", ingest_stores(spark, source_dir))
 
 
 def stg_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staging view of the loaded raw hourly weather."""
     return staging_model("stg_weather", ingest_weather(spark, source_dir))
 
 
@@ -75,26 +83,32 @@ def _dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Location dimension keyed by city."""
     return _dim_location(spark, source_dir)
 
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension over the loaded raw customers."""
     return marts.dim_customers(stg_customers(spark, source_dir))
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product dimension over the loaded raw products."""
     return marts.dim_products(stg_products(spark, source_dir))
 
 
 def dim_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store dimension; stores in unknown cities keep a null location key."""
     return marts.dim_stores(stg_stores(spark, source_dir), _dim_location(spark, source_dir))
 
 
 def dim_campaigns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Campaign dimension; campaigns in unknown cities drop."""
     return marts.dim_campaigns(stg_marketing_campaigns(spark, source_dir), _dim_location(spark, source_dir))
 
 
 def fct_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weather fact: loaded hourly weather joined to locations by name."""
     return marts.fct_weather(stg_weather(spark, source_dir), _dim_location(spark, source_dir))
 
 
@@ -165,31 +179,38 @@ def check_accepted_range(spark: SparkSession, source_dir: str, column="relative_
 
 
 def check_campaign_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Campaigns in the dimension that start after they end."""
     return quality.check_campaign_dates(dim_campaigns(spark, source_dir))
 
 
 def check_campaign_budget(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Campaigns in the dimension that spent more than their budget."""
     return quality.check_campaign_budget(dim_campaigns(spark, source_dir))
 
 
 def check_campaign_duration(spark: SparkSession, source_dir: str, max_days: int = quality.MAX_CAMPAIGN_DAYS):
+    """Campaigns in the dimension lasting more than ``max_days`` days."""
     return quality.check_campaign_duration(dim_campaigns(spark, source_dir), max_days)
 
 
 def check_order_before_signup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order dates of sales rows whose customer signed up after the order."""
     models = _sales_models(spark, source_dir)
     return quality.check_order_before_signup(models["fct_orders"], models["dim_customers"])
 
 
 def check_future_orders(spark: SparkSession, source_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Sales rows dated after ``as_of`` (default now)."""
     return quality.check_future_orders(fct_orders(spark, source_dir), as_of)
 
 
 def price_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean and sample deviation of positive product prices."""
     return quality.price_stats(dim_products(spark, source_dir))
 
 
 def check_price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products priced more than three deviations above the mean."""
     return quality.check_price_outliers(dim_products(spark, source_dir))
 
 
@@ -209,6 +230,7 @@ def select_new_files(spark: SparkSession, source_dir: str, cursor: str | None =
 
 
 def scan_campaign_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text rows of every dated campaign file, bound by header name."""
     return _campaign_rows(spark, source_dir)
 
 
@@ -218,43 +240,52 @@ def union_batches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def conform_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Campaign ids typed as integers; text columns unchanged."""
     typed = cleaning.conform_types(_campaign_rows(spark, source_dir))
     return typed.select("file_key", "line_no", "campaign_id", "campaign_name", "channel", "city")
 
 
 def parse_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Campaign start and end dates typed from yyyy-MM-dd text."""
     return cleaning.parse_dates(_campaign_rows(spark, source_dir)).select("file_key", "line_no", "start_date", "end_date")
 
 
 def to_money(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Campaign budget and spend typed as two-place decimals."""
     return cleaning.to_money(_campaign_rows(spark, source_dir)).select("file_key", "line_no", "budget", "spend")
 
 
 def replace_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Campaign cities with the known misspelling fixed."""
     return cleaning.replace_values(_campaign_rows(spark, source_dir)).select("file_key", "line_no", "city")
 
 
 def filter_valid_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Campaign rows whose spend is known and not negative."""
     typed = cleaning.to_money(_campaign_rows(spark, source_dir))
     return cleaning.filter_valid_spend(typed).select("file_key", "line_no", "spend")
 
 
 def filter_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Campaign rows ending on or after their start."""
     typed = cleaning.parse_dates(_campaign_rows(spark, source_dir))
     return cleaning.filter_date_order(typed).select("file_key", "line_no", "start_date", "end_date")
 
 
 def drop_incomplete(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed campaign rows with no missing value."""
     typed = cleaning.type_campaigns(_campaign_rows(spark, source_dir))
     return cleaning.drop_incomplete(typed).select("file_key", "line_no", *schemas.CAMPAIGN_TEXT_FIELDS)
 
 
 def dedup_keep_first(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first row of each campaign id, in file then line order."""
     typed = cleaning.conform_types(_campaign_rows(spark, source_dir)).select("file_key", "line_no", "campaign_id")
     return cleaning.dedup_keep_first(typed).select("campaign_id", "file_key", "line_no")
 
 
 def clean_campaigns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Campaign rows after the whole cleaning chain."""
     return cleaning.clean_campaigns(_campaign_rows(spark, source_dir))
 
 
@@ -263,9 +294,11 @@ def clean_campaigns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def explode_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per hour of every valid weather payload."""
     return weather.explode_weather(read_table(spark, source_dir, "weather_payloads"))
 
 
 def normalize_utc(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clock times of valid payloads read as UTC, with their positions."""
     return weather.normalize_utc(read_table(spark, source_dir, "weather_payloads"))
 
