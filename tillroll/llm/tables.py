@@ -27,6 +27,17 @@ def held_out(doc_id: str = "doc_id"):
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """At most so many documents of each label, with ``text`` and ``label``, for fitting a model.
+
+    Held-out documents are never among them. The choice depends on the ids
+    alone, so reruns agree. The ids are broadcast; ``rows`` bounds their number.
+    """
+    usable = labels.where(~held_out()).select("doc_id", F.col(label).cast("int").alias("label"))
+    chosen = [usable.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows) for value in (0, 1)]
+    return docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of a graph given as edges ``(a, b)`` of longs.
 

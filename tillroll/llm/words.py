@@ -43,6 +43,8 @@ def _byte_values(fold_case: bool) -> np.ndarray:
 _EXACT, _FOLDED = _byte_values(False), _byte_values(True)
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
+#: Every ASCII character but digits and letters; words between these hold no punctuation.
+PUNCTUATION = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 
 _powers = {_BASE: np.ones(1, dtype=np.uint64), _BASE_INVERSE: np.ones(1, dtype=np.uint64)}
 
@@ -100,6 +102,12 @@ class Words:
         return np.diff(total[self.offsets])
 
 
+def hash_words(phrase: str) -> np.ndarray:
+    """Hashes of the words of a phrase, with A-Z as a-z and without punctuation."""
+    _, words = next(runs_of_words(pa.array([phrase]), fold_case=True, separators=PUNCTUATION))
+    return words.hashes()
+
+
 def bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes and offsets of a text column; a null reads as an empty text."""
     column = column.cast(pa.large_string()).fill_null("")
@@ -109,10 +117,10 @@ def bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> Words:
+def words_of(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False, separators: np.ndarray = _IS_SPACE) -> Words:
     """Find and hash the words of the texts that lie in data at the given offsets."""
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = ~_IS_SPACE[data]
+    inside[1:-1] = ~separators[data]
     opens = inside[1:-1] & ~inside[:-2]
     closes = inside[1:-1] & ~inside[2:]
     edges = offsets[:-1][np.diff(offsets) > 0]
@@ -124,12 +132,12 @@ def words_of(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) ->
     return Words(data, offsets, start, end, text, first, prefix_hashes((_FOLDED if fold_case else _EXACT)[data]))
 
 
-def runs_of_words(column: pa.Array, fold_case: bool = False) -> Iterator[tuple[int, Words]]:
+def runs_of_words(column: pa.Array, fold_case: bool = False, separators: np.ndarray = _IS_SPACE) -> Iterator[tuple[int, Words]]:
     """Cut a text column into runs of rows; yield each run's first row and its words."""
     data, offsets = bytes_of(column)
     row = 0
     while row < len(column):
         stop = max(int(np.searchsorted(offsets, offsets[row] + RUN_BYTES, side="right")) - 1, row + 1)
         own = offsets[row : stop + 1]
-        yield row, words_of(data[own[0] : own[-1]], own - own[0], fold_case)
+        yield row, words_of(data[own[0] : own[-1]], own - own[0], fold_case, separators)
         row = stop
