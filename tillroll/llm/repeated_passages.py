@@ -22,9 +22,11 @@ from hashlib import sha256
 from itertools import compress
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tillroll.llm.tables import read_table
 from tillroll.llm.words import Words, bytes_of, mix, runs_of_words
@@ -151,6 +153,25 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     )
 
 
+@F.pandas_udf(StringType())
+def _left_text(texts: pd.Series, starts: pd.Series) -> pd.Series:
+    return pd.Series(
+        [text if own is None or text is None else _without(text.encode(), np.asarray(own, dtype=np.int64))[3].decode() for text, own in zip(texts, starts)], dtype=object
+    )
+
+
+def cut_repeated_passages(docs: DataFrame) -> DataFrame:
+    """The documents with their own columns, ``text`` and ``n_chars`` without repeated passages.
+
+    Documents of which nothing is left are dropped; others that had no words
+    to begin with stay.
+    """
+    known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    cut = docs.join(repeated_windows(known), "doc_id", "left").withColumn("text", _left_text("text", "starts"))
+    left = cut.where(F.col("starts").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+
+
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words left in each of the ``documents`` once repeated passages are gone."""
     return remove_repeated_passages(read_table(spark, source_dir, "documents")).drop("kept_text")
