@@ -34,7 +34,7 @@ BAND_REGISTERS = 4
 #: Registers of 75 % similar sets give an estimate below this with probability 1e-5.
 CLOSE = 0.6
 #: Most members of a block, and most shingles of a block of a family, on average.
-BLOCK_MEMBERS, BLOCK_SHINGLES = 1000, 400_000
+BLOCK_MEMBERS, BLOCK_SHINGLES = 500, 400_000
 
 
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -113,13 +113,15 @@ def _close_in_buckets(members: pd.DataFrame) -> pd.DataFrame:
     members = members.sort_values("key", kind="stable")
     registers = np.frombuffer(b"".join(members["registers"]), dtype=np.uint16).reshape(len(members), -1)
     sizes, nodes = members["n_shingles"].to_numpy(), members["node"].to_numpy()
-    pairs = [np.zeros((2, 0), dtype=np.int64)]
+    pairs = [np.zeros((4, 0), dtype=np.int32)]
     for first, second in _neighbours(members["key"].to_numpy()):
-        maybe = (registers[first] == registers[second]).sum(axis=1) >= 0.5 * registers.shape[1]
-        first, second = first[maybe], second[maybe]
-        likely = setsketch.likeness(registers[first], registers[second], sizes[first], sizes[second]) >= CLOSE
-        pairs.append(np.stack([first[likely], second[likely]]))
-    return _stars(nodes, *np.concatenate(pairs, axis=1))
+        ours, theirs = registers[first], registers[second]
+        above, below = (ours > theirs).sum(axis=1), (ours < theirs).sum(axis=1)
+        maybe = above + below <= registers.shape[1] // 2
+        pairs.append(np.stack([first, second, above, below])[:, maybe].astype(np.int32))
+    first, second, above, below = np.concatenate(pairs, axis=1)
+    likely = setsketch.likeness(above, below, sizes[first], sizes[second]) >= CLOSE
+    return _stars(nodes, first[likely], second[likely])
 
 
 def _links_in_families(members: pd.DataFrame) -> pd.DataFrame:

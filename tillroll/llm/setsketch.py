@@ -50,15 +50,17 @@ def sketches(elements: np.ndarray, owner: np.ndarray, sets: int) -> np.ndarray:
     return np.clip(steps, 0, TOP).astype(np.uint16).reshape(sets, REGISTERS)
 
 
-def likeness(ours: np.ndarray, theirs: np.ndarray, our_size: np.ndarray, their_size: np.ndarray) -> np.ndarray:
-    """Likeliest Jaccard similarity of pairs of sets, given their registers and sizes.
+def likeness(above: np.ndarray, below: np.ndarray, our_size: np.ndarray, their_size: np.ndarray) -> np.ndarray:
+    """Likeliest Jaccard similarity of pairs of sets, given their sizes and their registers.
+
+    ``above`` and ``below`` count the registers that are larger and smaller in
+    the first set than in the second.
 
     With u and v the sets' shares of their joint size, a register is larger
     in the first set with probability p(u - v j), larger in the second with
     p(v - u j) and equal otherwise, where p(x) = -log_b(1 - x (b - 1) / b).
     The log-likelihood is concave in j, so a ternary search finds its top.
     """
-    above, below = (ours > theirs).sum(axis=1), (ours < theirs).sum(axis=1)
     equal = REGISTERS - above - below
     u = our_size / np.maximum(our_size + their_size, 1)
     v = 1 - u
