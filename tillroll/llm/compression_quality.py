@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tillroll.llm import logistic
-from tillroll.llm.tables import held_out, labelled_sample, read_table
+from tillroll.llm.tables import held_out, in_short_batches, labelled_sample, read_table
 
 #: Labelled documents of each kind that the model is fitted on, at most.
 SAMPLE_ROWS = 2000
@@ -87,7 +87,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) ->
     Half of them build the dictionaries, the others the curve. Without
     documents of both kinds every text scores 1.
     """
-    sample = [(text or "", label) for text, label in labelled_sample(docs, labels, "quality", rows).select("text", "label").orderBy(F.xxhash64("doc_id")).collect()]
+    sample = [(text or "", label) for text, label in labelled_sample(in_short_batches(docs), labels, "quality", rows).select("text", "label").orderBy(F.xxhash64("doc_id")).collect()]
     learn, rest = sample[::2], sample[1::2]
     texts = [[t.encode("utf-8", "replace") for t, label in learn if label == kind] for kind in (1, 0)]
     shared = Counter(line for text in texts[0] + texts[1] for line in set(text.split(b"\n")))

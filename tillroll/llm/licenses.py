@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import read_table
+from tillroll.llm.tables import in_short_batches, read_table
 from tillroll.llm.words import PUNCTUATION, Words, hash_words, runs_of_words
 
 CONTAINMENT = 0.8
@@ -146,7 +146,7 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     Null texts have no words; repeated rows are scanned one by one; other
     columns are ignored.
     """
-    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    texts = in_short_batches(docs).select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     counts = texts.select("text").mapInArrow(_count_batches, "word long, blocks long").groupBy("word").agg(F.sum("blocks")).collect()
     blocks = {np.uint64(word % (1 << 64)): total for word, total in counts}
     templates = [

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import read_table
+from tillroll.llm.tables import in_short_batches, read_table
 
 DROPPED = frozenset("head title script style noscript template nav header footer aside form button select textarea iframe svg canvas object dialog menu".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -177,7 +177,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     text. Repeated rows are extracted one by one; other columns are ignored.
     """
     columns = [F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), "html"]
-    return pages.select(columns).mapInArrow(_extract_batches, "page_id long, url string, text string, n_chars long")
+    return in_short_batches(pages).select(columns).mapInArrow(_extract_batches, "page_id long, url string, text string, n_chars long")
 
 
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import setsketch
-from tillroll.llm.tables import components, read_table, stored
+from tillroll.llm.tables import components, in_short_batches, read_table, stored
 from tillroll.llm.words import Words, mix, runs_of_words
 
 SHINGLE_WORDS = 5
@@ -79,7 +79,7 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def sketch_documents(texts: DataFrame) -> DataFrame:
     """Set size, 128-bit identity of the set and registers of each ``(doc_id, text)``."""
-    return texts.mapInArrow(_sketch_batches, "doc_id long, n_shingles long, set_a long, set_b long, registers binary")
+    return in_short_batches(texts).mapInArrow(_sketch_batches, "doc_id long, n_shingles long, set_a long, set_b long, registers binary")
 
 
 def _stars(nodes: np.ndarray, first: np.ndarray, second: np.ndarray) -> pd.DataFrame:

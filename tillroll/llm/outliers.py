@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from tillroll.llm.tables import read_table, stored
+from tillroll.llm.tables import in_short_batches, read_table, stored
 from tillroll.llm.words import Words, mix, runs_of_words, span_hashes
 
 MIN_WORDS = 50
@@ -177,7 +177,7 @@ def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", l
     """
     columns = [F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(lang), F.lit("")).alias("lang"), F.coalesce(F.col(source), F.lit("")).alias("source"), F.col(text).alias("text")]
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    rows = stored(docs.select(columns).mapInArrow(_statistic_batches, _SCHEMA).withColumn("base_failed", failed))
+    rows = stored(in_short_batches(docs).select(columns).mapInArrow(_statistic_batches, _SCHEMA).withColumn("base_failed", failed))
     cut = SLACK * _chi_square(len(STATISTICS), 1 - TAIL)
     judged = rows.join(robust_estimates(rows.where("NOT base_failed")), ["lang", "source"], "left")
     return judged.withColumn("distance", F.when(~F.col("base_failed"), _distance() / F.col("scale") / cut)).select(

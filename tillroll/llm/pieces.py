@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import read_table
+from tillroll.llm.tables import in_short_batches, read_table
 
 MARK = "▁"
 #: Words with their marks; a line feed has no piece and stands alone.
@@ -168,26 +168,36 @@ def decode(model: PieceModel, ids: list[int]) -> str:
     return spell(model, ids).replace(MARK, " ").removeprefix(" ")
 
 
-#: Rows of a batch that are encoded together, at most about this many characters.
-BATCH_CHARS = 3 << 23
+#: Texts are encoded together until they have this many characters.
+TURN_CHARS = 1 << 22
+
+
+def _turns(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None], list[str | None]]]:
+    """Ids and texts of as many rows as make a turn."""
+    ids: list[int | None] = []
+    texts: list[str | None] = []
+    chars = 0
+    for batch in batches:
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            ids.append(doc_id)
+            texts.append(text)
+            chars += len(text or "")
+            if chars >= TURN_CHARS:
+                yield ids, texts
+                ids, texts, chars = [], [], 0
+    if ids:
+        yield ids, texts
 
 
 def _encode_batches(model: PieceModel):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(model)
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            turn = np.cumsum([len(text or "") for text in texts]) // BATCH_CHARS if texts else np.zeros(0)
-            for rows in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(turn)) + 1):
-                own = texts[rows[0] : rows[-1] + 1] if len(rows) else []
-                ids, bounds, same = encode_texts(encoder, own)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(rows[0] if len(rows) else 0, len(own)), pa.array(np.diff(bounds)),
-                        pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids, pa.int32())), pa.array(same, pa.bool_()),
-                    ],
-                    names=["doc_id", "n_pieces", "pieces", "decodes"],
-                )
+        for doc_ids, texts in _turns(batches):
+            pieces, bounds, same = encode_texts(encoder, texts)
+            lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(pieces, pa.int32()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc_ids, pa.int64()), pa.array(np.diff(bounds)), lists, pa.array(same, pa.bool_())], names=["doc_id", "n_pieces", "pieces", "decodes"]
+            )
 
     return encode
 
@@ -200,7 +210,7 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     model. Null and empty texts have no pieces. Repeated rows are encoded one
     by one; other columns are ignored. The model file is read by the driver.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = in_short_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return texts.mapInArrow(_encode_batches(PieceModel.load(model_path)), "doc_id long, n_pieces long, pieces array<int>, decodes boolean")
 
 

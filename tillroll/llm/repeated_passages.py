@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tillroll.llm.tables import read_table
+from tillroll.llm.tables import in_short_batches, read_table
 from tillroll.llm.words import Words, bytes_of, mix, runs_of_words
 
 WINDOW_WORDS = 50
@@ -85,7 +85,7 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     is found by aggregation before the shuffle, so passages that very many
     documents share stay small.
     """
-    anchors = texts.select("doc_id", "text").mapInArrow(_anchor_batches, "doc_id long, anchor long")
+    anchors = in_short_batches(texts).select("doc_id", "text").mapInArrow(_anchor_batches, "doc_id long, anchor long")
     shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest")).where("lowest < highest")
     marked = (
         anchors.join(shared, "anchor").groupBy("doc_id")

@@ -8,10 +8,23 @@ from pyspark.sql import functions as F
 from tillroll.session import shared_root
 
 
+BATCH_ROWS = 1000
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def in_short_batches(table: DataFrame) -> DataFrame:
+    """The table, with Arrow batches of few rows from now on in its session.
+
+    Texts may be long, and a batch is held in memory several times on its way
+    to Python and back.
+    """
+    table.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return table
+
+
 def stored(table: DataFrame) -> DataFrame:
     """The table, written once to the cluster's checkpoint folder.
 

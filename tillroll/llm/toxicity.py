@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType
 
 from tillroll.llm import logistic
-from tillroll.llm.tables import held_out, labelled_sample, read_table
+from tillroll.llm.tables import held_out, in_short_batches, labelled_sample, read_table
 from tillroll.llm.words import PUNCTUATION, Words, hash_words, mix, runs_of_words, span_hashes
 
 #: Labelled documents of each kind that the models are fitted on, at most.
@@ -115,7 +115,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) ->
     Terms are mined as voters on half of them and judged by the label model on all.
     Without documents of both kinds only the word lists count.
     """
-    sample = labelled_sample(docs, labels, "toxic", rows).orderBy(F.xxhash64("doc_id")).select(_distinct_terms("text"), "label").collect()
+    sample = labelled_sample(in_short_batches(docs), labels, "toxic", rows).orderBy(F.xxhash64("doc_id")).select(_distinct_terms("text"), "label").collect()
     documents = [np.frombuffer(terms, dtype=np.uint64) for terms, _ in sample]
     toxic = np.array([label for _, label in sample], dtype=float)
     insults = [hash_words(text) for text in INSULTS.values()]
