@@ -19,6 +19,7 @@ from tillroll.operators.quality import CHANNELS, check_accepted_values, check_ca
 from tillroll.plans import marts
 from tillroll.plans.ingest import CAMPAIGNS, load_campaigns
 from tillroll.plans.warehouse import Warehouse
+from tillroll.functions.parsing import integer_id, money
 from tillroll.sources import campaign_files
 
 FIELDS = schemas.CAMPAIGN_TEXT_FIELDS
@@ -60,12 +61,15 @@ def test_scan_binds_fields_by_header_name(spark, folder):
     assert as_multiset(got) == as_multiset(parse_with_csv_module(lines))
 
 
-@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_union_of_layouts_equals_scan_by_name(spark, folder):
-    df = spark.createDataFrame(_lines(folder), schemas.CAMPAIGN_LINES)
-    a = [tuple(r) for r in campaign_files.union_layouts(df).collect()]
-    b = [tuple(r) for r in campaign_files.scan_campaign_csv(df).collect()]
-    assert as_multiset(a) == as_multiset(b)
+def test_records_of_whole_objects(spark):
+    """Objects made up for the test: quoted line breaks, a byte order mark, empty quotes, very many quotes."""
+    long_name = '"' + '""' * 10_000 + '"'
+    content = f'\ufeffcampaign_id,campaign_name,spend\r\n1,"two\nlines, ""x""",""\r\n\r\n12\r,{long_name}\n'
+    files = spark.createDataFrame([("in/campaigns_20260101.csv", content), ("in/notes.txt", "x")], "file_key string, content string")
+    rows = campaign_files.scan_campaign_csv(campaign_files.records(files)).orderBy("line_no").collect()
+    assert [(r.campaign_id, r.campaign_name, r.spend) for r in rows] == [("1", 'two\nlines, "x"', None), ("12\r", '"' * 10_000, None)]
+    typed = spark.createDataFrame([("12\r",), ("12.0",)], "t string").select(integer_id("t"), money("t")).collect()
+    assert typed[0] == (None, None) and typed[1][0] == 12
 
 
 # ---------------------------------------------------------------------------

@@ -217,11 +217,11 @@ def test_conflicting_source_rows_are_rejected_and_nothing_is_written(spark):
     wh = Warehouse.fresh(spark, "conflict")
     target = spark.createDataFrame([(1, "a", 10)], KV)
     wh.store.replace("t", target)
-    before = wh.store.location("t")
+    before = wh.store.locations("t")
     source = one_row_per_key(spark.createDataFrame([(1, "x", 1), (1, "y", 1), (2, "z", 2), (2, "z", 2)], KV), ["k"])
     with pytest.raises(ConflictingSourceRows):
         ingest._commit(wh, "t", upsert(wh.read("t"), source, ["k"]))
-    assert wh.store.location("t") == before
+    assert wh.store.locations("t") == before
     assert [tuple(r) for r in wh.read("t").collect()] == [(1, "a", 10)]
 
 
@@ -270,11 +270,11 @@ def test_merge_step_rejects_a_conflicting_source_before_writing(spark):
     wh = Warehouse.fresh(spark, "conflict-merge")
     schema = "k long, v string, w long"
     wh.store.replace("t", spark.createDataFrame([(1, "a", 10)], schema))
-    before = wh.store.location("t")
+    before = wh.store.locations("t")
     source = one_row_per_key(spark.createDataFrame([(1, "x", 1), (1, "y", 1)], schema), ["k"])
     with pytest.raises(ConflictingSourceRows):
         ingest._merge_into(wh, "t", spark.createDataFrame([], schema).schema, source, ["k"], insert_only=())
-    assert wh.store.location("t") == before
+    assert wh.store.locations("t") == before
 
 
 @pytest.mark.parametrize("threshold", [0, 1 << 40])

@@ -10,13 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer, or a decimal whose fraction is only zeros (12.0 is 12).
-_INTEGER_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+(\.0*)?\z"
 # A calendar date written yyyy-MM-dd.
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # An optional minus, digits, and an optional point followed by digits.
-_MONEY_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
-# A comma outside double quotes: an even number of quotes follows it.
-_CSV_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+_MONEY_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
+# Quoted fields, with a doubled quote for a quote; spaces belong to a field.
+_CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def _col(c: Column | str) -> Column:
@@ -42,21 +42,13 @@ def money(text: Column | str, precision: int = 18, scale: int = 2) -> Column:
     return F.when(t.rlike(_MONEY_TEXT), t.try_cast(f"decimal({precision},{scale})"))
 
 
-def csv_fields(line: Column | str) -> Column:
-    """Split one CSV line into its fields.
+def csv_fields(record: Column | str, width: int) -> Column:
+    """The first ``width`` fields of one CSV record, as an array.
 
-    Fields are separated by commas outside double quotes; a quoted field loses
-    its quotes and a doubled quote inside it becomes one quote. An empty field
-    is null; other text is kept exactly, untrimmed.
+    A quoted field may hold commas and line breaks, and a doubled quote inside
+    it is one quote. Empty fields, quoted or not, and missing ones are null;
+    other text is kept exactly, untrimmed.
     """
-    parts = F.split(_col(line), _CSV_SEPARATOR, -1)
-
-    def unquote(field: Column) -> Column:
-        inner = F.regexp_extract(field, r'^"(.*)"$', 1)
-        return (
-            F.when(field == "", F.lit(None).cast("string"))
-            .when(field.rlike(r'^".*"$'), F.regexp_replace(inner, '""', '"'))
-            .otherwise(field)
-        )
-
-    return F.transform(parts, unquote)
+    names = [f"c{i}" for i in range(width)]
+    fields = F.from_csv(_col(record), ", ".join(f"{name} string" for name in names), _CSV_OPTIONS)
+    return F.array(*[fields[name] for name in names])

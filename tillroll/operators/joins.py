@@ -13,12 +13,10 @@ BROADCAST_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    The bound (default ``BROADCAST_ROWS``) is checked with a count that stops
-    after ``max_rows + 1`` rows.
-    Beyond it the join stays a shuffle join, and adaptive execution splits
+    The bound (default ``BROADCAST_ROWS``) is checked with a count. Beyond it the join stays a shuffle join, and adaptive execution splits
     skewed keys.
     """
     max_rows = BROADCAST_ROWS if max_rows is None else max_rows
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -108,8 +108,8 @@ def upsert(target: DataFrame | None, source: DataFrame, keys, insert_only=(), br
 
 
 def small_enough_to_broadcast(source: DataFrame, max_rows: int = BROADCAST_SOURCE_ROWS) -> bool:
-    """Whether ``source`` has at most ``max_rows`` rows (stops counting beyond)."""
-    return source.limit(max_rows + 1).count() <= max_rows
+    """Whether ``source`` has at most ``max_rows`` rows."""
+    return source.count() <= max_rows
 
 
 def is_conflict(error: BaseException) -> bool:

@@ -11,7 +11,7 @@ above the cursor merge again without change.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +45,8 @@ CAMPAIGNS = "marketing_campaigns"
 STORED_TOKEN = "stored"
 WEATHER = "weather"
 WEATHER_REJECTS = "weather_rejects"
+# Days of the order span that no archive held yet.
+WEATHER_WAITING = "weather_waiting"
 
 
 @dataclass
@@ -159,10 +161,12 @@ def load_relational(wh: Warehouse, source_dir: str, specs=schemas.RELATIONAL_LOA
     return results
 
 
-def relational_warehouse(spark: SparkSession, source_dir: str, label: str = "relational") -> Warehouse:
-    """A new warehouse holding the five relational raw tables."""
+def relational_warehouse(
+    spark: SparkSession, source_dir: str, label: str = "relational", specs=schemas.RELATIONAL_LOADS
+) -> Warehouse:
+    """A new warehouse holding the relational raw tables, all five by default."""
     wh = Warehouse.fresh(spark, label, read_table(spark, source_dir, "load_cursors"))
-    load_relational(wh, source_dir)
+    load_relational(wh, source_dir, specs)
     return wh
 
 
@@ -239,28 +243,35 @@ def advance_watermarks(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.cursors().select("table_name", "watermark_value")
 
 
+def _append_extracts(wh: Warehouse, name: str, extracts: DataFrame) -> None:
+    """Start a table with the first extract, then add the later ones to it."""
+    first = extracts.agg(F.min(schemas.EXTRACTED_AT)).first()[0]
+    is_first = F.col(schemas.EXTRACTED_AT).eqNullSafe(F.lit(first))
+    wh.store.append(name, extracts.where(is_first))
+    wh.store.append(name, extracts.where(~is_first))
+
+
 def ingest_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every order extract appended to a history table, with no cursor or dedup."""
     wh = Warehouse.fresh(spark, "orders-history")
-    orders = read_table(spark, source_dir, "shop_orders")
-    wh.store.append("orders_history", orders)
+    _append_extracts(wh, "orders_history", read_table(spark, source_dir, "shop_orders"))
     return wh.read("orders_history", schemas.ORDERS.source_schema)
 
 
 def append_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every order-item extract appended as it comes, without dedup."""
     wh = Warehouse.fresh(spark, "items-append")
-    items = read_table(spark, source_dir, "shop_order_items")
-    wh.store.append("order_items_log", items)
+    _append_extracts(wh, "order_items_log", read_table(spark, source_dir, "shop_order_items"))
     return wh.read("order_items_log", schemas.ORDER_ITEMS.source_schema)
 
 
 def replace_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Truncate-and-load: the target holds only the newest order extract."""
+    """Truncate-and-load: the target holds the newest order extract in place of the one before."""
     wh = Warehouse.fresh(spark, "orders-replace")
     orders = read_table(spark, source_dir, "shop_orders")
-    newest = orders.agg(F.max(schemas.EXTRACTED_AT)).collect()[0][0]
-    wh.store.replace("orders_latest", orders.where(F.col(schemas.EXTRACTED_AT) == F.lit(newest)))
+    times = orders.select(schemas.EXTRACTED_AT).distinct().orderBy(F.desc(schemas.EXTRACTED_AT)).limit(2).collect()
+    for row in reversed(times):
+        wh.store.replace("orders_latest", orders.where(F.col(schemas.EXTRACTED_AT) == F.lit(row[0])))
     return wh.read("orders_latest", schemas.ORDERS.source_schema)
 
 
@@ -323,6 +334,13 @@ def ingest_campaigns(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read(CAMPAIGNS, schemas.RAW_CAMPAIGNS)
 
 
+def ingest_campaign_objects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw campaigns after one load of campaign files kept as whole objects."""
+    wh = Warehouse.fresh(spark, "ingest-campaign-objects", read_table(spark, source_dir, "load_cursors"))
+    load_campaigns(wh, campaign_files.records(read_table(spark, source_dir, "campaign_files")))
+    return wh.read(CAMPAIGNS, schemas.RAW_CAMPAIGNS)
+
+
 # ---------------------------------------------------------------------------
 # Weather.
 
@@ -377,8 +395,8 @@ def fetch_payloads(
 
     The span covers the order dates of orders at or above the stored weather
     cursor (an order id), and ends no later than ``until`` (default: today in
-    UTC), since an archive holds no future hours; an order dated in the future
-    does not stretch the request. Requests run on the executors; the responses
+    UTC), since an archive holds no future hours. Later days of the span are
+    noted and requested by the first run for which they are past. Requests run on the executors; the responses
     are saved to the ``weather_payloads`` table before anything parses them,
     so a retried task never loads a response twice. Returns the saved payloads.
     """
@@ -388,14 +406,19 @@ def fetch_payloads(
     start = parse_cursor(stored, "long")
     newer = orders if start is None else orders.where(F.col("order_id") >= F.lit(start))
     until = until or datetime.now(timezone.utc).date()
-    last = F.least(F.to_date(F.max("order_date")), F.lit(until))
-    span = newer.agg(F.to_date(F.min("order_date")).alias("lo"), last.alias("hi")).collect()[0]
+    span = newer.agg(F.to_date(F.min("order_date")).alias("lo"), F.to_date(F.max("order_date")).alias("hi")).collect()[0]
+    waiting = wh.read(WEATHER_WAITING).first() if wh.store.exists(WEATHER_WAITING) else (None, None)
+    first = min((day for day in (span["lo"], waiting[0]) if day is not None), default=None)
+    last = max((day for day in (span["hi"], waiting[1]) if day is not None), default=None)
     places = locations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         "city", "latitude", "longitude"
     ).dropDuplicates(["city"])
-    requests = weather_requests(places, span["lo"], span["hi"], chunk_days)
+    requests = weather_requests(places, first, last if last is None else min(last, until), chunk_days)
     fetched = fetch_weather(requests, fetch, partitions)
     payload_id = F.xxhash64("location", "start_date", "end_date", "fetched_at")
     saved = fetched.select(payload_id.alias("payload_id"), "location", "start_date", "end_date", "fetched_at", "payload")
     wh.store.append("weather_payloads", saved)
+    if last is not None:
+        still = (max(first, until + timedelta(days=1)), last) if last > until else (None, None)
+        wh.store.replace(WEATHER_WAITING, wh.spark.createDataFrame([still], "first date, last date"))
     return wh.read("weather_payloads", schemas.WEATHER_PAYLOADS)

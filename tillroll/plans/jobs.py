@@ -167,7 +167,7 @@ def check_accepted_values(spark: SparkSession, source_dir: str, column: str = "c
 
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw orders whose customer id is not a raw customer."""
-    wh = relational_warehouse(spark, source_dir, "relationships")
+    wh = relational_warehouse(spark, source_dir, "relationships", (schemas.ORDERS, schemas.CUSTOMERS))
     orders = wh.read(schemas.ORDERS.raw, schemas.ORDERS.raw_schema)
     customers = wh.read(schemas.CUSTOMERS.raw, schemas.CUSTOMERS.raw_schema)
     return quality.check_relationships(orders, "customer_id", customers, "customer_id")
@@ -236,7 +236,7 @@ def scan_campaign_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def union_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """All dated files, read one header layout at a time and combined by name."""
-    return campaign_files.union_layouts(read_table(spark, source_dir, "campaign_lines"))
+    return campaign_files.scan_campaign_csv(read_table(spark, source_dir, "campaign_lines"))
 
 
 def conform_types(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,8 +18,11 @@ from tillroll.plans.warehouse import Warehouse
 from tillroll.sources.shop import read_table
 
 
-class StoppedForDrill(RuntimeError):
-    """Raised by the drill at the chosen step."""
+class StoppedForDrill(BaseException):
+    """Raised by the drill at the chosen step.
+
+    Like an interrupt, it isn't a failed load: no load catches it and goes on.
+    """
 
 
 def stop_at(step: str, table: str):
@@ -60,9 +63,8 @@ def resume_after_stop(
     wh.on_step = stop_at(step, table)
     try:
         load_relational(wh, source_dir, until=until)
-    except RuntimeError as error:
-        if not isinstance(error.__cause__, StoppedForDrill):
-            raise
+    except StoppedForDrill:
+        pass
     wh.on_step = None
     load_relational(wh, source_dir)
     return wh, wh.cursors().select("table_name", "watermark_value")

@@ -13,8 +13,6 @@ data lines; no file is ever gathered into one task.
 
 from __future__ import annotations
 
-import csv
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,9 +60,12 @@ def scan_campaign_csv(lines: DataFrame, cursor: str | None = None, fields=CAMPAI
     missing from a short line, is null; so is an empty field.
     """
     selected = dated_lines(lines, cursor)
-    headers = selected.where(F.col("line_no") == 1).select("file_key", csv_fields(F.col("line")).alias("header"))
+    first = selected.where(F.col("line_no") == 1)
+    # No header has more fields than its commas allow; longer records hold nothing that has a name.
+    width = first.agg(F.max(F.size(F.split("line", ",")))).first()[0] or 1
+    headers = first.select("file_key", csv_fields("line", width).alias("header"))
     data = selected.where((F.col("line_no") > 1) & ~_is_blank(F.col("line"))).select(
-        "file_key", "line_no", csv_fields(F.col("line")).alias("fields")
+        "file_key", "line_no", csv_fields("line", width).alias("fields")
     )
     bound = data.join(headers, "file_key")
     columns = []
@@ -74,40 +75,17 @@ def scan_campaign_csv(lines: DataFrame, cursor: str | None = None, fields=CAMPAI
     return bound.select("file_key", "line_no", *columns)
 
 
-def header_layouts(lines: DataFrame, cursor: str | None = None) -> list[str]:
-    """The distinct header lines of the selected files (one per column order)."""
-    rows = dated_lines(lines, cursor).where(F.col("line_no") == 1).select("line").distinct().collect()
-    return sorted(row[0] for row in rows)
+def records(files: DataFrame) -> DataFrame:
+    """The CSV records of whole objects ``(file_key, content)``, as ``line_no`` and ``line``.
 
-
-def read_layout(lines: DataFrame, header: str, cursor: str | None = None) -> DataFrame:
-    """Data rows of the files with one header layout, bound by position."""
-    names = next(csv.reader([header]))
-    files = dated_lines(lines, cursor).where((F.col("line_no") == 1) & (F.col("line") == header)).select("file_key")
-    data = dated_lines(lines, cursor).where((F.col("line_no") > 1) & ~_is_blank(F.col("line")))
-    rows = data.join(files, "file_key").select("file_key", "line_no", csv_fields(F.col("line")).alias("fields"))
-    return rows.select(
-        "file_key",
-        "line_no",
-        *[F.try_element_at(F.col("fields"), F.lit(i + 1)).alias(n) for i, n in enumerate(names) if n],
-    )
-
-
-def union_batches(frames: list[DataFrame], fields=CAMPAIGN_TEXT_FIELDS) -> DataFrame:
-    """Union of frames aligned by column name; a missing column is null."""
-    combined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-    for name in fields:
-        if name not in combined.columns:
-            combined = combined.withColumn(name, F.lit(None).cast("string"))
-    return combined.select("file_key", "line_no", *fields)
-
-
-def union_layouts(lines: DataFrame, cursor: str | None = None) -> DataFrame:
-    """All dated files combined by reading each header layout on its own."""
-    frames = [read_layout(lines, header, cursor) for header in header_layouts(lines, cursor)]
-    if not frames:
-        return scan_campaign_csv(lines.limit(0))
-    return union_batches(frames)
+    A record ends at a line break outside quotes. Text between two quotes is
+    every second part of the object once it is cut at its quotes.
+    """
+    end = "\u001e"
+    parts = F.split(F.regexp_replace("content", "^\ufeff", ""), '"', -1)
+    outside = F.transform(parts, lambda part, place: F.when(place % 2 == 0, F.regexp_replace(part, "\r?\n", end)).otherwise(part))
+    lines = dated_lines(files).select("file_key", F.posexplode(F.split(F.array_join(outside, '"'), end, -1)).alias("place", "line"))
+    return lines.select("file_key", (F.col("place") + 1).cast("long").alias("line_no"), "line")
 
 
 def newest_token(lines: DataFrame, cursor: str | None = None) -> str | None:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schemas import LoadSpec
-from tillroll.sources.campaign_files import DATED_FILE, file_token
+from tillroll.sources.campaign_files import DATED_FILE, file_token, records
 from tillroll.sources.shop import since
 
 
@@ -41,8 +41,7 @@ def read_campaign_lines(spark: SparkSession, root: str, cursor: str | None = Non
     )
     if cursor is not None:
         whole = whole.where(file_token(F.col("name")) >= F.lit(cursor))
-    lines = whole.select("file_key", F.posexplode(F.split("value", "\r?\n", -1)).alias("pos", "line"))
-    return lines.select("file_key", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    return records(whole.select("file_key", F.col("value").alias("content")))
 
 
 def jdbc_extract(

@@ -50,7 +50,9 @@ def checked_payloads(payloads: DataFrame) -> DataFrame:
 
     ``reason`` is null for a valid payload.
     """
-    parsed = payloads.withColumn("hourly", F.from_json("payload", PAYLOAD).getField("hourly"))
+    # As the only element of an array, a payload followed by other text doesn't parse.
+    alone = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), ArrayType(PAYLOAD))
+    parsed = payloads.withColumn("hourly", F.when(F.size(alone) == 1, alone[0].getField("hourly")))
     sizes = [F.size(F.col("hourly").getField(a)) for a in ARRAYS]
     missing = None
     for a in ARRAYS:

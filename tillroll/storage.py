@@ -1,14 +1,15 @@
 """Tables kept as complete Parquet versions, switched atomically.
 
-A table is a folder of version folders ``v00000001``, ``v00000002``, ... . A
-writer always writes a new version and Spark's commit protocol puts the
-``_SUCCESS`` marker in it last, so readers, which take the newest version with
-that marker, see either the old or the new contents and never a half-written
-table. A failed or stopped write leaves an unmarked folder that is ignored.
-One writer per table is assumed; there is no transaction log.
-
-Old versions are left alone unless this store object wrote them itself and a
-newer version has since been committed.
+A table is a folder of numbered folders: ``v00000001`` holds a whole version,
+and ``a00000002`` rows appended to it. Every write goes to a new folder, where
+Spark's commit protocol puts the ``_SUCCESS`` marker last. Readers take the
+newest marked version and the marked appends after it, so they see either the
+old or the new contents and never a half-written table. A failed or stopped
+write leaves an unmarked folder that is ignored. One writer per table is
+assumed; there is no transaction log.
+
+Old versions stay readable until ``clean_up`` removes those that this store
+object wrote itself.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_VERSION = re.compile(r"^v(\d{8})$")
+_VERSION = re.compile(r"^([va])(\d{8})$")
 
 
 class TableStore:
@@ -35,67 +36,65 @@ class TableStore:
     def _path(self, *parts: str):
         return self._path_cls("/".join([self.root, *parts]))
 
-    def _version_numbers(self, name: str) -> tuple[list[int], list[int]]:
+    def _folders(self, name: str) -> list[tuple[int, str, bool]]:
+        """Number, folder name and whether it is committed, for every write, oldest first."""
         folder = self._path(name)
         if not self._fs.exists(folder):
-            return [], []
-        every, committed = [], []
+            return []
+        found = []
         for status in self._fs.listStatus(folder):
-            match = _VERSION.match(status.getPath().getName())
-            if not match or not status.isDirectory():
-                continue
-            number = int(match.group(1))
-            every.append(number)
-            if self._fs.exists(self._path(name, match.group(0), "_SUCCESS")):
-                committed.append(number)
-        return sorted(every), sorted(committed)
-
-    def location(self, name: str) -> str | None:
-        """Folder of the newest committed version, or None for no table."""
-        _, committed = self._version_numbers(name)
-        if not committed:
-            return None
-        return f"{self.root}/{name}/v{committed[-1]:08d}"
+            own = status.getPath().getName()
+            match = _VERSION.match(own)
+            if match and status.isDirectory():
+                found.append((int(match.group(2)), own, self._fs.exists(self._path(name, own, "_SUCCESS"))))
+        return sorted(found)
+
+    def locations(self, name: str) -> list[str]:
+        """Folders of the current contents: the newest version, then its appends. Empty for no table."""
+        committed = [own for _, own, done in self._folders(name) if done]
+        versions = [place for place, own in enumerate(committed) if own.startswith("v")]
+        return [f"{self.root}/{name}/{own}" for own in committed[versions[-1] :]] if versions else []
 
     def size_bytes(self, name: str) -> int:
-        """Bytes on storage of the current version (0 for no table)."""
-        where = self.location(name)
-        if where is None:
-            return 0
-        return int(self._fs.getContentSummary(self._path_cls(where)).getLength())
+        """Bytes on storage of the current contents (0 for no table)."""
+        return sum(int(self._fs.getContentSummary(self._path_cls(where)).getLength()) for where in self.locations(name))
 
     def exists(self, name: str) -> bool:
-        return self.location(name) is not None
+        return bool(self.locations(name))
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """The newest committed version; an empty frame of ``schema`` if none."""
-        where = self.location(name)
-        if where is None:
+        """The current contents; an empty frame of ``schema`` if none."""
+        where = self.locations(name)
+        if not where:
             if schema is None:
                 raise FileNotFoundError(f"table {name} has no committed version in {self.root}")
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(where)
+        return reader.parquet(*where)
 
-    def replace(self, name: str, df: DataFrame) -> str:
-        """Write ``df`` as the next version and make it current."""
-        previous = self.location(name)
-        every, _ = self._version_numbers(name)
-        number = (every[-1] if every else 0) + 1
-        target = f"{self.root}/{name}/v{number:08d}"
+    def _write(self, name: str, df: DataFrame, kind: str) -> str:
+        number = max((number for number, *_ in self._folders(name)), default=0) + 1
+        target = f"{self.root}/{name}/{kind}{number:08d}"
         df.write.mode("errorifexists").parquet(target)
         self._written.add(target)
-        if previous is not None and previous in self._written:
-            self._fs.delete(self._path_cls(previous), True)
-            self._written.discard(previous)
         return target
 
+    def replace(self, name: str, df: DataFrame) -> str:
+        """Write ``df`` as the next version and make it current."""
+        return self._write(name, df, "v")
+
     def append(self, name: str, df: DataFrame) -> str:
-        """Add the rows of ``df`` to the current version (a new one if none)."""
-        where = self.location(name)
-        if where is None:
-            return self.replace(name, df)
-        df.write.mode("append").parquet(where)
-        return where
+        """Add the rows of ``df`` to the table (a new one if none)."""
+        return self._write(name, df, "a" if self.exists(name) else "v")
+
+    def clean_up(self, name: str) -> None:
+        """Remove what this store wrote of the table and later versions replaced.
+
+        Frames read before the last switch can't be read any more after it.
+        """
+        current = set(self.locations(name))
+        for where in [w for w in self._written if w.startswith(f"{self.root}/{name}/") and w not in current]:
+            self._fs.delete(self._path_cls(where), True)
+            self._written.discard(where)
