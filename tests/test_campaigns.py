@@ -151,20 +151,20 @@ def test_alias_replacement_is_exact(spark):
 # Two hand-made campaign drops (made up for the test) and two load runs.
 
 FIRST = """campaign_id,campaign_name,channel,city,start_date,end_date,budget,spend
-1,Spring,Email,Belgrad,2026-03-01,2026-03-31,1000,900.50
-2,Bad first,TV,Niš,2026-03-01,2026-03-31,500,-1
-2,Good second,TV,Niš,2026-03-01,2026-03-31,500,100
-3,No spend,TV,Niš,2026-03-01,2026-03-31,500,
-4,Backwards,TV,Niš,2026-04-02,2026-04-01,500,10
-5,Bad date,TV,Niš,2026-02-30,2026-03-31,500,10
-6,,TV,Niš,2026-03-01,2026-03-31,500,10
-7,One day,Facebook,Novi Sad,2026-05-01,2026-05-01,0,0
-8,Over and long,Radio,Niš,2026-01-01,2026-04-02,100,150
+1,Spring,Email,Velimr,2026-03-01,2026-03-31,1000,900.50
+2,Bad first,TV,Ostrava Mala,2026-03-01,2026-03-31,500,-1
+2,Good second,TV,Ostrava Mala,2026-03-01,2026-03-31,500,100
+3,No spend,TV,Ostrava Mala,2026-03-01,2026-03-31,500,
+4,Backwards,TV,Ostrava Mala,2026-04-02,2026-04-01,500,10
+5,Bad date,TV,Ostrava Mala,2026-02-30,2026-03-31,500,10
+6,,TV,Ostrava Mala,2026-03-01,2026-03-31,500,10
+7,One day,Facebook,Lunport,2026-05-01,2026-05-01,0,0
+8,Over and long,Radio,Ostrava Mala,2026-01-01,2026-04-02,100,150
 9,Elsewhere,Email,Subotica,2026-01-01,2026-04-01,100,100"""
 SECOND = """campaign_id,campaign_name,channel,city,start_date,end_date,budget,spend
-1,Spring v2,Email,Belgrade,2026-03-01,2026-03-31,1000,950"""
-CITIES = [("Belgrade", "Serbia", 1, None, 44.7866, 20.4489), ("Novi Sad", "Serbia", 1, None, 45.2671, 19.8335),
-          ("Niš", "Serbia", 1, None, 43.3209, 21.8958)]
+1,Spring v2,Email,Velimor,2026-03-01,2026-03-31,1000,950"""
+CITIES = [("Velimor", "Dravia", 1, None, 41.25, 17.5), ("Lunport", "Dravia", 1, None, 42.75, 16.0),
+          ("Ostrava Mala", "Dravia", 1, None, 40.5, 18.25)]
 
 
 def _drop(spark, files):
@@ -180,13 +180,13 @@ def test_two_runs_over_dated_files(spark):
                           "in/campaigns_20260803.csv.tmp": SECOND, "in/notes.txt": "not a campaign file"})
     wh = Warehouse.fresh(spark, "campaign-runs", spark.createDataFrame([], schemas.CURSOR_TABLE))
     run_at = datetime(2026, 8, 3, 5, tzinfo=timezone.utc)
-    load_campaigns(wh, lines, run_at, aliases={"Belgrad": "Belgrade"})
+    load_campaigns(wh, lines, run_at, aliases={"Velimr": "Velimor"})
     raw = {r.campaign_id: r for r in wh.read(CAMPAIGNS, schemas.RAW_CAMPAIGNS).collect()}
     assert sorted(raw) == [1, 7, 8, 9]
-    assert raw[1].city == "Belgrade" and raw[1].spend == Decimal("900.50")
+    assert raw[1].city == "Velimor" and raw[1].spend == Decimal("900.50")
     assert wh.cursor(schemas.CAMPAIGN_CURSOR) == "20260802"
 
-    load_campaigns(wh, lines, datetime(2026, 8, 4, 5, tzinfo=timezone.utc), aliases={"Belgrad": "Belgrade"})
+    load_campaigns(wh, lines, datetime(2026, 8, 4, 5, tzinfo=timezone.utc), aliases={"Velimr": "Velimor"})
     raw = {r.campaign_id: r for r in wh.read(CAMPAIGNS, schemas.RAW_CAMPAIGNS).collect()}
     assert raw[1].spend == Decimal("950.00") and raw[1]._ingested_at == datetime(2026, 8, 3, 5)
 

@@ -32,7 +32,7 @@ def test_folder_of_objects_reads_like_the_lines_table(spark):
     rows = campaign_files.scan_campaign_csv(lines).collect()
     assert len(rows) == 10 + 1
     by_line = {(os.path.basename(r.file_key), r.line_no): r for r in rows}
-    assert by_line[("campaigns_20260801.csv", 2)].city == "Belgrad"
+    assert by_line[("campaigns_20260801.csv", 2)].city == "Velimr"
     assert by_line[("campaigns_20260802.csv", 2)].spend == "950"
     newer = read_campaign_lines(spark, root, "20260802")
     assert as_multiset([(os.path.basename(r.file_key),) for r in newer.select("file_key").distinct().collect()]) == [

@@ -16,9 +16,11 @@ from tillroll import schemas
 from tillroll.functions.cursors import format_cursor, parse_cursor
 from tillroll.operators.merge import ConflictingSourceRows, one_row_per_key, upsert
 from tillroll.plans import ingest
-from tillroll.plans.ingest import load_extracts
-from tillroll.plans.recovery import resume_after_stop
+from tillroll.plans.ingest import load_extracts, load_relational
+from tillroll.plans.recovery import StoppedForDrill, resume_after_stop, stop_at
 from tillroll.plans.warehouse import Warehouse
+from tillroll.session import run_folder
+from tillroll.storage import TableStore
 
 
 def _pandas(source_dir, name):
@@ -80,10 +82,10 @@ def test_replay_equals_one_extract_at_a_time(spark, spec, folder):
 
 
 # ---------------------------------------------------------------------------
-# The cursor protocol on tiny order batches, all on 2026-08-21 UTC.
+# The cursor protocol on tiny order batches, all on 2026-05-13 UTC.
 
 def _at(hour):
-    return datetime(2026, 8, 21, hour, tzinfo=timezone.utc)
+    return datetime(2026, 5, 13, hour, tzinfo=timezone.utc)
 
 
 def _orders(spark, rows, extracted_hour=12):
@@ -92,7 +94,7 @@ def _orders(spark, rows, extracted_hour=12):
 
 
 def _warehouse(spark, stored):
-    rows = [("raw.orders", stored, datetime(2026, 8, 21, 9, 30, tzinfo=timezone.utc))] if stored else []
+    rows = [("raw.orders", stored, datetime(2026, 5, 13, 9, 30, tzinfo=timezone.utc))] if stored else []
     return Warehouse.fresh(spark, "cursor-case", spark.createDataFrame(rows, schemas.CURSOR_TABLE))
 
 
@@ -101,37 +103,37 @@ def _completed_at(wh):
 
 
 def test_new_rows_move_the_cursor(spark):
-    wh = _warehouse(spark, "2026-08-21 09:00:00+00:00")
-    load_extracts(wh, schemas.ORDERS, _orders(spark, [(101, _at(10)), (102, _at(11))]))
-    assert wh.cursor("raw.orders") == "2026-08-21 11:00:00+00:00"
+    wh = _warehouse(spark, "2026-05-13 03:00:00+00:00")
+    load_extracts(wh, schemas.ORDERS, _orders(spark, [(7301, _at(5)), (7305, _at(7))]))
+    assert wh.cursor("raw.orders") == "2026-05-13 07:00:00+00:00"
     assert wh.read("orders").count() == 2
 
 
 def test_boundary_rows_merge_without_moving_the_cursor(spark):
-    wh = _warehouse(spark, "2026-08-21 09:00:00+00:00")
+    wh = _warehouse(spark, "2026-05-13 03:00:00+00:00")
     before = _completed_at(wh)
-    result = load_extracts(wh, schemas.ORDERS, _orders(spark, [(101, _at(9)), (102, _at(9))]))
-    assert result.loaded and result.cursor_after == "2026-08-21 09:00:00+00:00"
+    result = load_extracts(wh, schemas.ORDERS, _orders(spark, [(7301, _at(3)), (7305, _at(3))]))
+    assert result.loaded and result.cursor_after == "2026-05-13 03:00:00+00:00"
     assert _completed_at(wh) == before
     assert wh.read("orders").count() == 2
 
 
 def test_first_load_creates_the_cursor(spark):
     wh = _warehouse(spark, None)
-    load_extracts(wh, schemas.ORDERS, _orders(spark, [(101, _at(10)), (102, _at(11))]))
-    assert wh.cursor("raw.orders") == "2026-08-21 11:00:00+00:00"
+    load_extracts(wh, schemas.ORDERS, _orders(spark, [(7301, _at(5)), (7305, _at(7))]))
+    assert wh.cursor("raw.orders") == "2026-05-13 07:00:00+00:00"
 
 
 def test_empty_batch_writes_nothing(spark):
-    wh = _warehouse(spark, "2026-08-21 09:00:00+00:00")
+    wh = _warehouse(spark, "2026-05-13 03:00:00+00:00")
     result = load_extracts(wh, schemas.ORDERS, _orders(spark, []))
     assert not result.loaded
     assert not wh.store.exists("orders")
-    assert wh.cursor("raw.orders") == "2026-08-21 09:00:00+00:00"
+    assert wh.cursor("raw.orders") == "2026-05-13 03:00:00+00:00"
 
 
 def test_failed_merge_keeps_the_cursor(spark, monkeypatch):
-    wh = _warehouse(spark, "2026-08-21 09:00:00+00:00")
+    wh = _warehouse(spark, "2026-05-13 03:00:00+00:00")
     real_replace = wh.store.replace
 
     def failing(name, df):
@@ -141,15 +143,15 @@ def test_failed_merge_keeps_the_cursor(spark, monkeypatch):
 
     monkeypatch.setattr(wh.store, "replace", failing)
     with pytest.raises(OSError):
-        load_extracts(wh, schemas.ORDERS, _orders(spark, [(101, _at(10)), (102, _at(11))]))
-    assert wh.cursor("raw.orders") == "2026-08-21 09:00:00+00:00"
+        load_extracts(wh, schemas.ORDERS, _orders(spark, [(7301, _at(5)), (7305, _at(7))]))
+    assert wh.cursor("raw.orders") == "2026-05-13 03:00:00+00:00"
 
 
 def test_microseconds_appear_in_the_cursor_only_when_present(spark):
-    wh = _warehouse(spark, "2026-08-21 09:00:00+00:00")
-    late = datetime(2026, 8, 21, 11, 0, 0, 250, tzinfo=timezone.utc)
-    load_extracts(wh, schemas.ORDERS, _orders(spark, [(101, late)]))
-    assert wh.cursor("raw.orders") == "2026-08-21 11:00:00.000250+00:00"
+    wh = _warehouse(spark, "2026-05-13 03:00:00+00:00")
+    late = datetime(2026, 5, 13, 7, 0, 0, 250, tzinfo=timezone.utc)
+    load_extracts(wh, schemas.ORDERS, _orders(spark, [(7301, late)]))
+    assert wh.cursor("raw.orders") == "2026-05-13 07:00:00.000250+00:00"
 
 
 def test_ids_compare_as_numbers_not_text(spark):
@@ -164,13 +166,13 @@ def test_ids_compare_as_numbers_not_text(spark):
 
 
 def test_late_edit_below_the_cursor_is_never_loaded(spark):
-    wh = _warehouse(spark, "2026-08-21 09:00:00+00:00")
-    first = _orders(spark, [(101, _at(10))], extracted_hour=12)
-    second = _orders(spark, [(101, _at(9)), (102, _at(11))], extracted_hour=13)
+    wh = _warehouse(spark, "2026-05-13 03:00:00+00:00")
+    first = _orders(spark, [(7301, _at(5))], extracted_hour=12)
+    second = _orders(spark, [(7301, _at(3)), (7305, _at(7))], extracted_hour=13)
     load_extracts(wh, schemas.ORDERS, first.unionByName(second))
     stored = {r["order_id"]: r["updated_at"] for r in wh.read("orders").collect()}
-    assert stored[101] == datetime(2026, 8, 21, 10)
-    assert wh.cursor("raw.orders") == "2026-08-21 11:00:00+00:00"
+    assert stored[7301] == datetime(2026, 5, 13, 5)
+    assert wh.cursor("raw.orders") == "2026-05-13 07:00:00+00:00"
 
 
 # ---------------------------------------------------------------------------
@@ -288,3 +290,25 @@ def test_both_merge_plans_of_a_stored_table_agree(spark, odd_dir, monkeypatch, t
     load_extracts(wh, schemas.ORDERS, orders.where(F.col("extracted_at") < cut))
     load_extracts(wh, schemas.ORDERS, orders.where(F.col("extracted_at") >= cut))
     assert as_multiset(wh.read("orders").collect()) == as_multiset(whole)
+
+
+def test_versions_and_appends(spark):
+    """A frame opened before a switch still reads, and a second append doubles the rows."""
+    store = TableStore(spark, run_folder(spark, "versions"))
+    rows = spark.range(5)
+    store.append("t", rows)
+    opened = store.read("t")
+    store.append("t", rows)
+    assert store.read("t").count() == 10
+    store.replace("t", spark.range(3))
+    assert opened.count() == 5 and store.read("t").count() == 3
+    store.clean_up("t")
+    assert store.read("t").count() == 3 and len(store.locations("t")) == 1
+
+
+def test_a_stop_ends_the_whole_load(spark, small_dir):
+    wh = Warehouse.fresh(spark, "stop", spark.read.parquet(f"{small_dir}/load_cursors.parquet"))
+    wh.on_step = stop_at("merged", schemas.CUSTOMERS.cursor_name)
+    with pytest.raises(StoppedForDrill):
+        load_relational(wh, small_dir)
+    assert [spec.raw for spec in schemas.RELATIONAL_LOADS if wh.store.exists(spec.raw)] == ["orders", "customers"]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import as_multiset
 from tests.test_campaigns import DATED, parse_with_csv_module, py_clean
+from tillroll import schemas
 from tillroll.operators.cleaning import CITY_ALIASES
 from tillroll.plans import ingest
 from tillroll.plans.warehouse import Warehouse
@@ -69,3 +70,19 @@ def test_campaign_stream_lets_later_files_win(spark, mid_dir):
         for row in py_clean(rows, CITY_ALIASES):
             expected[row[0]] = row
     assert as_multiset(got) == as_multiset(list(expected.values()))
+
+
+def test_restarted_campaign_stream_equals_an_unbroken_one(spark):
+    """Files come in key order; made up for the test, the second one is older than the first."""
+    header = "campaign_id,campaign_name,channel,city,start_date,end_date,budget,spend"
+
+    def file(key, campaign_id):
+        rows = [(key, 1, header), (key, 2, f"{campaign_id},Sale,Email,Velimor,2026-01-01,2026-01-31,100,50")]
+        return spark.createDataFrame(rows, schemas.CAMPAIGN_LINES).coalesce(1)
+
+    wh = Warehouse.fresh(spark, "campaign-restart")
+    landing, checkpoint = run_folder(spark, "landing"), run_folder(spark, "checkpoint")
+    for key, campaign_id in (("inbox0/campaigns_20260301.csv", 1), ("inbox1/campaigns_20260201.csv", 2)):
+        file(key, campaign_id).write.mode("append").parquet(landing)
+        table = stream_campaign_files(wh, landing, checkpoint)
+    assert sorted(r.campaign_id for r in table.collect()) == [1, 2]

@@ -16,7 +16,7 @@ SAMPLE = {"hourly": {"time": ["2026-08-01T00:00", "2026-08-01T01:00"],
                      "precipitation": [0.0, None], "wind_speed_10m": [7.2, 6.8]}}
 
 
-def _payload(pid, text, fetched=datetime(2026, 8, 2, tzinfo=timezone.utc), location="Belgrade"):
+def _payload(pid, text, fetched=datetime(2026, 8, 2, tzinfo=timezone.utc), location="Velimor"):
     return (pid, location, date(2026, 8, 1), date(2026, 8, 1), fetched, text)
 
 
