@@ -28,8 +28,6 @@ SAMPLE_ROWS = 2000
 DICTIONARY_BYTES = 1 << 17
 #: Texts are compressed in pieces, so that the dictionary counts over the whole text.
 PIECE_BYTES = 2048
-#: A single piece counts for no more than this difference, however well it matches a dictionary.
-CLIP = 0.2
 ACCEPT = 0.5
 
 
@@ -75,19 +73,18 @@ def _features(model: QualityModel, texts: list[str | None]) -> np.ndarray:
         if data:
             pieces = [data[i : i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]
             sizes = np.array([(len(good.compress(p)), len(bad.compress(p))) for p in pieces], dtype=float)
-            difference = np.clip((sizes[:, 1] - sizes[:, 0]) / sizes.sum(axis=1), -CLIP, CLIP)
+            difference = (sizes[:, 1] - sizes[:, 0]) / sizes.sum(axis=1)
             share = np.array([len(p) for p in pieces]) / len(data)
             out[row] = difference @ share, difference.min(), np.log(sizes[:, 0].sum() / (len(data) + 64))
     return out * (10, 10, 1)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> QualityModel:
-    """Fit on at most ``rows`` documents of each label, held-out ones left out.
+def fit_texts(sample: list[tuple[str, int]], good: float) -> QualityModel:
+    """Fit on labelled texts; ``good`` is the share of good ones among all documents.
 
     Half of them build the dictionaries, the others the curve. Without
     documents of both kinds every text scores 1.
     """
-    sample = [(text or "", label) for text, label in labelled_sample(in_short_batches(docs), labels, "quality", rows).select("text", "label").orderBy(F.xxhash64("doc_id")).collect()]
     learn, rest = sample[::2], sample[1::2]
     texts = [[t.encode("utf-8", "replace") for t, label in learn if label == kind] for kind in (1, 0)]
     shared = Counter(line for text in texts[0] + texts[1] for line in set(text.split(b"\n")))
@@ -96,12 +93,18 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) ->
     if len(set(target)) < 2:
         return QualityModel(model.good, model.bad, (0.0, 0.0, 0.0, 40.0))
     # The sample may hold equally many of both kinds; the curve is fitted to their true shares.
-    good = labels.where(~held_out()).agg(F.avg("quality")).first()[0]
     weight = np.where(target == 1, good / target.mean(), (1 - good) / (1 - target.mean()))
     weights = logistic.fit(_features(model, [t for t, _ in rest]), target, weight=weight)
     return QualityModel(model.good, model.bad, tuple(weights))
 
 
+def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> QualityModel:
+    """Fit on at most ``rows`` documents of each label, held-out ones left out."""
+    sample = labelled_sample(in_short_batches(docs), labels, "quality", rows).select("text", "label").orderBy(F.xxhash64("doc_id")).collect()
+    good = labels.where(~held_out()).agg(F.avg("quality")).first()[0]
+    return fit_texts([(text or "", label) for text, label in sample], good)
+
+
 def quality_score(model: QualityModel, text: str = "text") -> Column:
     """Probability that a text is good, over its whole length; empty texts get that of their size."""
 

@@ -32,7 +32,8 @@ SAMPLE_ROWS = 2000
 MIN_DOCUMENTS = 5
 MINED_VOTERS, TERMS = 100, 400
 #: Lengths in bytes of the word beginnings that count as terms.
-BEGINNINGS = (4, 5, 6)
+BEGINNINGS = (6, 7, 8)
+PENALTY = 1e-5
 ACCEPT = 0.7
 
 #: Common insults, one list for each language; each list is a voter.
@@ -109,15 +110,12 @@ def label_model(votes: np.ndarray, guess: np.ndarray, turns: int = 20) -> np.nda
     return chance
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Fit on at most ``rows`` documents of each label, held-out ones left out.
+def fit_terms(documents: list[np.ndarray], toxic: np.ndarray, share: float) -> ToxicityModel:
+    """Fit on the distinct terms of labelled documents; ``share`` of all documents are toxic.
 
     Terms are mined as voters on half of them and judged by the label model on all.
     Without documents of both kinds only the word lists count.
     """
-    sample = labelled_sample(in_short_batches(docs), labels, "toxic", rows).orderBy(F.xxhash64("doc_id")).select(_distinct_terms("text"), "label").collect()
-    documents = [np.frombuffer(terms, dtype=np.uint64) for terms, _ in sample]
-    toxic = np.array([label for _, label in sample], dtype=float)
     insults = [hash_words(text) for text in INSULTS.values()]
     if len(set(toxic)) < 2:
         terms = np.unique(np.concatenate(insults))
@@ -126,12 +124,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) ->
     lists = np.array([[np.isin(words, document).any() for words in insults] for document in documents], dtype=float)
     chance = label_model(np.hstack([lists, _presence(documents, mined), toxic[:, None]]), toxic)
     terms = np.unique(np.concatenate([_telling_terms(documents, chance, TERMS), *insults]))
-    share = labels.where(~held_out()).agg(F.avg("toxic")).first()[0]
     weight = np.where(toxic == 1, share / toxic.mean(), (1 - share) / (1 - toxic.mean()))
-    weights = logistic.fit(_presence(documents, terms), chance, penalty=1e-5, weight=weight)
+    weights = logistic.fit(_presence(documents, terms), chance, penalty=PENALTY, weight=weight)
     return ToxicityModel(terms, weights[:-1], float(weights[-1]))
 
 
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> ToxicityModel:
+    """Fit on at most ``rows`` documents of each label, held-out ones left out."""
+    sample = labelled_sample(in_short_batches(docs), labels, "toxic", rows).orderBy(F.xxhash64("doc_id")).select(_distinct_terms("text"), "label").collect()
+    documents = [np.frombuffer(terms, dtype=np.uint64) for terms, _ in sample]
+    share = labels.where(~held_out()).agg(F.avg("toxic")).first()[0]
+    return fit_terms(documents, np.array([label for _, label in sample], dtype=float), share)
+
+
 def toxicity_score(model: ToxicityModel, text: str = "text") -> Column:
     """Probability that a text is toxic, over its whole length."""
 
