@@ -8,6 +8,10 @@ junk can't pull away. Documents at a great Mahalanobis distance are rejected.
 The estimate starts from medians and repeats concentration steps: measure all
 distances, take the closer half, estimate anew. Each step is a grouped
 aggregation over all documents, so a source may hold any share of them.
+
+A few documents can't tell a covariance. So the same is estimated for each
+language and for all documents, and every estimate is drawn towards that of
+the level above, the more so the fewer documents it rests on.
 """
 
 from __future__ import annotations
@@ -24,19 +28,24 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from tillroll.llm.tables import in_short_batches, read_table, stored
 from tillroll.llm.words import Words, mix, runs_of_words, span_hashes
+from tillroll.operators.joins import broadcast_if_small
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 REPEAT_WINDOW = 3
 STEPS = 4
-#: Groups with fewer documents than this have no estimate of their own and reject nothing.
-MIN_GROUP = 60
+#: The level above weighs as much as this many documents of a group.
+PRIOR_DOCUMENTS = 60
+#: Most groups whose estimates are shipped whole to every executor, at about 400 bytes each.
+BROADCAST_GROUPS = 50_000
 #: Share of clean, normally distributed documents beyond the cut.
 TAIL = 1e-9
 #: Statistics of real texts have heavier tails than the normal distribution; the cut is this much further out.
 SLACK = 3.0
 
 STATISTICS = ("word_length", "symbols", "capitals", "marks", "distinct", "line_words")
+#: Level 0 is all documents, 1 a language, 2 a language and source; what a level doesn't tell apart is empty.
+GROUP = ("level", "lang", "source")
 
 
 def _bytes(characters: str) -> np.ndarray:
@@ -133,13 +142,27 @@ def _distance():
     return sum(off[i] * off[j] * F.col("precision")[i * size + j] for i in range(size) for j in range(size))
 
 
-def _moments(rows: DataFrame) -> DataFrame:
-    """Mean and inverse covariance of the rows of each group."""
-    means = [F.avg(s) for s in STATISTICS]
-    covariance = [F.covar_pop(a, b) for a in STATISTICS for b in STATISTICS]
-    return rows.groupBy("lang", "source").agg(F.array(*means).alias("centre"), F.array(*covariance).alias("covariance")).select(
-        "lang", "source", "centre", _precision("covariance").alias("precision")
-    )
+def _drawn_to_level_above(own: DataFrame) -> DataFrame:
+    """Blend the ``values`` of each group, which rest on ``n`` documents, with the blended ones of the level above."""
+    levels = [own.where("level = 0").select(*GROUP, "values")]
+    for level, shared in ((1, []), (2, ["lang"])):
+        above = F.broadcast(levels[-1].select(*shared, F.col("values").alias("above")))  # one row, or one for each language
+        rows = own.where(F.col("level") == level)
+        rows = rows.join(above, shared) if shared else rows.crossJoin(above)
+        weight = F.col("n") / (F.col("n") + PRIOR_DOCUMENTS)
+        levels.append(rows.select(*GROUP, F.zip_with("values", "above", lambda own, above: weight * own + (1 - weight) * above).alias("values")))
+    return levels[0].union(levels[1]).union(levels[2])
+
+
+def _estimates(own: DataFrame) -> DataFrame:
+    """Centre and inverse covariance of each group from its ``n`` and ``values``, which hold its own mean and covariance."""
+    size = len(STATISTICS)
+    drawn = _drawn_to_level_above(stored(own))
+    return stored(drawn.select(*GROUP, F.slice("values", 1, size).alias("centre"), _precision(F.slice("values", size + 1, size * size)).alias("precision")))
+
+
+def _small(groups: DataFrame) -> DataFrame:
+    return broadcast_if_small(groups, BROADCAST_GROUPS)
 
 
 def robust_estimates(rows: DataFrame) -> DataFrame:
@@ -149,20 +172,28 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     is the factor by which distances must shrink for their median to be that
     of normally distributed documents.
     """
-    size, group = len(STATISTICS), ["lang", "source"]
-    medians = rows.groupBy(group).agg(F.count("*").alias("n"), F.array(*[F.percentile_approx(s, 0.5, 1000) for s in STATISTICS]).alias("centre")).where(F.col("n") >= MIN_GROUP)
-    spread = rows.join(medians, group).groupBy(group).agg(
-        F.first("centre").alias("centre"),
-        F.array(*[F.avg(F.abs(F.col(s) - F.col("centre")[i])) for i, s in enumerate(STATISTICS)]).alias("spread"),
-    )
-    weights = [F.when(F.lit(i == j), 1 / (F.pow(F.col("spread")[i], 2) + 1e-6)).otherwise(0.0) for i in range(size) for j in range(size)]
-    estimate = stored(spread.select(*group, "centre", F.array(*weights).alias("precision")))
+    size, none = len(STATISTICS), F.lit("")
+    levels = [(0, none, none), (1, F.col("lang"), none), (2, F.col("lang"), F.col("source"))]
+    groups = F.array(*[F.struct(F.lit(level).alias("level"), lang.alias("lang"), source.alias("source")) for level, lang, source in levels])
+    rows = rows.select(F.explode(groups).alias("group"), *STATISTICS).select("group.*", *STATISTICS)
+    medians = stored(rows.groupBy(*GROUP).agg(F.count("*").alias("n"), F.array(*[F.percentile_approx(s, 0.5, 1000) for s in STATISTICS]).alias("centre")))
+    counts = medians.select(*GROUP, "n")
+    spread = [F.pow(F.avg(F.abs(F.col(s) - F.col("centre")[i])), 2) for i, s in enumerate(STATISTICS)]
+    diagonal = [spread[i] if i == j else F.lit(0.0) for i in range(size) for j in range(size)]
+    means = [F.avg(s) for s in STATISTICS]
+    covariance = [F.covar_pop(a, b) for a in STATISTICS for b in STATISTICS]
+    first = rows.join(_small(medians), list(GROUP)).groupBy(*GROUP).agg(F.first("n").alias("n"), F.first("centre").alias("centre"), F.array(*diagonal).alias("spread"))
+    estimate = _estimates(first.select(*GROUP, "n", F.concat("centre", "spread").alias("values")))
     for _ in range(STEPS):
-        near = rows.join(estimate, group).withColumn("distance", _distance())
-        half = near.groupBy(group).agg(F.percentile_approx("distance", 0.5, 1000).alias("half"))
-        estimate = stored(_moments(near.join(half, group).where("distance <= half")))
-    middle = rows.join(estimate, group).withColumn("distance", _distance()).groupBy(group).agg(F.percentile_approx("distance", 0.5, 1000).alias("half"))
-    return stored(estimate.join(middle, group).withColumn("scale", F.greatest(F.col("half") / _chi_square(size, 0.5), F.lit(1e-9))))
+        near = rows.join(_small(estimate), list(GROUP)).withColumn("distance", _distance())
+        half = stored(near.groupBy(*GROUP).agg(F.percentile_approx("distance", 0.5, 1000).alias("half")))
+        closer = near.join(_small(half), list(GROUP)).where("distance <= half").groupBy(*GROUP).agg(F.array(*means, *covariance).alias("values"))
+        estimate = _estimates(closer.join(counts, list(GROUP)))
+    middle = rows.join(_small(estimate), list(GROUP)).withColumn("distance", _distance()).groupBy(*GROUP).agg(F.percentile_approx("distance", 0.5, 1000).alias("half"))
+    scale = F.log(F.greatest(F.col("half") / _chi_square(size, 0.5), F.lit(1e-9)))
+    scales = _drawn_to_level_above(stored(middle.join(counts, list(GROUP)).select(*GROUP, "n", F.array(scale).alias("values"))))
+    found = estimate.join(scales, list(GROUP)).where("level = 2")
+    return stored(found.select("lang", "source", "centre", "precision", F.exp(F.col("values")[0]).alias("scale")))
 
 
 def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
@@ -171,7 +202,7 @@ def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", l
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, kept`` and ``distance``, how far the document
     lies from its language and source in units of the cut (null if it failed
-    the fixed limits or its group is too small). Null texts have no words and
+    the fixed limits). Null texts have no words and
     fail. Null languages and sources are groups of their own. Repeated rows
     are judged one by one. Other columns are ignored.
     """
@@ -179,7 +210,7 @@ def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", l
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     rows = stored(in_short_batches(docs).select(columns).mapInArrow(_statistic_batches, _SCHEMA).withColumn("base_failed", failed))
     cut = SLACK * _chi_square(len(STATISTICS), 1 - TAIL)
-    judged = rows.join(robust_estimates(rows.where("NOT base_failed")), ["lang", "source"], "left")
+    judged = rows.join(_small(robust_estimates(rows.where("NOT base_failed"))), ["lang", "source"], "left")
     return judged.withColumn("distance", F.when(~F.col("base_failed"), _distance() / F.col("scale") / cut)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= 1)).alias("kept"), "distance",
