@@ -1,9 +1,10 @@
 """License scans: exact phrases, and blocks of text that contain a license notice.
 
-A block (a line of text) matches a template when it holds at least 80 % of the
-template's distinct words. All matches are found without comparing every block
-with every template. Template words are ordered by how many blocks of the
-corpus hold them, rarest first. Then
+A block is a line of text, or a short stretch of words that may run over line
+breaks, since notices are often wrapped. It matches a template when it holds at
+least 80 % of the template's distinct words. All matches are found without
+comparing every block with every template. Template words are ordered by how
+many lines of the corpus hold them, rarest first. Then
 
 * prefix: a match must hold one of the template's first few, rare words;
 * length: a block with too few words can't match;
@@ -27,6 +28,9 @@ from tillroll.llm.tables import in_short_batches, read_table
 from tillroll.llm.words import PUNCTUATION, Words, hash_words, runs_of_words
 
 CONTAINMENT = 0.8
+#: A stretch has this many words for each distinct word of the template. Whole paragraphs
+#: may be long enough to hold the common words of a notice by chance.
+STRETCH = 2
 
 #: Phrases whose words must stand next to each other, with the license each names.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -36,7 +40,6 @@ TEMPLATES = {
     "apache": "Licensed under the Apache License, Version 2.0",
     "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     "gpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
-    "lgpl": "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
@@ -44,6 +47,11 @@ TEMPLATES = {
     "unlicense": "This is free and unencumbered software released into the public domain",
 }
 
+#: Notices too short, or too like another license's, to be told by most of their words. These must stand as they are.
+NOTICES = {
+    "lgpl": ("Lesser General Public License", "Library General Public License"),
+}
+
 
 def _words_of_templates() -> np.ndarray:
     return np.unique(np.concatenate([hash_words(text) for text in TEMPLATES.values()]))
@@ -79,8 +87,32 @@ def _look_up(hashes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.nda
     return place, here
 
 
+def _in_stretches(words: Words, hashes: np.ndarray, template: np.ndarray, need: int) -> Iterator[tuple[int, int]]:
+    """Text and number of template words of every stretch that holds enough of them."""
+    place, here = _look_up(hashes, np.sort(template))
+    at = np.flatnonzero(here)
+    text = words.text[at]
+    stop = np.minimum(np.searchsorted(at, at + STRETCH * len(template)), np.searchsorted(text, text, side="right"))
+    begin = np.flatnonzero(stop - np.arange(len(at)) >= need)
+    held = np.zeros(len(begin), dtype=np.int64)
+    for word in range(len(template) if len(begin) else 0):
+        seen = np.concatenate([[0], np.cumsum(place[at] == word)])
+        held += seen[stop[begin]] > seen[begin]
+    enough = held >= need
+    yield from zip(text[begin[enough]].tolist(), held[enough].tolist())
+
+
+def _phrase_starts(words: Words, hashes: np.ndarray, phrase: np.ndarray) -> np.ndarray:
+    """First words of all places where a phrase stands within one text."""
+    start = np.flatnonzero(hashes == phrase[-1]) - len(phrase) + 1
+    start = start[start >= 0]
+    for place, word in enumerate(phrase):
+        start = start[hashes[start + place] == word]
+    return start[words.text[start] == words.text[start + len(phrase) - 1]]
+
+
 def _contained(words: Words, hashes: np.ndarray, templates: list[tuple[str, np.ndarray]]) -> Iterator[tuple[int, str, float]]:
-    """Text, label and containment of every block that matches a template.
+    """Text, label and containment of every stretch and line that matches a template.
 
     Templates are given as word hashes, rarest first.
     """
@@ -89,6 +121,10 @@ def _contained(words: Words, hashes: np.ndarray, templates: list[tuple[str, np.n
         need = ceil(CONTAINMENT * len(template) - 1e-9)
         prefix = np.sort(template[: len(template) - need + 1])
         _, here = _look_up(hashes, prefix)
+        if not here.any():
+            continue
+        for text, held in _in_stretches(words, hashes, template, need):
+            yield text, label, held / len(template)
         for block in np.unique(blocks[here]):
             first, last = np.searchsorted(blocks, [block, block + 1])
             if last - first < need:
@@ -102,6 +138,7 @@ def _contained(words: Words, hashes: np.ndarray, templates: list[tuple[str, np.n
 
 def _scan(templates: list[tuple[str, np.ndarray]]):
     phrases = [(label, hash_words(phrase)) for phrase, label in PHRASES.items()]
+    notices = [(label, hash_words(notice)) for label, own in NOTICES.items() for notice in own]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,16 +148,15 @@ def _scan(templates: list[tuple[str, np.ndarray]]):
                 places: list[list[int]] = [[] for _ in range(len(words))]
                 score = np.zeros(len(words))
                 for label, phrase in phrases:
-                    start = np.flatnonzero(hashes == phrase[-1]) - len(phrase) + 1
-                    start = start[start >= 0]
-                    for place, word in enumerate(phrase):
-                        start = start[hashes[start + place] == word]
-                    start = start[words.text[start] == words.text[start + len(phrase) - 1]]
-                    for at in start:
+                    for at in _phrase_starts(words, hashes, phrase):
                         found[words.text[at]].add(label)
                         places[words.text[at]].append(int(at - words.first[words.text[at]]))
                         score[words.text[at]] = 1.0
                 labels = [set(own) for own in found]
+                for label, notice in notices:
+                    for text in words.text[_phrase_starts(words, hashes, notice)]:
+                        labels[text].add(label)
+                        score[text] = 1.0
                 for text, label, containment in _contained(words, hashes, templates):
                     labels[text].add(label)
                     score[text] = max(score[text], containment)
@@ -141,8 +177,8 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
 
     Returns ``doc_id, n_words``; ``n_base, first_word, last_word,
     base_labels`` for places where a known phrase stands; ``labels``, which
-    adds the templates contained in a line; and ``score``, 1 for a phrase,
-    else the greatest containment found. Case and punctuation don't count.
+    adds short notices and the templates contained in a block; and ``score``,
+    1 for a phrase or short notice, else the greatest containment found. Case and punctuation don't count.
     Null texts have no words; repeated rows are scanned one by one; other
     columns are ignored.
     """
