@@ -57,16 +57,16 @@ def test_license_phrases_and_templates(spark):
     assert found[5][:5] == (6, 1, 1, 1, "gpl")
 
 
-def test_wrapped_license_notices(spark):
+def test_wrapped_and_short_license_notices(spark):
     mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction"
     bsd = "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions are met:"
     isc = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above"
     gpl = "it under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3"
     scattered = "\n".join(word + " x" * 30 for word in mit.split())
-    texts = [mit, bsd, isc, gpl, gpl.replace("General", "Lesser General"), scattered]
+    texts = [mit, bsd, isc, gpl, gpl.replace("General", "Lesser General"), "Licensed under CC BY-NC 4.0.", "a\nlicensed under CC\nBY 4.0", "CC BY-SA 3.0", "sent cc by mail", scattered]
     found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
-    assert [r.labels for r in found] == ["mit", "bsd", "isc", "gpl", "gpl,lgpl", ""]
-    assert [r.n_base for r in found] == [0, 0, 0, 1, 1, 0]
+    assert [r.labels for r in found] == ["mit", "bsd", "isc", "gpl", "gpl,lgpl", "cc", "cc", "cc", "", ""]
+    assert [r.n_base for r in found] == [0, 0, 0, 1, 1, 0, 0, 0, 0, 0]
     assert all((r.score >= 0.8) == (r.labels != "") for r in found)
 
 

@@ -49,6 +49,7 @@ TEMPLATES = {
 
 #: Notices too short, or too like another license's, to be told by most of their words. These must stand as they are.
 NOTICES = {
+    "cc": ("under CC BY", "under a CC BY", "under the CC BY", "CC BY-SA", "CC BY-NC", "CC BY-ND", "Creative Commons Attribution"),
     "lgpl": ("Lesser General Public License", "Library General Public License"),
 }
 
