@@ -13,11 +13,22 @@ PAGES = [
 ]
 
 
+INTRODUCTION = "A long introduction that tells the reader at some length what the page is about and why"
+PARAGRAPHS = "".join(f"<p>Paragraph {i}, with commas, goes on, and on.</p>" for i in range(9))
+ARTICLE = PARAGRAPHS.replace("</p><p>", "\n")[3:-4]
+
+
 @pytest.mark.parametrize("html, text", PAGES)
 def test_article(html, text):
     assert main_text(html) == text
 
 
+def test_siblings_of_the_best_element_stay_in_page_order():
+    links = "<p><a href=/>" + "More pages to read. " * 9 + "</a></p>"
+    page = f"<div><h1>Title</h1><p>{INTRODUCTION}</p>loose <b>text</b><div>{PARAGRAPHS}</div>{links}<p>The end.</p></div>"
+    assert main_text(page) == f"Title\n{INTRODUCTION}\nloose text\n{ARTICLE}\nThe end."
+
+
 def test_table(spark):
     pages = spark.createDataFrame([(i, "u", html, "x") for i, (html, _) in enumerate(PAGES)], "page_id long, url string, html string, text string")
     assert [(r.text, r.n_chars) for r in extract_main_text(pages).orderBy("page_id").collect()] == [(text, len(text)) for _, text in PAGES]

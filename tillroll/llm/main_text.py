@@ -4,7 +4,8 @@ Menus, footers, adverts and the like are dropped by tag or by the words of
 their class and id. Every block of text left passes points, for its length and
 its commas and less the share that is links, in full to its parent and by half
 to the parent above. The element with the most points holds the article;
-siblings with a fair share of its points belong to it too.
+siblings belong to it too if they have a fair share of its points, are
+headings or loose text, or hold text of their own that is hardly links.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ ASIDE = re.compile(
     r"|menu|nav|navigation|navbar|sidebar|footer|header|masthead|related|recommended|share|sharing|social|subscribe|widget|toolbar|pagination|pager)(?:$|[^a-z])"
 )
 SIBLING_SHARE = 0.2
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
+#: A sibling with this many characters is text, if less than this share of it is links; a shorter one must be sentences without links.
+SIBLING_CHARS, SIBLING_LINKS = 80, 0.25
 
 
 class Node:
@@ -129,6 +133,34 @@ def _blocks(root: Node) -> list[tuple[Node, str, int]]:
     return [block for block in joined if block[1]]
 
 
+def _siblings(container: Node) -> Iterator[Node]:
+    """Blocks right below an element in page order; loose text between them counts as one block of the element's kind."""
+    loose: Node | None = None
+    for part in container.parts:
+        if isinstance(part, str) or part.tag in INLINE:
+            if loose is None:
+                loose = Node("", container, False)
+            loose.parts.append(part)
+            continue
+        if loose is not None:
+            yield loose
+            loose = None
+        if not part.dropped:
+            yield part
+    if loose is not None:
+        yield loose
+
+
+def _belongs(sibling: Node, blocks: list[tuple[Node, str, int]], enough: float) -> bool:
+    """Whether a sibling of the best element is part of the article."""
+    chars, links = sum(len(text) for _, text, _ in blocks), sum(links for *_, links in blocks)
+    if sibling.points >= enough or not chars:
+        return True
+    if sibling.tag in HEADINGS or not sibling.tag or chars >= SIBLING_CHARS:
+        return links < SIBLING_LINKS * chars
+    return not links and blocks[-1][1].endswith((".", "!", "?", ":", "…", "。"))
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line for each block of text; empty if there is none."""
     if not html:
@@ -154,11 +186,10 @@ def main_text(html: str | None) -> str:
         if node.tag in ("article", "main"):
             return "\n".join(text for _, text, _ in _blocks(node))
         node = node.parent
-    chosen = [best]
-    if best.parent is not None:
-        enough = SIBLING_SHARE * best.points
-        chosen = [part for part in best.parent.parts if isinstance(part, Node) and not part.dropped and (part is best or part.points >= enough)]
-    return "\n".join(text for part in chosen for _, text, _ in _blocks(part))
+    if best.parent is None or best.tag in INLINE:
+        return "\n".join(text for _, text, _ in _blocks(best))
+    found = [(part, _blocks(part)) for part in _siblings(best.parent)]
+    return "\n".join(text for part, blocks in found if part is best or _belongs(part, blocks, SIBLING_SHARE * best.points) for _, text, _ in blocks)
 
 
 def _extract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
