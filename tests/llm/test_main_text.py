@@ -29,6 +29,18 @@ def test_siblings_of_the_best_element_stay_in_page_order():
     assert main_text(page) == f"Title\n{INTRODUCTION}\nloose text\n{ARTICLE}\nThe end."
 
 
+@pytest.mark.parametrize("wrapper", ["div class='site has-sidebar'", "div id=page class=no-sidebar", "form", "div class=sidebar"])
+@pytest.mark.parametrize("holder", ["article", "main", "div"])
+def test_wrappers_of_the_page_stay(wrapper, holder):
+    end, beside = wrapper.split()[0], "<nav>Home</nav><div class='site-footer'>Imprint.</div><form>Search.</form>"
+    assert main_text(f"<body><{wrapper}>{beside}<{holder}>{PARAGRAPHS}</{holder}></{end}></body>") == ARTICLE
+    assert main_text(f"<{holder}><{wrapper}>{beside}{PARAGRAPHS}</{end}></{holder}>") == ARTICLE
+
+
+def test_comments_beside_an_article_are_dropped():
+    assert main_text(f"<article><p>Short.</p></article><div id=comments><article>{PARAGRAPHS}</article></div>") == "Short."
+
+
 def test_table(spark):
     pages = spark.createDataFrame([(i, "u", html, "x") for i, (html, _) in enumerate(PAGES)], "page_id long, url string, html string, text string")
     assert [(r.text, r.n_chars) for r in extract_main_text(pages).orderBy("page_id").collect()] == [(text, len(text)) for _, text in PAGES]

@@ -1,7 +1,7 @@
 """The main text of web pages, by scoring the page's tree.
 
-Menus, footers, adverts and the like are dropped by tag or by the words of
-their class and id. Every block of text left passes points, for its length and
+Menus, footers, adverts and the like are dropped by tag or by the names in
+their class and id, unless they turn out to wrap the article. Every block of text left passes points, for its length and
 its commas and less the share that is links, in full to its parent and by half
 to the parent above. The element with the most points holds the article;
 siblings belong to it too if they have a fair share of its points, are
@@ -20,16 +20,21 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.tables import in_short_batches, read_table
 
-DROPPED = frozenset("head title script style noscript template nav header footer aside form button select textarea iframe svg canvas object dialog menu".split())
+DROPPED = frozenset("head title script style noscript template button select textarea iframe svg canvas object".split())
+#: Elements beside the article, unless they wrap it.
+BESIDE = frozenset("nav header footer aside form dialog menu".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
 WHOLE = frozenset(("html", "body", "main", "article"))
 #: Elements that an element of the same kind, or for paragraphs any block, ends without an end tag.
 ENDED_BY_LIKE = frozenset("li dt dd tr td th option".split())
-#: Words in a class or id that mark what isn't part of the article.
+#: Names in a class or id that mark what isn't part of the article, alone or with words for a place or a part;
+#: other words, as in has-sidebar, describe the element's surroundings.
 ASIDE = re.compile(
-    r"(?:^|[^a-z])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo|banner|breadcrumbs?|comments?|disqus|respond|cookies?|consent|notice|popup|modal|newsletter"
-    r"|menu|nav|navigation|navbar|sidebar|footer|header|masthead|related|recommended|share|sharing|social|subscribe|widget|toolbar|pagination|pager)(?:$|[^a-z])"
+    r"(?:^|\s)(?:(?:site|page|main|top|bottom|left|right|primary|secondary|global|post|entry|article|user)[-_])*"
+    r"(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo|banner|breadcrumbs?|comments?|disqus|respond|cookies?|consent|notice|popup|modal|newsletter"
+    r"|menu|nav|navigation|navbar|sidebar|footer|header|masthead|related|recommended|share|sharing|social|subscribe|widget|toolbar|pagination|pager)"
+    r"(?:[-_](?:ads?|banner|bar|box|block|buttons?|links?|list|items?|menu|nav|notice|posts?|articles?|section|area|form|signup|widget|left|right|top|bottom|\d+))*(?:$|\s)"
 )
 SIBLING_SHARE = 0.2
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
@@ -40,18 +45,20 @@ SIBLING_CHARS, SIBLING_LINKS = 80, 0.25
 class Node:
     """An element of the page: its texts and elements in order, and its points."""
 
-    __slots__ = ("tag", "parent", "parts", "points", "dropped")
+    __slots__ = ("tag", "parent", "parts", "points", "dropped", "beside")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.parts: list[Node | str] = []
         self.points = 0.0
+        self.beside = False
 
 
 class _Tree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", None, False)
+        self.nodes = [self.root]  # each after its parent
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
@@ -65,8 +72,10 @@ class _Tree(HTMLParser):
         if tag in ENDED_BY_LIKE:
             self._close_open(tag, ("ul", "ol", "dl", "table", "select"))
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-        dropped = self.at.dropped or tag in DROPPED or (tag not in WHOLE and ASIDE.search(named) is not None)
-        node = Node(tag, self.at, dropped)
+        node = Node(tag, self.at, self.at.dropped or tag in DROPPED)
+        node.beside = not node.dropped and (tag in BESIDE or (tag not in WHOLE and ASIDE.search(named) is not None))
+        if not node.dropped:
+            self.nodes.append(node)
         self.at.parts.append(node)
         self.at = node
 
@@ -94,6 +103,42 @@ class _Tree(HTMLParser):
             self.at.parts.append(data)
 
 
+def _drop_what_is_beside(nodes: list[Node]) -> None:
+    """Drop the elements beside the article, but not those that wrap it.
+
+    An element wraps the article if it holds an article or main element or
+    most of the page's text, and there is no article elsewhere.
+    """
+    if not any(node.beside for node in nodes):
+        return
+    chars: dict[Node, int] = {}  # text below, without that of elements beside the article
+    holds: set[Node] = set()
+    for node in reversed(nodes):
+        chars[node] = chars.get(node, 0) + sum(len(part.strip()) for part in node.parts if isinstance(part, str))
+        if node.parent is not None:
+            if not node.beside:
+                chars[node.parent] = chars.get(node.parent, 0) + chars[node]
+            if node in holds or node.tag in ("article", "main"):
+                holds.add(node.parent)
+    total = chars[nodes[0]] + sum(chars[node] for node in nodes if node.beside)
+    outer: dict[Node, Node | None] = {}  # the outermost article around each element
+    inner: dict[Node, Node | None] = {}  # the innermost article or main element around it
+    covered: set[Node] = set()
+    for node in nodes:
+        above = node.parent
+        outer[node] = (above and outer[above]) or (node if node.tag == "article" else None)
+        inner[node] = node if node.tag in ("article", "main") else above and inner[above]
+        if node.beside or above in covered:
+            covered.add(node)
+    free = {node for node in nodes if outer[node] is node and node not in covered and chars[node]}
+    for node in nodes:
+        if node.beside:
+            around = inner[node]
+            elsewhere = free - {outer[node]} if len(free) < 2 else free
+            enough = around is not None and around not in covered and chars[around] >= chars[node] > 0
+            node.dropped = bool(elsewhere) or enough or not (node in holds or 2 * chars[node] > total)
+
+
 def _walk(root: Node) -> Iterator[tuple[Node, str, bool]]:
     """Texts below an element in page order, with the element each is in and whether a new block begins."""
     stack: list[tuple[Node, int]] = [(root, 0)]
@@ -171,6 +216,7 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html)
     tree.close()
+    _drop_what_is_beside(tree.nodes)
     scored: list[Node] = []
     for node, text, links in _blocks(tree.root):
         points = (1 + text.count(",") + len(text) / 100) * (1 - min(links / len(text), 1))
