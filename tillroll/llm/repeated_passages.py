@@ -1,18 +1,17 @@
-"""Remove passages that an earlier document already holds, by relative Lempel-Ziv parsing.
+"""Remove passages that an earlier document already holds, by an exact join of word windows.
 
-A document is parsed against all documents with smaller ids as its reference:
-going from left to right, each factor is the longest stretch whose every
-50-word window occurs in a reference document. Factors are duplicate spans;
-what lies between them is kept.
+Every word that lies in a 50-word window which some document with a smaller id
+also holds is cut; what lies between such stretches is kept. The windows of a
+stretch may come from different documents.
 
-The reference is indexed in two steps, so that only text which really recurs
-is looked up word by word:
+Windows are joined in two steps, so that only text which really recurs is
+looked up word by word:
 
 1. Every 50-word window has an anchor, the 16-word block in it with the least
    hash. Equal windows have equal anchors, and neighbouring windows mostly
    share theirs, so about one block in 18 words enters the index.
 2. Windows whose anchor occurs in an earlier document are compared as a whole.
-   That settles exactly where factors begin and end.
+   That settles exactly where repeated stretches begin and end.
 """
 
 from __future__ import annotations
@@ -103,7 +102,7 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
 
 
 def _without(text: bytes, starts: np.ndarray) -> tuple[int, int, bytes, bytes]:
-    """Word count, removed words, kept words joined by spaces, and the text without the factors."""
+    """Word count, removed words, kept words joined by spaces, and the text without the repeated stretches."""
     words = text.split()
     if not len(starts):
         return len(words), 0, b" ".join(words), text
