@@ -2,6 +2,8 @@ from __future__ import annotations
 
 from hashlib import sha256
 
+from pyspark.sql import functions as F
+
 from tillroll.llm.repeated_passages import cut_repeated_passages, remove_repeated_passages
 
 
@@ -32,6 +34,14 @@ def test_cut_documents_keep_their_columns(documents):
     assert left[37].text is None and left[40].text == ""
 
 
+def test_texts_under_one_id_are_cut_by_themselves(spark):
+    shared, own = " ".join(f"a{i}" for i in range(60)), " ".join(f"b{i}" for i in range(55))
+    docs = spark.createDataFrame([(1, shared), (2, f"{own} {shared}"), (2, own), (2, "short")], "doc_id long, text string")
+    found = sorted((r.doc_id, r.n_words, r.n_removed) for r in remove_repeated_passages(docs).collect())
+    assert found == [(1, 60, 0), (2, 1, 0), (2, 55, 0), (2, 115, 60)]
+    assert sorted(r.text.strip() for r in cut_repeated_passages(docs.withColumn("n_chars", F.length("text"))).collect()) == sorted([shared, own, own, "short"])
+
+
 def test_no_documents(no_documents):
     assert remove_repeated_passages(no_documents).count() == 0
     assert cut_repeated_passages(no_documents).count() == 0

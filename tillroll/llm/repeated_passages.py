@@ -50,19 +50,20 @@ def _windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _anchor_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.column(0).to_numpy()
+        ids, versions = batch.column(0).to_numpy(), batch.column(2).to_numpy()
         for row, words in runs_of_words(batch.column(1)):
             begin, _, anchor = _windows(words)
             text = words.text[begin]
             new = np.ones(len(begin), dtype=bool)
             new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
-            yield pa.RecordBatch.from_arrays([pa.array(ids[row + text[new]]), pa.array(anchor[new].view(np.int64))], names=["doc_id", "anchor"])
+            at = row + text[new]
+            yield pa.RecordBatch.from_arrays([pa.array(ids[at]), pa.array(versions[at]), pa.array(anchor[new].view(np.int64))], names=["doc_id", "version", "anchor"])
 
 
 def _window_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows of (doc_id, text, anchors) whose anchor is among the row's anchors."""
+    """Windows of (doc_id, text, anchors, version) whose anchor is among the row's anchors."""
     for batch in batches:
-        ids, anchors = batch.column(0).to_numpy(), batch.column(2)
+        ids, anchors, versions = batch.column(0).to_numpy(), batch.column(2), batch.column(3).to_numpy()
         bounds = np.concatenate([[0], np.cumsum(anchors.value_lengths().to_numpy())])
         wanted = anchors.flatten().to_numpy().view(np.uint64)
         for row, words in runs_of_words(batch.column(1)):
@@ -72,33 +73,43 @@ def _window_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             here = np.isin(mix(anchor + text.astype(np.uint64)), mix(wanted[bounds[row] : bounds[row + len(words)]] + own.astype(np.uint64)))
             first = (begin - words.first[text])[here]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[row + text[here]]), pa.array(window[here].view(np.int64)), pa.array(first.astype(np.int32))], names=["doc_id", "window", "start"]
+                [pa.array(ids[row + text[here]]), pa.array(versions[row + text[here]]), pa.array(window[here].view(np.int64)), pa.array(first.astype(np.int32))],
+                names=["doc_id", "version", "window", "start"],
             )
 
 
 def repeated_windows(texts: DataFrame) -> DataFrame:
     """For each document the first words of its windows that an earlier document holds.
 
-    Takes ``(doc_id, text)`` and returns ``doc_id, starts`` for documents with
-    at least one such window. The smallest document of each anchor and window
+    Takes ``(doc_id, text)`` and returns ``cut_id, cut_version, cut_starts`` for
+    documents with at least one such window. The version is a hash of the text,
+    which tells apart different texts under one id. The smallest document of each anchor and window
     is found by aggregation before the shuffle, so passages that very many
     documents share stay small.
     """
-    anchors = in_short_batches(texts).select("doc_id", "text").mapInArrow(_anchor_batches, "doc_id long, anchor long")
+    texts = in_short_batches(texts).select("doc_id", "text", F.xxhash64("text").alias("version"))
+    anchors = texts.mapInArrow(_anchor_batches, "doc_id long, version long, anchor long")
     shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest")).where("lowest < highest")
     marked = (
-        anchors.join(shared, "anchor").groupBy("doc_id")
+        anchors.join(shared, "anchor").groupBy("doc_id", "version")
         .agg(
             F.collect_set(F.when(F.col("doc_id") < F.col("highest"), F.col("anchor"))).alias("lent"),
             F.collect_set(F.when(F.col("doc_id") > F.col("lowest"), F.col("anchor"))).alias("borrowed"),
         )
     )
-    schema = "doc_id long, window long, start int"
-    recurring = texts.join(marked, "doc_id")
-    lent = recurring.where(F.size("lent") > 0).select("doc_id", "text", "lent").mapInArrow(_window_batches, schema)
-    borrowed = recurring.where(F.size("borrowed") > 0).select("doc_id", "text", "borrowed").mapInArrow(_window_batches, schema)
+    schema = "doc_id long, version long, window long, start int"
+    recurring = texts.join(marked, ["doc_id", "version"])
+    lent = recurring.where(F.size("lent") > 0).select("doc_id", "text", "lent", "version").mapInArrow(_window_batches, schema)
+    borrowed = recurring.where(F.size("borrowed") > 0).select("doc_id", "text", "borrowed", "version").mapInArrow(_window_batches, schema)
     reference = lent.groupBy("window").agg(F.min("doc_id").alias("source"))
-    return borrowed.join(reference, "window").where("source < doc_id").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    found = borrowed.join(reference, "window").where("source < doc_id").groupBy("doc_id", "version").agg(F.collect_list("start").alias("starts"))
+    return found.toDF("cut_id", "cut_version", "cut_starts")
+
+
+def _with_starts(docs: DataFrame) -> DataFrame:
+    """All rows of ``docs`` with the starts of their own text's repeated windows."""
+    found = repeated_windows(docs.where("doc_id IS NOT NULL").select("doc_id", "text"))
+    return docs.join(found, (F.col("doc_id") == F.col("cut_id")) & (F.xxhash64("text") == F.col("cut_version")), "left")
 
 
 def _without(text: bytes, starts: np.ndarray) -> tuple[int, int, bytes, bytes]:
@@ -144,11 +155,8 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     reference. Other columns are ignored.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    known = texts.where("doc_id IS NOT NULL")
-    return (
-        texts.join(repeated_windows(known), "doc_id", "left")
-        .select("doc_id", "text", "starts")
-        .mapInArrow(_kept_batches, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
+    return _with_starts(texts).select("doc_id", "text", "cut_starts").mapInArrow(
+        _kept_batches, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
     )
 
 
@@ -165,9 +173,8 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     Documents of which nothing is left are dropped; others that had no words
     to begin with stay.
     """
-    known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    cut = docs.join(repeated_windows(known), "doc_id", "left").withColumn("text", _left_text("text", "starts"))
-    left = cut.where(F.col("starts").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    cut = _with_starts(docs).withColumn("text", _left_text("text", "cut_starts"))
+    left = cut.where(F.col("cut_starts").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
