@@ -7,13 +7,15 @@ documents with the columns of the ``documents`` table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.llm import compression_quality
 from tillroll.llm.mixing import mixed_documents
 from tillroll.llm.near_duplicates import near_duplicates
 from tillroll.llm.pieces import default_model, encode_documents
 from tillroll.llm.repeated_passages import cut_repeated_passages
-from tillroll.llm.tables import read_table
+from tillroll.llm.tables import read_table, stored
+from tillroll.operators.joins import broadcast_if_small
 from tillroll.session import run_folder
 
 
@@ -23,9 +25,31 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) ->
     return docs.where(compression_quality.quality_score(model) >= compression_quality.ACCEPT)
 
 
+def _one_row_of_each_text(docs: DataFrame) -> DataFrame:
+    """The documents with a ``row_id``, and one row only for each id and text.
+
+    The row id is the document's id. Further texts under the same id get
+    ids above all others, so that each is judged by itself.
+    """
+    text = F.xxhash64("text")
+    versions = docs.where("doc_id IS NOT NULL").groupBy("doc_id", text.alias("version")).agg(F.count("*").alias("rows"))
+    ids = versions.groupBy("doc_id").agg(F.min("version").alias("first"), F.sum("rows").alias("all_rows")).where("all_rows > 1")
+    repeated = stored(versions.join(ids, "doc_id").select(F.col("doc_id").alias("same_id"), "version", "rows", "first", F.monotonically_increasing_id().alias("place")))
+    if repeated.isEmpty():
+        return docs.withColumn("row_id", F.col("doc_id"))
+    above = docs.agg(F.max("doc_id")).first()[0] + 1
+    row_id = F.when(F.col("version") != F.col("first"), F.col("place") + above).otherwise(F.col("doc_id"))
+    marked = docs.join(broadcast_if_small(repeated), (F.col("doc_id") == F.col("same_id")) & (text == F.col("version")), "left").withColumn("row_id", row_id)
+    columns = [*docs.columns, "row_id"]
+    single = marked.where("rows IS NULL OR rows = 1").select(columns)
+    return single.union(marked.where("rows > 1").select(columns).dropDuplicates(["row_id"]))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, that with the smallest id."""
-    return docs.join(near_duplicates(docs).where("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near-duplicates, that with the smallest id."""
+    rows = _one_row_of_each_text(docs)
+    dropped = near_duplicates(rows, doc_id="row_id").where("NOT kept").select(F.col("doc_id").alias("row_id"))
+    return rows.join(dropped, "row_id", "left_anti").select(docs.columns)
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

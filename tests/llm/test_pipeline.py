@@ -13,5 +13,12 @@ def test_stages_keep_the_columns_and_narrow_the_corpus(spark, odd_dir):
         docs = left
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(30)) for x in "abc")
+    docs = spark.createDataFrame([(1, a), (2, a), (2, b), (3, c), (3, c), (4, None), (None, c)], "doc_id long, text string")
+    left = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in left) == [(0, c), (1, a), (2, b), (3, c), (4, "")]
+
+
 def test_whole_run(spark, small_dir):
     assert corpus_pipeline.run(spark, small_dir).where("NOT decodes").count() == 0
