@@ -222,7 +222,7 @@ def test_conflicting_source_rows_are_rejected_and_nothing_is_written(spark):
     before = wh.store.locations("t")
     source = one_row_per_key(spark.createDataFrame([(1, "x", 1), (1, "y", 1), (2, "z", 2), (2, "z", 2)], KV), ["k"])
     with pytest.raises(ConflictingSourceRows):
-        ingest._commit(wh, "t", upsert(wh.read("t"), source, ["k"]))
+        ingest.merge_into(wh, "t", wh.read("t").schema, source, ["k"], insert_only=())
     assert wh.store.locations("t") == before
     assert [tuple(r) for r in wh.read("t").collect()] == [(1, "a", 10)]
 
@@ -275,16 +275,18 @@ def test_merge_step_rejects_a_conflicting_source_before_writing(spark):
     before = wh.store.locations("t")
     source = one_row_per_key(spark.createDataFrame([(1, "x", 1), (1, "y", 1)], schema), ["k"])
     with pytest.raises(ConflictingSourceRows):
-        ingest._merge_into(wh, "t", spark.createDataFrame([], schema).schema, source, ["k"], insert_only=())
+        ingest.merge_into(wh, "t", spark.createDataFrame([], schema).schema, source, ["k"], insert_only=())
     assert wh.store.locations("t") == before
 
 
-@pytest.mark.parametrize("threshold", [0, 1 << 40])
-def test_both_merge_plans_of_a_stored_table_agree(spark, odd_dir, monkeypatch, threshold):
-    """A large stored table takes the broadcast merge, a small one the shuffle merge."""
-    monkeypatch.setattr(ingest, "SHUFFLE_TARGET_BYTES", threshold)
+@pytest.mark.parametrize("range_bytes,source_rows", [(5_000, 0), (5_000, 1 << 40), (1 << 40, 0)])
+def test_all_merge_plans_of_a_stored_table_agree(spark, odd_dir, monkeypatch, range_bytes, source_rows):
+    """A large stored table is merged by ranges, with a broadcast or a shuffle, and a small one as a whole."""
+    monkeypatch.setattr(ingest, "BROADCAST_SOURCE_ROWS", source_rows)
+    monkeypatch.setattr(ingest, "small_enough_to_broadcast", lambda source: source.count() <= source_rows)
     whole = ingest.ingest_orders(spark, odd_dir).collect()
     wh = Warehouse.fresh(spark, "merge-plans", spark.read.parquet(f"{odd_dir}/load_cursors.parquet"))
+    wh.range_bytes = range_bytes
     orders = spark.read.parquet(f"{odd_dir}/shop_orders.parquet")
     cut = F.lit("2026-06-01").cast("timestamp")
     load_extracts(wh, schemas.ORDERS, orders.where(F.col("extracted_at") < cut))
@@ -292,6 +294,28 @@ def test_both_merge_plans_of_a_stored_table_agree(spark, odd_dir, monkeypatch, t
     assert as_multiset(wh.read("orders").collect()) == as_multiset(whole)
 
 
+def test_a_merge_leaves_untouched_ranges_as_they_are(spark):
+    """Only ranges with a source row are written, new keys above all others get ranges of their own."""
+    def table(keys, value):
+        return spark.createDataFrame([(key, value) for key in keys], "k long, v string")
+
+    wh = Warehouse.fresh(spark, "ranges")
+    wh.range_bytes = 2_000
+    schema = table([], "").schema
+    assert ingest.merge_into(wh, "t", schema, table(range(1000), "a"), ["k"], ()) == (1000, 0)
+    assert ingest.merge_into(wh, "t", schema, table([3], "b"), ["k"], ()) == (0, 1)
+    width, before = wh.store.ranges("t")
+    assert len(before) > 1
+    assert ingest.merge_into(wh, "t", schema, table([5, 6, 999, 1000 + 2 * width], "c"), ["k"], ()) == (1, 3)
+    after = wh.store.ranges("t")[1]
+    touched = {key - key % width for key in (5, 6, 999, 1000 + 2 * width)}
+    assert {low for low in after if after[low] != before.get(low)} == touched
+    want = {key: "a" for key in range(1000)} | {3: "b"} | {key: "c" for key in (5, 6, 999, 1000 + 2 * width)}
+    assert {r.k: r.v for r in wh.read("t", schema).collect()} == want and wh.read("t").count() == len(want)
+    wh.store.clean_up("t")
+    assert {r.k: r.v for r in wh.read("t", schema).collect()} == want
+
+
 def test_versions_and_appends(spark):
     """A frame opened before a switch still reads, and a second append doubles the rows."""
     store = TableStore(spark, run_folder(spark, "versions"))

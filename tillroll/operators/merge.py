@@ -6,6 +6,7 @@ source nulls included; an unmatched source row is inserted; other target rows
 stay. Keys match with ``=``, so a null key never matches and is inserted.
 Columns only the target has survive. Columns named in ``insert_only`` (the
 load stamp) keep the target's value on update and take the source's on insert.
+With ``mark``, a column of that name tells what became of each row.
 
 A source must hold one row per non-null key. ``one_row_per_key`` collapses
 exact copies and fails the write when a key carries different values; it
@@ -74,7 +75,13 @@ def _merged_columns(target: DataFrame, source: DataFrame, keys, insert_only, in_
     return out
 
 
-def upsert(target: DataFrame | None, source: DataFrame, keys, insert_only=(), broadcast_source: bool = False):
+# Values of the mark: the source row was new, or it met a target row. Null: a target row that no source row met.
+INSERTED, UPDATED = "inserted", "updated"
+
+
+def upsert(
+    target: DataFrame | None, source: DataFrame, keys, insert_only=(), broadcast_source: bool = False, mark: str | None = None
+):
     """The target after merging ``source`` on ``keys`` (lazy; nothing written).
 
     With no target (a first load) the source is the result, without a join.
@@ -85,25 +92,27 @@ def upsert(target: DataFrame | None, source: DataFrame, keys, insert_only=(), br
     join against the matched keys, which are no more than the source.
     """
     keys = list(keys)
+    marked = [] if mark is None else [mark]
     if target is None:
-        return source
+        return source.select("*", *[F.lit(INSERTED).alias(m) for m in marked])
     t = target.withColumn("__in_target", F.lit(True)).alias("t")
     s = source.withColumn("__in_source", F.lit(True)).alias("s")
     on = [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys]
     in_source = F.col("s.__in_source").isNotNull()
     in_target = F.col("t.__in_target").isNotNull()
+    outcome = F.when(in_source & in_target, F.lit(UPDATED)).when(in_source, F.lit(INSERTED))
+    columns = [*_merged_columns(target, source, keys, insert_only, in_source, in_target), *[outcome.alias(m) for m in marked]]
     if not broadcast_source:
-        joined = t.join(s, on, "full")
-        return joined.select(*_merged_columns(target, source, keys, insert_only, in_source, in_target))
+        return t.join(s, on, "full").select(*columns)
     small = F.broadcast(s)
-    updated = t.join(small, on, "left").select(*_merged_columns(target, source, keys, insert_only, in_source, in_target))
+    updated = t.join(small, on, "left").select(*columns)
     matched = (
         t.select(*[F.col(f"t.{k}") for k in keys], "__in_target")
         .join(small.select(*[F.col(f"s.{k}") for k in keys], "__in_source"), on, "inner")
         .select(*[F.col(f"s.{k}").alias(k) for k in keys])
         .distinct()
     )
-    fresh = source.join(F.broadcast(matched), keys, "left_anti")
+    fresh = source.join(F.broadcast(matched), keys, "left_anti").select("*", *[F.lit(INSERTED).alias(m) for m in marked])
     return updated.unionByName(fresh, allowMissingColumns=True).select(*updated.columns)
 
 

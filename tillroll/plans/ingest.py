@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
@@ -21,6 +21,8 @@ from tillroll.functions.cursors import parse_cursor
 from tillroll.operators.cleaning import clean_campaigns
 from tillroll.operators.merge import (
     BROADCAST_SOURCE_ROWS,
+    INSERTED,
+    UPDATED,
     ConflictingSourceRows,
     is_conflict,
     one_row_per_key,
@@ -31,7 +33,8 @@ from tillroll.operators.replay import cursor_steps, final_cursor, grown_cursor,
 from tillroll.plans.warehouse import Warehouse
 from tillroll.schemas import INGESTED_AT, LoadSpec
 from tillroll.sources import campaign_files
-from tillroll.sources.shop import read_table, since
+from tillroll.sources.shop import read_table, received, since
+from tillroll.storage import range_columns
 from tillroll.sources.weather import (
     checked_payloads,
     explode_hours,
@@ -45,16 +48,25 @@ CAMPAIGNS = "marketing_campaigns"
 STORED_TOKEN = "stored"
 WEATHER = "weather"
 WEATHER_REJECTS = "weather_rejects"
+# Large weather tables are split by day, as each run brings recent ones.
+WEATHER_DAY = "unix_date(CAST(timestamp AS DATE))"
 # Days of the order span that no archive held yet.
 WEATHER_WAITING = "weather_waiting"
 
 
+# Column that tells what became of each row in a merge.
+MARK = "__outcome"
+
+
 @dataclass
 class LoadResult:
     table: str
     loaded: bool
     cursor_before: str | None
     cursor_after: str | None
+    # Keys that were new to the table, and keys that it held and that were merged again.
+    inserted: int = 0
+    updated: int = 0
 
 
 def _target(wh: Warehouse, name: str, schema) -> DataFrame | None:
@@ -62,53 +74,72 @@ def _target(wh: Warehouse, name: str, schema) -> DataFrame | None:
     return wh.read(name, schema) if wh.store.exists(name) else None
 
 
-# Stored tables smaller than this are merged by shuffling both sides: the
-# shuffle is cheap and the plan has fewer stages than a broadcast merge.
-SHUFFLE_TARGET_BYTES = 256 * 1024 * 1024
-
-
-def _merge_into(
-    wh: Warehouse, name: str, schema, source: DataFrame, keys, insert_only=(INGESTED_AT,), at_most: int | None = None
-) -> None:
-    """Upsert ``source`` into a stored table and commit the new version.
+def merge_into(
+    wh: Warehouse, name: str, schema, source: DataFrame, keys, insert_only=(INGESTED_AT,), at_most: int | None = None, along: str | None = None
+) -> tuple[int, int]:
+    """Upsert ``source`` into a stored table, commit it, and count the keys that were new and those that weren't.
 
-    A first load writes the source as it is. A small stored table is merged
-    with one full outer join. A large one is not shuffled when the source is
-    small: the source is broadcast instead. ``at_most``, a known bound on the
-    source's rows, settles the source's size without a pass over the data;
-    with no bound the source is kept for the merge and counted.
+    A first load writes the source as it is. A table smaller than one range
+    is merged with one full outer join and written anew. A larger one is
+    split into ranges of ``along`` (SQL for a whole number that later rows
+    tend to have higher, by default the key), and only ranges that a source
+    row falls into are read, merged and written. ``at_most`` is a known bound
+    on the source's rows.
     """
     target = _target(wh, name, schema)
-    if target is None:
-        _commit(wh, name, source.select(*schema.fieldNames()))
-        return
-    if wh.store.size_bytes(name) < SHUFFLE_TARGET_BYTES:
-        _commit(wh, name, upsert(target, source, keys, insert_only).select(*schema.fieldNames()))
-        return
-    if at_most is not None and at_most <= BROADCAST_SOURCE_ROWS:
-        _commit(wh, name, upsert(target, source, keys, insert_only, broadcast_source=True).select(*schema.fieldNames()))
-        return
+    if target is None or wh.store.size_bytes(name) < wh.range_bytes:
+        return _commit(wh, name, schema, upsert(target, source, keys, insert_only, mark=MARK))
     source = source.persist()
     try:
-        try:
-            small = small_enough_to_broadcast(source)
-        except Exception as error:
-            if is_conflict(error):
-                raise ConflictingSourceRows(f"{name}: the source repeats a key with different values") from error
-            raise
-        merged = upsert(target, source, keys, insert_only=insert_only, broadcast_source=small)
-        _commit(wh, name, merged.select(*schema.fieldNames()))
+        small = at_most is not None and at_most <= BROADCAST_SOURCE_ROWS or small_enough_to_broadcast(source)
+        value = F.expr(along or keys[0])
+        width, whole = _range_width(wh, name, target, value)
+        if not whole:
+            touched = {row["low"] for row in source.select(range_columns(value, width)[1]).distinct().collect()}
+            folders = [where for low, where in wh.store.ranges(name)[1].items() if low in touched]
+            target = wh.spark.read.schema(schema).parquet(*folders) if folders else wh.spark.createDataFrame([], schema)
+        merged = upsert(target, source, keys, insert_only, broadcast_source=small, mark=MARK)
+        split = merged.select("*", *range_columns(value, width)).hint("rebalance", "low")
+        return _commit(wh, name, schema, split, lambda table: wh.store.replace_ranges(name, table, whole), ("width", "low"))
+    except Exception as error:
+        raise _named(error, name) from error
     finally:
         source.unpersist()
 
 
-def _commit(wh: Warehouse, name: str, merged: DataFrame) -> None:
+def _range_width(wh: Warehouse, name: str, target: DataFrame, value) -> tuple[int, bool]:
+    """Width of a table's ranges, and whether the table has to be split anew.
+
+    That is so when its ranges have become four times too large or too many.
+    """
+    width, ranges = wh.store.ranges(name)
+    wanted = wh.store.size_bytes(name) // wh.range_bytes
+    if width is not None and wanted <= 4 * len(ranges) and len(ranges) <= 4 * wanted + 4:
+        return width, False
+    low, high = target.agg(F.min(value), F.max(value)).first()
+    return (int(high) - int(low)) // wanted + 1 if low is not None else 1, True
+
+
+def _named(error: Exception, name: str) -> Exception:
+    """The error, or the conflict in the source that caused it."""
+    if is_conflict(error) and not isinstance(error, ConflictingSourceRows):
+        return ConflictingSourceRows(f"{name}: the source repeats a key with different values")
+    return error
+
+
+def _commit(wh: Warehouse, name: str, schema, merged: DataFrame, write=None, also=()) -> tuple[int, int]:
+    """Write a marked merge result; return how many rows were inserted and updated.
+
+    They are counted where the rows are written, so it costs no extra pass.
+    """
+    seen = Observation()
+    counts = [F.count_if(F.col(MARK) == outcome).alias(outcome) for outcome in (INSERTED, UPDATED)]
+    table = merged.observe(seen, *counts).select(*schema.fieldNames(), *also)
     try:
-        wh.store.replace(name, merged)
+        (write or (lambda whole: wh.store.replace(name, whole)))(table)
     except Exception as error:
-        if is_conflict(error):
-            raise ConflictingSourceRows(f"{name}: the source repeats a key with different values") from error
-        raise
+        raise _named(error, name) from error
+    return seen.get[INSERTED], seen.get[UPDATED]
 
 
 def load_extracts(wh: Warehouse, spec: LoadSpec, extracts: DataFrame, extract_col: str = schemas.EXTRACTED_AT):
@@ -127,7 +158,7 @@ def load_extracts(wh: Warehouse, spec: LoadSpec, extracts: DataFrame, extract_co
             return LoadResult(spec.cursor_name, False, stored, stored)
         kept = kept_rows(batch, steps, spec.cursor, extract_col, extracts)
         source = last_row_per_key(kept, spec.keys, spec.column_names, extract_col, INGESTED_AT)
-        _merge_into(wh, spec.raw, spec.raw_schema, source, spec.keys, at_most=rows)
+        merged = merge_into(wh, spec.raw, spec.raw_schema, source, spec.keys, at_most=rows)
     finally:
         steps.unpersist()
     wh.step("merged", spec.cursor_name)
@@ -136,19 +167,22 @@ def load_extracts(wh: Warehouse, spec: LoadSpec, extracts: DataFrame, extract_co
         after = grown
         wh.advance({spec.cursor_name: after})
         wh.step("cursor", spec.cursor_name)
-    return LoadResult(spec.cursor_name, True, stored, after)
+    return LoadResult(spec.cursor_name, True, stored, after, *merged)
 
 
-def load_relational(wh: Warehouse, source_dir: str, specs=schemas.RELATIONAL_LOADS, until=None) -> list[LoadResult]:
+def load_relational(
+    wh: Warehouse, source_dir: str, specs=schemas.RELATIONAL_LOADS, until=None, after=None, before=None
+) -> list[LoadResult]:
     """The five relational loads, in their fixed order, each on its own.
 
     A failing load does not stop the others and never moves its own cursor;
     the first failure is raised after all have run. ``until`` limits the
-    loads to extracts received up to that time.
+    loads to extracts received up to that time, ``after`` and ``before`` to
+    those received from one time on and before another.
     """
     results, failures = [], []
     for spec in specs:
-        extracts = read_table(wh.spark, source_dir, spec.source)
+        extracts = received(read_table(wh.spark, source_dir, spec.source), schemas.EXTRACTED_AT, after, before)
         if until is not None:
             extracts = extracts.where(F.col(schemas.EXTRACTED_AT) <= F.lit(until).cast("timestamp"))
         try:
@@ -284,7 +318,7 @@ def upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
     wh.store.replace("customers", customers.where(F.col(schemas.EXTRACTED_AT) == F.lit(times[0])))
     if len(times) > 1:
         source = one_row_per_key(customers.where(F.col(schemas.EXTRACTED_AT) == F.lit(times[1])), ["customer_id"])
-        _merge_into(wh, "customers", schema, source, ["customer_id"], insert_only=())
+        merge_into(wh, "customers", schema, source, ["customer_id"], insert_only=())
     return wh.read("customers", schema)
 
 
@@ -315,7 +349,7 @@ def load_campaigns(
     cleaned = clean_campaigns(rows, aliases).withColumn(INGESTED_AT, F.lit(run_at).cast("timestamp")).persist()
     try:
         survived = cleaned.limit(1).count() > 0
-        _merge_into(wh, CAMPAIGNS, schemas.RAW_CAMPAIGNS, cleaned, ["campaign_id"])
+        merged = merge_into(wh, CAMPAIGNS, schemas.RAW_CAMPAIGNS, cleaned, ["campaign_id"])
     finally:
         cleaned.unpersist()
     wh.step("merged", schemas.CAMPAIGN_CURSOR)
@@ -324,7 +358,7 @@ def load_campaigns(
         after = newest
         wh.advance({schemas.CAMPAIGN_CURSOR: newest})
         wh.step("cursor", schemas.CAMPAIGN_CURSOR)
-    return LoadResult(schemas.CAMPAIGN_CURSOR, True, stored, after)
+    return LoadResult(schemas.CAMPAIGN_CURSOR, True, stored, after, *merged)
 
 
 def ingest_campaigns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -360,7 +394,7 @@ def load_weather(wh: Warehouse, payloads: DataFrame, orders: DataFrame, run_at:
         if not has_hours:
             return LoadResult(schemas.WEATHER_CURSOR, False, stored, stored)
         hours = latest_hours(explode_hours(checked)).withColumn(INGESTED_AT, stamp)
-        _merge_into(wh, WEATHER, schemas.RAW_WEATHER, hours, ["location", "timestamp"])
+        merged = merge_into(wh, WEATHER, schemas.RAW_WEATHER, hours, ["location", "timestamp"], along=WEATHER_DAY)
     finally:
         checked.unpersist()
     wh.step("merged", schemas.WEATHER_CURSOR)
@@ -372,7 +406,7 @@ def load_weather(wh: Warehouse, payloads: DataFrame, orders: DataFrame, run_at:
         after = grown
         wh.advance({schemas.WEATHER_CURSOR: after})
         wh.step("cursor", schemas.WEATHER_CURSOR)
-    return LoadResult(schemas.WEATHER_CURSOR, True, stored, after)
+    return LoadResult(schemas.WEATHER_CURSOR, True, stored, after, *merged)
 
 
 def ingest_weather(spark: SparkSession, source_dir: str) -> DataFrame:

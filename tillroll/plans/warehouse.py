@@ -21,6 +21,10 @@ from tillroll.storage import TableStore
 
 CURSORS = "pipeline_metadata"
 
+# A raw table larger than this is split into ranges of about this size, of
+# which a merge rewrites only those it touches.
+RANGE_BYTES = 256 * 1024 * 1024
+
 # Called after each completed step of a load with (step, table name); a
 # callback may raise to stop the load there.
 StepHook = Callable[[str, str], None]
@@ -33,12 +37,15 @@ class Warehouse:
     updates, the one shared table, are serialized.
     """
 
-    def __init__(self, spark: SparkSession, root: str, on_step: StepHook | None = None):
+    def __init__(self, spark: SparkSession, root: str, on_step: StepHook | None = None, range_bytes: int = RANGE_BYTES):
         use_utc(spark)
         self.spark = spark
         self.root = root
         self.store = TableStore(spark, root)
         self.on_step = on_step
+        self.range_bytes = range_bytes
+        # Builds of the marts that this object made apart from the warehouse's own tables.
+        self.mart_sets: list[TableStore] = []
         self._cursor_lock = threading.Lock()
         self._cursor_rows: dict[str, tuple] | None = None
 

@@ -42,6 +42,15 @@ def since(df: DataFrame, column: str, cursor, kind: str) -> DataFrame:
     return df.where(F.col(column) >= cursor_literal(cursor, kind))
 
 
+def received(df: DataFrame, column: str, after=None, before=None) -> DataFrame:
+    """Rows that arrived at or after one time and before another; None for no limit."""
+    if after is not None:
+        df = df.where(F.col(column) >= F.lit(after).cast("timestamp"))
+    if before is not None:
+        df = df.where(F.col(column) < F.lit(before).cast("timestamp"))
+    return df
+
+
 def extract(spark: SparkSession, source_dir: str, spec: LoadSpec, cursor=STORED) -> DataFrame:
     """Rows of a shop table at or after a cursor (text, typed value or None)."""
     if cursor == STORED:

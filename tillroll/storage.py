@@ -8,6 +8,10 @@ old or the new contents and never a half-written table. A failed or stopped
 write leaves an unmarked folder that is ignored. One writer per table is
 assumed; there is no transaction log.
 
+A large table can be split into ranges of a whole number, one folder
+``width=W/low=L`` for each range from L up to L + W. A write ``p00000003`` then
+holds only the ranges it changed, and readers take the others from before.
+
 Old versions stay readable until ``clean_up`` removes those that this store
 object wrote itself.
 """
@@ -16,10 +20,17 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_VERSION = re.compile(r"^([va])(\d{8})$")
+_VERSION = re.compile(r"^([vap])(\d{8})$")
+
+
+def range_columns(value: Column, width: int) -> list[Column]:
+    """``width`` and ``low``, which name the range that a value is in; a null counts as 0."""
+    whole = F.coalesce(value.cast("long"), F.lit(0))
+    return [F.lit(width).cast("long").alias("width"), (whole - F.pmod(whole, F.lit(width).cast("long"))).alias("low")]
 
 
 class TableStore:
@@ -49,11 +60,32 @@ class TableStore:
                 found.append((int(match.group(2)), own, self._fs.exists(self._path(name, own, "_SUCCESS"))))
         return sorted(found)
 
-    def locations(self, name: str) -> list[str]:
-        """Folders of the current contents: the newest version, then its appends. Empty for no table."""
+    def _subfolders(self, where: str, prefix: str) -> list[tuple[int, str]]:
+        """Number and path of the folders ``<prefix><number>`` below a folder."""
+        names = [status.getPath().getName() for status in self._fs.listStatus(self._path_cls(where)) if status.isDirectory()]
+        return [(int(own.removeprefix(prefix)), f"{where}/{own}") for own in names if own.startswith(prefix)]
+
+    def _contents(self, name: str) -> tuple[int | None, dict[int, str], list[str]]:
+        """Range width, folder of each range by its lower bound, and folders that aren't split."""
         committed = [own for _, own, done in self._folders(name) if done]
         versions = [place for place, own in enumerate(committed) if own.startswith("v")]
-        return [f"{self.root}/{name}/{own}" for own in committed[versions[-1] :]] if versions else []
+        width, ranges, whole = None, {}, []
+        for own in committed[versions[-1] :] if versions else []:
+            where = f"{self.root}/{name}/{own}"
+            split = self._subfolders(where, "width=")
+            for width, below in split:
+                ranges.update(self._subfolders(below, "low="))
+            whole += [] if split else [where]
+        return width, ranges, whole
+
+    def ranges(self, name: str) -> tuple[int | None, dict[int, str]]:
+        """Width of the ranges a table is split into and the folder of each; None and nothing if it isn't split."""
+        return self._contents(name)[:2]
+
+    def locations(self, name: str) -> list[str]:
+        """Folders of the current contents. Empty for no table."""
+        _, ranges, whole = self._contents(name)
+        return [*whole, *ranges.values()]
 
     def size_bytes(self, name: str) -> int:
         """Bytes on storage of the current contents (0 for no table)."""
@@ -74,13 +106,21 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(*where)
 
-    def _write(self, name: str, df: DataFrame, kind: str) -> str:
+    def _write(self, name: str, df: DataFrame, kind: str, split_by=()) -> str:
         number = max((number for number, *_ in self._folders(name)), default=0) + 1
         target = f"{self.root}/{name}/{kind}{number:08d}"
-        df.write.mode("errorifexists").parquet(target)
+        df.write.mode("errorifexists").partitionBy(*split_by).parquet(target)
         self._written.add(target)
         return target
 
+    def replace_ranges(self, name: str, df: DataFrame, whole: bool = False) -> str:
+        """Write the ranges that ``df`` holds, named by its columns ``width`` and ``low``.
+
+        They take the place of the same ranges, or with ``whole`` of the whole
+        table. A range can't be emptied otherwise.
+        """
+        return self._write(name, df, "v" if whole else "p", ("width", "low"))
+
     def replace(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as the next version and make it current."""
         return self._write(name, df, "v")
@@ -89,12 +129,28 @@ class TableStore:
         """Add the rows of ``df`` to the table (a new one if none)."""
         return self._write(name, df, "a" if self.exists(name) else "v")
 
+    def written_tables(self) -> list[str]:
+        """Tables that this store object wrote to."""
+        return sorted({where.removeprefix(f"{self.root}/").rsplit("/", 1)[0] for where in self._written})
+
+    def drop(self, name: str) -> None:
+        """Remove all that this store object wrote of the table."""
+        for where in [w for w in self._written if w.startswith(f"{self.root}/{name}/")]:
+            self._fs.delete(self._path_cls(where), True)
+            self._written.discard(where)
+
     def clean_up(self, name: str) -> None:
         """Remove what this store wrote of the table and later versions replaced.
 
         Frames read before the last switch can't be read any more after it.
         """
-        current = set(self.locations(name))
-        for where in [w for w in self._written if w.startswith(f"{self.root}/{name}/") and w not in current]:
-            self._fs.delete(self._path_cls(where), True)
-            self._written.discard(where)
+        current = self.locations(name)
+        for where in [w for w in self._written if w.startswith(f"{self.root}/{name}/")]:
+            if not any(f"{own}/".startswith(f"{where}/") for own in current):
+                self._fs.delete(self._path_cls(where), True)
+                self._written.discard(where)
+                continue
+            for _, below in self._subfolders(where, "width="):
+                for _, part in self._subfolders(below, "low="):
+                    if part not in current:
+                        self._fs.delete(self._path_cls(part), True)
