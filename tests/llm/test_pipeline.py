@@ -9,7 +9,7 @@ def test_stages_keep_the_columns_and_narrow_the_corpus(spark, odd_dir):
     for _, stage in corpus_pipeline.STAGES[:3]:
         left = spark.createDataFrame(stage(spark, docs, odd_dir).collect(), docs.schema)
         assert left.columns == columns and 0 < left.count() <= docs.count()
-        assert left.agg({"n_chars": "sum"}).first()[0] < docs.agg({"n_chars": "sum"}).first()[0]
+        assert left.selectExpr("sum(length(text))").first()[0] < docs.selectExpr("sum(length(text))").first()[0]
         docs = left
 
 

@@ -29,7 +29,7 @@ def test_statistics_equal_plain_ones(documents, rows):
 def test_outliers_are_rejected_and_others_kept(spark, mid_dir):
     clean = spark.read.parquet(f"{mid_dir}/documents.parquet").join(spark.read.parquet(f"{mid_dir}/labels.parquet").where("quality = 1"), "doc_id")
     clean = clean.where("lang = 'en'").select("doc_id", "text", "lang", F.lit("one").alias("source"))
-    junk = clean.where("doc_id % 20 = 0").select((-F.col("doc_id") - 1).alias("doc_id"), F.regexp_replace("text", " ", "#*$ ").alias("text"), "lang", "source")
+    junk = clean.where("doc_id % 20 = 0").select((-F.col("doc_id") - 1).alias("doc_id"), F.replace("text", F.lit(" "), F.lit("#*$ ")).alias("text"), "lang", "source")
     judged = judge_quality(clean.union(junk)).where("NOT base_failed")
     shares = {r.junk: r.kept for r in judged.groupBy((F.col("doc_id") < 0).alias("junk")).agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
     assert shares[False] > 0.99 and shares[True] == 0
