@@ -300,12 +300,13 @@ def append_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def replace_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Truncate-and-load: the target holds the newest order extract in place of the one before."""
+    """Truncate-and-load: each order extract in turn takes the place of the target's contents."""
     wh = Warehouse.fresh(spark, "orders-replace")
     orders = read_table(spark, source_dir, "shop_orders")
-    times = orders.select(schemas.EXTRACTED_AT).distinct().orderBy(F.desc(schemas.EXTRACTED_AT)).limit(2).collect()
-    for row in reversed(times):
+    # One short row for each extract.
+    for row in orders.select(schemas.EXTRACTED_AT).distinct().orderBy(schemas.EXTRACTED_AT).collect():
         wh.store.replace("orders_latest", orders.where(F.col(schemas.EXTRACTED_AT) == F.lit(row[0])))
+        wh.store.clean_up("orders_latest")
     return wh.read("orders_latest", schemas.ORDERS.source_schema)
 
 
