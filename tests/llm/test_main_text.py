@@ -37,6 +37,33 @@ def test_wrappers_of_the_page_stay(wrapper, holder):
     assert main_text(f"<{holder}><{wrapper}>{beside}{PARAGRAPHS}</{end}></{holder}>") == ARTICLE
 
 
+FOREIGN = "comment-body commentlist reader-comments ad-slot ad-container adsbygoogle gdpr-cookie-notice social-icons related-content promo-card sidebar-inner".split()
+
+
+@pytest.mark.parametrize("name", [*FOREIGN, "readerComments", "wide ad_slot_2"])
+def test_adverts_notices_and_comments_are_dropped(name):
+    other = f"<div class='{name}'><p>Something else, of no interest here, is told.</p></div>"
+    assert main_text(f"<article>{PARAGRAPHS}{other}</article>") == ARTICLE
+    assert main_text(f"<body><div>{PARAGRAPHS}</div>{other}</body>") == ARTICLE
+    assert main_text(f"<body><div id=text>{PARAGRAPHS}{other}</div></body>") == ARTICLE
+
+
+def test_comments_longer_than_the_article_are_dropped():
+    assert main_text(f"<div><p>{INTRODUCTION}.</p></div><ol class=commentlist>{PARAGRAPHS}</ol>") == f"{INTRODUCTION}."
+
+
+@pytest.mark.parametrize("name", ["has-comments", "no-ads", "ad-free", "commentary", "addition", "comments-open", "headlines"])
+def test_names_that_only_sound_alike_stay(name):
+    assert main_text(f"<article>{PARAGRAPHS}<div class={name}><p>More of it.</p></div></article>") == f"{ARTICLE}\nMore of it."
+
+
+def test_unclosed_tags_take_time_in_proportion():
+    words = [f"w{i}" for i in range(100_000)]
+    assert main_text("".join(f"<b>{word} " for word in words)) == " ".join(words)
+    assert main_text("".join(f"<b>{word} </i>" for word in words)) == " ".join(words)
+    assert main_text("<p>" + "".join(f"<a>{word} " for word in words) + "<p>end") != ""
+
+
 def test_comments_beside_an_article_are_dropped():
     assert main_text(f"<article><p>Short.</p></article><div id=comments><article>{PARAGRAPHS}</article></div>") == "Short."
 

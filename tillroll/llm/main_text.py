@@ -11,6 +11,7 @@ headings or loose text, or hold text of their own that is hardly links.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -36,22 +37,47 @@ ASIDE = re.compile(
     r"|menu|nav|navigation|navbar|sidebar|footer|header|masthead|related|recommended|share|sharing|social|subscribe|widget|toolbar|pagination|pager)"
     r"(?:[-_](?:ads?|banner|bar|box|block|buttons?|links?|list|items?|menu|nav|notice|posts?|articles?|section|area|form|signup|widget|left|right|top|bottom|\d+))*(?:$|\s)"
 )
+#: Words that mark adverts, comments and the like wherever they stand in a name, as in ad-slot or reader-comments.
+#: Such elements never wrap the article.
+TELLING = re.compile(
+    r"(?:ads?|adsby[a-z]+|adverts?|advertis[a-z]+|adsense|sponsor[a-z]*|promos?|promot(?:ed|ions?)|comments?|comment(?:list|body|box|form|area|section|ers?|thread)s?|disqus"
+    r"|cookies?|gdpr|consent|newsletters?|related|recommended|recommendations|social|sharing|subscribe|subscription|breadcrumbs?|popup|modal)"
+)
+#: Words that mark what often stands beside the article, but may also wrap it.
+PLACED = frozenset("sidebar sidebars navbar navigation".split())
+#: A name with one of these words tells what the element has or lacks, not what it is.
+HAVING = frozenset("has no not with without free enabled disabled open closed off".split())
 SIBLING_SHARE = 0.2
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 #: A sibling with this many characters is text, if less than this share of it is links; a shorter one must be sentences without links.
 SIBLING_CHARS, SIBLING_LINKS = 80, 0.25
 
 
+def _words_of_names(names: str) -> Iterator[str]:
+    """The words of every class and id that says what its element is."""
+    for name in names.split():
+        words = re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1-\2", name).lower())
+        if HAVING.isdisjoint(words):
+            yield from words
+
+
 class Node:
-    """An element of the page: its texts and elements in order, and its points."""
+    """An element of the page: its texts and elements in order, and its points.
+
+    ``block`` is the element or, for inline ones, the block around it;
+    ``linked`` tells whether a link stands between the two.
+    """
 
-    __slots__ = ("tag", "parent", "parts", "points", "dropped", "beside")
+    __slots__ = ("tag", "parent", "parts", "points", "dropped", "beside", "foreign", "block", "linked")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.parts: list[Node | str] = []
         self.points = 0.0
-        self.beside = False
+        self.beside = self.foreign = False
+        inline = tag in INLINE and parent is not None
+        self.block: Node = parent.block if inline else self
+        self.linked: bool = inline and (tag == "a" or parent.linked)
 
 
 class _Tree(HTMLParser):
@@ -59,6 +85,7 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", None, False)
         self.nodes = [self.root]  # each after its parent
+        self.open: Counter[str] = Counter()  # elements around the current place
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
@@ -71,19 +98,30 @@ class _Tree(HTMLParser):
             self._close_open("p", ("article", "section", "div", "td", "body"))
         if tag in ENDED_BY_LIKE:
             self._close_open(tag, ("ul", "ol", "dl", "table", "select"))
-        named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
+        named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         node = Node(tag, self.at, self.at.dropped or tag in DROPPED)
-        node.beside = not node.dropped and (tag in BESIDE or (tag not in WHOLE and ASIDE.search(named) is not None))
+        if not node.dropped and named and tag not in WHOLE:
+            words = list(_words_of_names(named))
+            node.foreign = any(TELLING.fullmatch(word) for word in words)
+            node.beside = node.foreign or not PLACED.isdisjoint(words) or ASIDE.search(named.lower()) is not None
+        node.beside = node.beside or not node.dropped and tag in BESIDE
         if not node.dropped:
             self.nodes.append(node)
         self.at.parts.append(node)
         self.at = node
+        self.open[tag] += 1
+
+    def _close(self, node: Node) -> None:
+        """End an element and all that is open in it."""
+        while self.at is not node.parent:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
 
     def _close_open(self, tag: str, within: tuple[str, ...]) -> None:
         node = self.at
-        while node.parent is not None and node.tag not in within:
+        while self.open[tag] and node.parent is not None and node.tag not in within:
             if node.tag == tag:
-                self.at = node.parent
+                self._close(node)
                 return
             node = node.parent
 
@@ -92,9 +130,9 @@ class _Tree(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         node = self.at
-        while node.parent is not None:
+        while self.open[tag] and node.parent is not None:
             if node.tag == tag:
-                self.at = node.parent
+                self._close(node)
                 return
             node = node.parent
 
@@ -107,7 +145,8 @@ def _drop_what_is_beside(nodes: list[Node]) -> None:
     """Drop the elements beside the article, but not those that wrap it.
 
     An element wraps the article if it holds an article or main element or
-    most of the page's text, and there is no article elsewhere.
+    most of the page's text, and there is no article elsewhere. Adverts and
+    comments don't wrap it, however long they are.
     """
     if not any(node.beside for node in nodes):
         return
@@ -136,7 +175,7 @@ def _drop_what_is_beside(nodes: list[Node]) -> None:
             around = inner[node]
             elsewhere = free - {outer[node]} if len(free) < 2 else free
             enough = around is not None and around not in covered and chars[around] >= chars[node] > 0
-            node.dropped = bool(elsewhere) or enough or not (node in holds or 2 * chars[node] > total)
+            node.dropped = bool(elsewhere) or enough or not (node in holds or 2 * chars[node] > total and not node.foreign)
 
 
 def _walk(root: Node) -> Iterator[tuple[Node, str, bool]]:
@@ -166,14 +205,11 @@ def _blocks(root: Node) -> list[tuple[Node, str, int]]:
     """Blocks of text below an element: the block's element, its text, and how much of it is links."""
     found: list[tuple[Node, list[str], int]] = []
     for node, text, breaks in _walk(root):
-        linked, block = False, node
-        while block.tag in INLINE and block is not root and block.parent is not None:
-            linked, block = linked or block.tag == "a", block.parent
         if breaks:
-            found.append((block, [], 0))
+            found.append((node.block, [], 0))
         owner, texts, links = found[-1]
         texts.append(text)
-        found[-1] = (owner, texts, links + len(text) * linked)
+        found[-1] = (owner, texts, links + len(text) * node.linked)
     joined = ((node, " ".join("".join(texts).split()), links) for node, texts, links in found)
     return [block for block in joined if block[1]]
 
@@ -207,7 +243,11 @@ def _belongs(sibling: Node, blocks: list[tuple[Node, str, int]], enough: float)
 
 
 def main_text(html: str | None) -> str:
-    """The article of a page, one line for each block of text; empty if there is none."""
+    """The article of a page, one line for each block of text; empty if there is none.
+
+    A ``header`` element goes also within an article, with what stands in it.
+    Of several articles side by side, the one with the most points is returned.
+    """
     if not html:
         return ""
     last = html.rfind("<")
