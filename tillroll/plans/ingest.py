@@ -93,20 +93,48 @@ def merge_into(
     try:
         small = at_most is not None and at_most <= BROADCAST_SOURCE_ROWS or small_enough_to_broadcast(source)
         value = F.expr(along or keys[0])
-        width, whole = _range_width(wh, name, target, value)
-        if not whole:
-            touched = {row["low"] for row in source.select(range_columns(value, width)[1]).distinct().collect()}
-            folders = [where for low, where in wh.store.ranges(name)[1].items() if low in touched]
-            target = wh.spark.read.schema(schema).parquet(*folders) if folders else wh.spark.createDataFrame([], schema)
+        target, width, touched = _touched(wh, name, target, source, value)
         merged = upsert(target, source, keys, insert_only, broadcast_source=small, mark=MARK)
         split = merged.select("*", *range_columns(value, width)).hint("rebalance", "low")
-        return _commit(wh, name, schema, split, lambda table: wh.store.replace_ranges(name, table, whole), ("width", "low"))
+        return _commit(wh, name, schema, split, lambda table: wh.store.replace_ranges(name, table, width, touched), ("width", "low"))
     except Exception as error:
         raise _named(error, name) from error
     finally:
         source.unpersist()
 
 
+def _touched(wh: Warehouse, name: str, target: DataFrame, source: DataFrame, value) -> tuple[DataFrame, int, set[int] | None]:
+    """What a write has to read of a table: the ranges that source rows fall into, or all of it to split it anew.
+
+    Returns these rows, the width of the ranges and their lower bounds, None
+    for the whole table.
+    """
+    width, whole = _range_width(wh, name, target, value)
+    if whole:
+        return target, width, None
+    # At most one number for each range.
+    touched = {row["low"] for row in source.select(range_columns(value, width)[1]).distinct().collect()}
+    folders = [where for low, where in wh.store.ranges(name)[1].items() if low in touched]
+    read = wh.spark.read.schema(target.schema).parquet(*folders) if folders else wh.spark.createDataFrame([], target.schema)
+    return read, width, touched
+
+
+def replace_rows(wh: Warehouse, name: str, keys: DataFrame, fresh: DataFrame, key: str) -> None:
+    """Put ``fresh`` in place of all rows of a stored table that have one of the keys.
+
+    A key may have any number of rows before and after. Of a large table only
+    the ranges that hold a key are written.
+    """
+    target = wh.read(name)
+    if wh.store.size_bytes(name) < wh.range_bytes:
+        wh.store.replace(name, target.join(keys, key, "left_anti").unionByName(fresh))
+        return
+    target, width, touched = _touched(wh, name, target, keys, F.col(key))
+    if touched is None or touched:
+        left = target.join(keys, key, "left_anti").unionByName(fresh)
+        wh.store.replace_ranges(name, left.select("*", *range_columns(F.col(key), width)).hint("rebalance", "low"), width, touched)
+
+
 def _range_width(wh: Warehouse, name: str, target: DataFrame, value) -> tuple[int, bool]:
     """Width of a table's ranges, and whether the table has to be split anew.
 

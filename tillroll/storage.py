@@ -106,20 +106,28 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(*where)
 
-    def _write(self, name: str, df: DataFrame, kind: str, split_by=()) -> str:
+    def _next(self, name: str, kind: str) -> str:
         number = max((number for number, *_ in self._folders(name)), default=0) + 1
         target = f"{self.root}/{name}/{kind}{number:08d}"
-        df.write.mode("errorifexists").partitionBy(*split_by).parquet(target)
         self._written.add(target)
         return target
 
-    def replace_ranges(self, name: str, df: DataFrame, whole: bool = False) -> str:
-        """Write the ranges that ``df`` holds, named by its columns ``width`` and ``low``.
+    def _write(self, name: str, df: DataFrame, kind: str) -> str:
+        target = self._next(name, kind)
+        df.write.mode("errorifexists").parquet(target)
+        return target
+
+    def replace_ranges(self, name: str, df: DataFrame, width: int, touched: set[int] | None = None) -> str:
+        """Write the rows of ``df``, with their ranges in its columns ``width`` and ``low``.
 
-        They take the place of the same ranges, or with ``whole`` of the whole
-        table. A range can't be emptied otherwise.
+        They take the place of the touched ranges, or of the whole table if
+        none are named. A touched range without a row is empty from then on.
         """
-        return self._write(name, df, "v" if whole else "p", ("width", "low"))
+        target = self._next(name, "v" if touched is None else "p")
+        for low in touched or ():
+            self._fs.mkdirs(self._path_cls(f"{target}/width={width}/low={low}"))
+        df.write.mode("append").partitionBy("width", "low").parquet(target)
+        return target
 
     def replace(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as the next version and make it current."""
