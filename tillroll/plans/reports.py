@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.keys import surrogate_key
 from tillroll.plans.ingest import load_campaigns, load_relational, load_weather
 from tillroll.plans.refresh import build_marts
 from tillroll.plans.warehouse import Warehouse
@@ -114,3 +115,23 @@ def product_history(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "product-history")
     wh.store.replace("product_history", product_versions(read_table(spark, source_dir, "shop_products")))
     return wh.read("product_history")
+
+
+def at_list_price(sales: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each sale beside its product's list price at the time of the order.
+
+    A product's versions are gathered into one short list first, so a sale
+    meets one row and picks its version there, also if a tenth of all sales
+    are of one product.
+    """
+    line = F.array_sort(F.collect_list(F.struct("valid_from", F.col("unit_price").alias("price"))))
+    lists = versions.groupBy("product_id").agg(line.alias("line")).withColumn("product_key", surrogate_key("product_id"))
+    known = F.filter("line", lambda version: version["valid_from"] <= F.col("order_date"))
+    priced = sales.join(lists, "product_key", "left").withColumn("list_price", F.try_element_at(known, F.lit(-1))["price"])
+    discount = ((F.col("list_price") - F.col("unit_price")) * F.col("quantity")).cast("decimal(38,2)")
+    return priced.select("order_item_id", "order_id", "product_id", "order_date", "quantity", "unit_price", "list_price", discount.alias("discount"))
+
+
+def sales_at_list_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The discount given on every sale, against the list price of its time."""
+    return at_list_price(report_marts(spark, source_dir)["sales"], product_versions(read_table(spark, source_dir, "shop_products")))
