@@ -4,7 +4,7 @@ from hashlib import sha256
 
 from pyspark.sql import functions as F
 
-from tillroll.llm.repeated_passages import cut_repeated_passages, remove_repeated_passages
+from tillroll.llm.repeated_passages import cut_repeated_passages, remove_repeated_passages, repeated_factors
 
 
 def expected(rows):
@@ -26,6 +26,17 @@ def test_cuts_every_window_of_an_earlier_document(documents, rows):
     assert found == expected(rows)
 
 
+def test_factors_are_the_longest_stretches_of_an_earlier_document(documents, rows):
+    texts = {doc_id: (text or "").split() for doc_id, text, *_ in rows}
+    found = {r.cut_id: r.factors for r in repeated_factors(documents).collect()}
+    assert [tuple(f) for f in found[13]] == [(0, 300, 10, 0)]  # a whole copy is one factor
+    for doc_id, factors in found.items():
+        for f in factors:
+            words, source = texts[doc_id], texts[f.source_id]
+            assert f.source_id < doc_id and f.length >= 50
+            assert words[f.start : f.start + f.length] == source[f.source_start : f.source_start + f.length]
+
+
 def test_cut_documents_keep_their_columns(documents):
     left = {r.doc_id: r for r in cut_repeated_passages(documents).collect()}
     assert set(left[10].asDict()) == set(documents.columns)

@@ -1,17 +1,18 @@
-"""Remove passages that an earlier document already holds, by an exact join of word windows.
-
-Every word that lies in a 50-word window which some document with a smaller id
-also holds is cut; what lies between such stretches is kept. The windows of a
-stretch may come from different documents.
-
-Windows are joined in two steps, so that only text which really recurs is
-looked up word by word:
-
-1. Every 50-word window has an anchor, the 16-word block in it with the least
-   hash. Equal windows have equal anchors, and neighbouring windows mostly
-   share theirs, so about one block in 18 words enters the index.
-2. Windows whose anchor occurs in an earlier document are compared as a whole.
-   That settles exactly where repeated stretches begin and end.
+"""Remove passages that an earlier document already holds, by parsing documents into factors.
+
+A factor is a stretch of a document that also stands in an earlier one: its
+first word, its length, the source document and the first word there. Every
+word in a factor of 50 words or more is cut; what lies between is kept.
+
+1. Index: every 50-word window has an anchor, the 16-word block in it with the
+   least hash. Equal windows have equal anchors, and neighbouring windows
+   mostly share theirs, so about one block in 18 words enters the index.
+2. Match: only windows whose anchor stands in an earlier document are looked
+   up, all documents' at once. Each gets the first document that holds it.
+3. Parse: from its first match, a factor is extended word by word as long as
+   the next window continues in the same source. Where it doesn't, the next
+   factor begins with the window across the boundary, so factors overlap there
+   and no repeated window is lost.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tillroll.llm.tables import in_short_batches, read_table
+from tillroll.llm.tables import in_short_batches, read_table, stored
 from tillroll.llm.words import Words, bytes_of, mix, runs_of_words
 
 WINDOW_WORDS = 50
@@ -78,18 +79,37 @@ def _window_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             )
 
 
-def repeated_windows(texts: DataFrame) -> DataFrame:
-    """For each document the first words of its windows that an earlier document holds.
+def _factor_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Extend the matches of each document into factors."""
+    for batch in batches:
+        matches = batch.column(2)
+        start, source, there = (matches.flatten().field(k).to_numpy() for k in range(3))
+        row = np.repeat(np.arange(len(batch)), matches.value_lengths().to_numpy())
+        order = np.lexsort((start, row))
+        row, start, source, there = row[order], start[order], source[order], there[order]
+        goes_on = (row[1:] == row[:-1]) & (start[1:] == start[:-1] + 1) & (source[1:] == source[:-1]) & (there[1:] == there[:-1] + 1)
+        first = np.flatnonzero(np.concatenate([[True], ~goes_on])) if len(row) else np.zeros(0, np.int64)
+        last = np.append(first[1:], len(row)) - 1
+        factors = pa.StructArray.from_arrays(
+            [pa.array(start[first]), pa.array(start[last] - start[first] + np.int32(WINDOW_WORDS)), pa.array(source[first]), pa.array(there[first])],
+            names=["start", "length", "source_id", "source_start"],
+        )
+        bounds = pa.array(np.searchsorted(row[first], np.arange(len(batch) + 1)).astype(np.int32))
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.ListArray.from_arrays(bounds, factors)], names=["cut_id", "cut_version", "factors"])
+
+
+def repeated_factors(texts: DataFrame) -> DataFrame:
+    """The factors of every document that has some, each with its place in an earlier document.
 
-    Takes ``(doc_id, text)`` and returns ``cut_id, cut_version, cut_starts`` for
-    documents with at least one such window. The version is a hash of the text,
-    which tells apart different texts under one id. The smallest document of each anchor and window
-    is found by aggregation before the shuffle, so passages that very many
-    documents share stay small.
+    Takes ``(doc_id, text)`` and returns ``cut_id, cut_version, factors``. The
+    version is a hash of the text, which tells apart different texts under one
+    id. The first document of each anchor and window is found by aggregation
+    before the shuffle and stored, so that Spark can split the join where very
+    many documents share a passage.
     """
     texts = in_short_batches(texts).select("doc_id", "text", F.xxhash64("text").alias("version"))
     anchors = texts.mapInArrow(_anchor_batches, "doc_id long, version long, anchor long")
-    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest")).where("lowest < highest")
+    shared = stored(anchors.groupBy("anchor").agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest")).where("lowest < highest"))
     marked = (
         anchors.join(shared, "anchor").groupBy("doc_id", "version")
         .agg(
@@ -101,25 +121,27 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     recurring = texts.join(marked, ["doc_id", "version"])
     lent = recurring.where(F.size("lent") > 0).select("doc_id", "text", "lent", "version").mapInArrow(_window_batches, schema)
     borrowed = recurring.where(F.size("borrowed") > 0).select("doc_id", "text", "borrowed", "version").mapInArrow(_window_batches, schema)
-    reference = lent.groupBy("window").agg(F.min("doc_id").alias("source"))
-    found = borrowed.join(reference, "window").where("source < doc_id").groupBy("doc_id", "version").agg(F.collect_list("start").alias("starts"))
-    return found.toDF("cut_id", "cut_version", "cut_starts")
+    reference = stored(lent.groupBy("window").agg(F.min(F.struct(F.col("doc_id").alias("source"), F.col("start").alias("there"))).alias("held")).select("window", "held.*"))
+    match = F.struct("start", "source", "there")
+    found = borrowed.join(reference, "window").where("source < doc_id").groupBy("doc_id", "version").agg(F.collect_list(match).alias("matches"))
+    factor = "struct<start:int,length:int,source_id:long,source_start:int>"
+    return found.mapInArrow(_factor_batches, f"cut_id long, cut_version long, factors array<{factor}>")
 
 
-def _with_starts(docs: DataFrame) -> DataFrame:
-    """All rows of ``docs`` with the starts of their own text's repeated windows."""
-    found = repeated_windows(docs.where("doc_id IS NOT NULL").select("doc_id", "text"))
+def _with_factors(docs: DataFrame) -> DataFrame:
+    """All rows of ``docs`` with the factors of their own text."""
+    found = repeated_factors(docs.where("doc_id IS NOT NULL").select("doc_id", "text"))
     return docs.join(found, (F.col("doc_id") == F.col("cut_id")) & (F.xxhash64("text") == F.col("cut_version")), "left")
 
 
-def _without(text: bytes, starts: np.ndarray) -> tuple[int, int, bytes, bytes]:
-    """Word count, removed words, kept words joined by spaces, and the text without the repeated stretches."""
+def _without(text: bytes, starts: np.ndarray, lengths: np.ndarray) -> tuple[int, int, bytes, bytes]:
+    """Word count, removed words, kept words joined by spaces, and the text without its factors."""
     words = text.split()
     if not len(starts):
         return len(words), 0, b" ".join(words), text
     edge = np.zeros(len(words) + 1, dtype=np.int32)
     np.add.at(edge, starts, 1)
-    np.add.at(edge, starts + WINDOW_WORDS, -1)
+    np.add.at(edge, starts + lengths, -1)
     kept = np.cumsum(edge[:-1]) == 0
     _, parsed = next(runs_of_words(pa.array([text], pa.large_binary()).cast(pa.large_string())))
     begin = np.append(parsed.start, len(text))
@@ -131,9 +153,9 @@ def _without(text: bytes, starts: np.ndarray) -> tuple[int, int, bytes, bytes]:
 def _kept_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = bytes_of(batch.column(1))
-        data, starts = data.tobytes(), batch.column(2)
+        data, starts, lengths = data.tobytes(), batch.column(2), batch.column(3)
         rows = [
-            _without(data[offsets[i] : offsets[i + 1]], np.array(starts[i].as_py() or [], dtype=np.int64)) for i in range(len(batch))
+            _without(data[offsets[i] : offsets[i + 1]], *(np.array(own[i].as_py() or [], dtype=np.int64) for own in (starts, lengths))) for i in range(len(batch))
         ]
         total, removed, joined, left = zip(*rows) if rows else ((), (), (), ())
         yield pa.RecordBatch.from_arrays(
@@ -155,15 +177,16 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     reference. Other columns are ignored.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return _with_starts(texts).select("doc_id", "text", "cut_starts").mapInArrow(
+    return _with_factors(texts).select("doc_id", "text", "factors.start", "factors.length").mapInArrow(
         _kept_batches, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
     )
 
 
 @F.pandas_udf(StringType())
-def _left_text(texts: pd.Series, starts: pd.Series) -> pd.Series:
+def _left_text(texts: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.Series:
     return pd.Series(
-        [text if own is None or text is None else _without(text.encode(), np.asarray(own, dtype=np.int64))[3].decode() for text, own in zip(texts, starts)], dtype=object
+        [text if own is None or text is None else _without(text.encode(), np.asarray(own, dtype=np.int64), np.asarray(long, dtype=np.int64))[3].decode() for text, own, long in zip(texts, starts, lengths)],
+        dtype=object,
     )
 
 
@@ -171,11 +194,14 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     """The documents with their own columns, ``text`` and ``n_chars`` without repeated passages.
 
     Documents of which nothing is left are dropped; others that had no words
-    to begin with stay.
+    to begin with stay, and so do rows without an id.
     """
-    cut = _with_starts(docs).withColumn("text", _left_text("text", "cut_starts"))
-    left = cut.where(F.col("cut_starts").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    others = F.struct(*[name for name in docs.columns if name not in ("doc_id", "text")], F.lit(0).alias("none so far"))
+    found = _with_factors(docs.select("doc_id", "text", others.alias("others")))
+    cut = found.withColumn("text", _left_text("text", "factors.start", "factors.length"))
+    left = cut.where(F.col("factors").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    own = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast("long").alias("n_chars")}
+    return left.select(*[own.get(name, F.col("others").getField(name).alias(name)) for name in docs.columns])
 
 
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
