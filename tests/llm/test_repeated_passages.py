@@ -26,15 +26,16 @@ def test_cuts_every_window_of_an_earlier_document(documents, rows):
     assert found == expected(rows)
 
 
-def test_factors_are_the_longest_stretches_of_an_earlier_document(documents, rows):
+def test_factors_are_stretches_whose_windows_stand_in_their_source(documents, rows):
     texts = {doc_id: (text or "").split() for doc_id, text, *_ in rows}
     found = {r.cut_id: r.factors for r in repeated_factors(documents).collect()}
-    assert [tuple(f) for f in found[13]] == [(0, 300, 10, 0)]  # a whole copy is one factor
+    assert [tuple(f) for f in found[13]] == [(0, 300, 10)]  # a whole copy is one factor
     for doc_id, factors in found.items():
         for f in factors:
-            words, source = texts[doc_id], texts[f.source_id]
+            words, source = texts[doc_id][f.start : f.start + f.length], texts[f.source_id]
+            held = {tuple(source[i : i + 50]) for i in range(len(source) - 49)}
             assert f.source_id < doc_id and f.length >= 50
-            assert words[f.start : f.start + f.length] == source[f.source_start : f.source_start + f.length]
+            assert all(tuple(words[i : i + 50]) in held for i in range(f.length - 49))
 
 
 def test_cut_documents_keep_their_columns(documents):

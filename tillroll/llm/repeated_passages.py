@@ -1,8 +1,8 @@
 """Remove passages that an earlier document already holds, by parsing documents into factors.
 
-A factor is a stretch of a document that also stands in an earlier one: its
-first word, its length, the source document and the first word there. Every
-word in a factor of 50 words or more is cut; what lies between is kept.
+A factor is a stretch of a document, given by its first word, its length and a
+source: an earlier document that holds every 50-word window of it. Every word
+in a factor is cut; what lies between is kept.
 
 1. Index: every 50-word window has an anchor, the 16-word block in it with the
    least hash. Equal windows have equal anchors, and neighbouring windows
@@ -10,9 +10,9 @@ word in a factor of 50 words or more is cut; what lies between is kept.
 2. Match: only windows whose anchor stands in an earlier document are looked
    up, all documents' at once. Each gets the first document that holds it.
 3. Parse: from its first match, a factor is extended word by word as long as
-   the next window continues in the same source. Where it doesn't, the next
-   factor begins with the window across the boundary, so factors overlap there
-   and no repeated window is lost.
+   the next window has the same source. Where it doesn't, the next factor
+   begins with the window across the boundary, so factors overlap there and no
+   repeated window is lost.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tillroll.llm.tables import in_short_batches, read_table, stored
+from tillroll.llm.tables import in_short_batches, read_table
 from tillroll.llm.words import Words, bytes_of, mix, runs_of_words
 
 WINDOW_WORDS = 50
@@ -83,33 +83,31 @@ def _factor_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """Extend the matches of each document into factors."""
     for batch in batches:
         matches = batch.column(2)
-        start, source, there = (matches.flatten().field(k).to_numpy() for k in range(3))
+        start, source = (matches.flatten().field(k).to_numpy() for k in range(2))
         row = np.repeat(np.arange(len(batch)), matches.value_lengths().to_numpy())
         order = np.lexsort((start, row))
-        row, start, source, there = row[order], start[order], source[order], there[order]
-        goes_on = (row[1:] == row[:-1]) & (start[1:] == start[:-1] + 1) & (source[1:] == source[:-1]) & (there[1:] == there[:-1] + 1)
+        row, start, source = row[order], start[order], source[order]
+        goes_on = (row[1:] == row[:-1]) & (start[1:] == start[:-1] + 1) & (source[1:] == source[:-1])
         first = np.flatnonzero(np.concatenate([[True], ~goes_on])) if len(row) else np.zeros(0, np.int64)
         last = np.append(first[1:], len(row)) - 1
         factors = pa.StructArray.from_arrays(
-            [pa.array(start[first]), pa.array(start[last] - start[first] + np.int32(WINDOW_WORDS)), pa.array(source[first]), pa.array(there[first])],
-            names=["start", "length", "source_id", "source_start"],
+            [pa.array(start[first]), pa.array(start[last] - start[first] + np.int32(WINDOW_WORDS)), pa.array(source[first])], names=["start", "length", "source_id"]
         )
         bounds = pa.array(np.searchsorted(row[first], np.arange(len(batch) + 1)).astype(np.int32))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.ListArray.from_arrays(bounds, factors)], names=["cut_id", "cut_version", "factors"])
 
 
 def repeated_factors(texts: DataFrame) -> DataFrame:
-    """The factors of every document that has some, each with its place in an earlier document.
+    """The factors of every document that has some, each with the earlier document it stands in.
 
     Takes ``(doc_id, text)`` and returns ``cut_id, cut_version, factors``. The
     version is a hash of the text, which tells apart different texts under one
     id. The first document of each anchor and window is found by aggregation
-    before the shuffle and stored, so that Spark can split the join where very
-    many documents share a passage.
+    before the shuffle, so passages that very many documents share stay small.
     """
     texts = in_short_batches(texts).select("doc_id", "text", F.xxhash64("text").alias("version"))
     anchors = texts.mapInArrow(_anchor_batches, "doc_id long, version long, anchor long")
-    shared = stored(anchors.groupBy("anchor").agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest")).where("lowest < highest"))
+    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest")).where("lowest < highest")
     marked = (
         anchors.join(shared, "anchor").groupBy("doc_id", "version")
         .agg(
@@ -121,11 +119,9 @@ def repeated_factors(texts: DataFrame) -> DataFrame:
     recurring = texts.join(marked, ["doc_id", "version"])
     lent = recurring.where(F.size("lent") > 0).select("doc_id", "text", "lent", "version").mapInArrow(_window_batches, schema)
     borrowed = recurring.where(F.size("borrowed") > 0).select("doc_id", "text", "borrowed", "version").mapInArrow(_window_batches, schema)
-    reference = stored(lent.groupBy("window").agg(F.min(F.struct(F.col("doc_id").alias("source"), F.col("start").alias("there"))).alias("held")).select("window", "held.*"))
-    match = F.struct("start", "source", "there")
-    found = borrowed.join(reference, "window").where("source < doc_id").groupBy("doc_id", "version").agg(F.collect_list(match).alias("matches"))
-    factor = "struct<start:int,length:int,source_id:long,source_start:int>"
-    return found.mapInArrow(_factor_batches, f"cut_id long, cut_version long, factors array<{factor}>")
+    reference = lent.groupBy("window").agg(F.min("doc_id").alias("source"))
+    found = borrowed.join(reference, "window").where("source < doc_id").groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "source")).alias("matches"))
+    return found.mapInArrow(_factor_batches, "cut_id long, cut_version long, factors array<struct<start:int,length:int,source_id:long>>")
 
 
 def _with_factors(docs: DataFrame) -> DataFrame:
