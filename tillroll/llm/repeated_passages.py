@@ -101,12 +101,12 @@ def repeated_factors(texts: DataFrame) -> DataFrame:
     """The factors of every document that has some, each with the earlier document it stands in.
 
     Takes ``(doc_id, text)`` and returns ``cut_id, cut_version, factors``. The
-    version is a hash of the text, which tells apart different texts under one
-    id. The first document of each anchor and window is found by aggregation
+    version is a short hash of the text, which tells apart the few texts that
+    may share an id. The first document of each anchor and window is found by aggregation
     before the shuffle, so passages that very many documents share stay small.
     """
-    texts = in_short_batches(texts).select("doc_id", "text", F.xxhash64("text").alias("version"))
-    anchors = texts.mapInArrow(_anchor_batches, "doc_id long, version long, anchor long")
+    texts = in_short_batches(texts).select("doc_id", "text", F.hash("text").alias("version"))
+    anchors = texts.mapInArrow(_anchor_batches, "doc_id long, version int, anchor long")
     shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest")).where("lowest < highest")
     marked = (
         anchors.join(shared, "anchor").groupBy("doc_id", "version")
@@ -115,19 +115,19 @@ def repeated_factors(texts: DataFrame) -> DataFrame:
             F.collect_set(F.when(F.col("doc_id") > F.col("lowest"), F.col("anchor"))).alias("borrowed"),
         )
     )
-    schema = "doc_id long, version long, window long, start int"
+    schema = "doc_id long, version int, window long, start int"
     recurring = texts.join(marked, ["doc_id", "version"])
     lent = recurring.where(F.size("lent") > 0).select("doc_id", "text", "lent", "version").mapInArrow(_window_batches, schema)
     borrowed = recurring.where(F.size("borrowed") > 0).select("doc_id", "text", "borrowed", "version").mapInArrow(_window_batches, schema)
     reference = lent.groupBy("window").agg(F.min("doc_id").alias("source"))
     found = borrowed.join(reference, "window").where("source < doc_id").groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "source")).alias("matches"))
-    return found.mapInArrow(_factor_batches, "cut_id long, cut_version long, factors array<struct<start:int,length:int,source_id:long>>")
+    return found.mapInArrow(_factor_batches, "cut_id long, cut_version int, factors array<struct<start:int,length:int,source_id:long>>")
 
 
 def _with_factors(docs: DataFrame) -> DataFrame:
     """All rows of ``docs`` with the factors of their own text."""
     found = repeated_factors(docs.where("doc_id IS NOT NULL").select("doc_id", "text"))
-    return docs.join(found, (F.col("doc_id") == F.col("cut_id")) & (F.xxhash64("text") == F.col("cut_version")), "left")
+    return docs.join(found, (F.col("doc_id") == F.col("cut_id")) & (F.hash("text") == F.col("cut_version")), "left")
 
 
 def _without(text: bytes, starts: np.ndarray, lengths: np.ndarray) -> tuple[int, int, bytes, bytes]:
