@@ -82,9 +82,8 @@ def _window_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _factor_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Extend the matches of each document into factors."""
     for batch in batches:
-        matches = batch.column(2)
-        start, source = (matches.flatten().field(k).to_numpy() for k in range(2))
-        row = np.repeat(np.arange(len(batch)), matches.value_lengths().to_numpy())
+        start, source = (batch.column(k).flatten().to_numpy() for k in (2, 3))
+        row = np.repeat(np.arange(len(batch)), batch.column(2).value_lengths().to_numpy())
         order = np.lexsort((start, row))
         row, start, source = row[order], start[order], source[order]
         goes_on = (row[1:] == row[:-1]) & (start[1:] == start[:-1] + 1) & (source[1:] == source[:-1])
@@ -120,7 +119,9 @@ def repeated_factors(texts: DataFrame) -> DataFrame:
     lent = recurring.where(F.size("lent") > 0).select("doc_id", "text", "lent", "version").mapInArrow(_window_batches, schema)
     borrowed = recurring.where(F.size("borrowed") > 0).select("doc_id", "text", "borrowed", "version").mapInArrow(_window_batches, schema)
     reference = lent.groupBy("window").agg(F.min("doc_id").alias("source"))
-    found = borrowed.join(reference, "window").where("source < doc_id").groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "source")).alias("matches"))
+    # Two plain lists, filled row by row and so in the same order, take a third of the room of a list of pairs.
+    matches = F.collect_list("start").alias("starts"), F.collect_list("source").alias("sources")
+    found = borrowed.join(reference, "window").where("source < doc_id").groupBy("doc_id", "version").agg(*matches)
     return found.mapInArrow(_factor_batches, "cut_id long, cut_version int, factors array<struct<start:int,length:int,source_id:long>>")
 
 
