@@ -20,7 +20,6 @@ def stream_order_extracts(wh: Warehouse, landing_dir: str, checkpoint_dir: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         load_extracts(wh, spec, batch)
-        wh.store.clean_up(spec.raw)
 
     drain_folder(wh.spark, landing_dir, spec.source_schema, checkpoint_dir, handle, files_per_batch)
     return wh.read(spec.raw, spec.raw_schema)

@@ -20,7 +20,6 @@ def stream_weather_payloads(wh: Warehouse, landing_dir: str, checkpoint_dir: str
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         load_weather(wh, batch, orders)
-        wh.store.clean_up(WEATHER)
 
     drain_folder(wh.spark, landing_dir, schemas.WEATHER_PAYLOADS, checkpoint_dir, handle, files_per_batch=1)
     return wh.read(WEATHER, schemas.RAW_WEATHER)
