@@ -14,9 +14,9 @@ from tillroll.llm.mixing import mixed_documents
 from tillroll.llm.near_duplicates import near_duplicates
 from tillroll.llm.pieces import default_model, encode_documents
 from tillroll.llm.repeated_passages import cut_repeated_passages
-from tillroll.llm.tables import read_table, stored
+from tillroll.llm.tables import read_table
 from tillroll.operators.joins import broadcast_if_small
-from tillroll.session import run_folder
+from tillroll.session import run_folder, stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -68,6 +68,10 @@ def test_records_of_whole_objects(spark):
     files = spark.createDataFrame([("in/campaigns_20260101.csv", content), ("in/notes.txt", "x")], "file_key string, content string")
     rows = campaign_files.scan_campaign_csv(campaign_files.records(files)).orderBy("line_no").collect()
     assert [(r.campaign_id, r.campaign_name, r.spend) for r in rows] == [("1", 'two\nlines, "x"', None), ("12\r", '"' * 10_000, None)]
+    odd = "a\u001eb\u001b1\u001b0\u001b\u001e"
+    files = spark.createDataFrame([("in/campaigns_20260101.csv", f'campaign_name\n{odd}\n"{odd}\n"')], "file_key string, content string")
+    rows = campaign_files.scan_campaign_csv(campaign_files.records(files)).orderBy("line_no").collect()
+    assert [r.campaign_name for r in rows] == [odd, odd + "\n"]
     typed = spark.createDataFrame([("12\r",), ("12.0",)], "t string").select(integer_id("t"), money("t")).collect()
     assert typed[0] == (None, None) and typed[1][0] == 12
 

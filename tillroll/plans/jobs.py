@@ -235,7 +235,7 @@ def scan_campaign_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def union_batches(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All dated files, read one header layout at a time and combined by name."""
+    """The rows of all dated files, with each field under its name whatever the order of a file's columns."""
     return campaign_files.scan_campaign_csv(read_table(spark, source_dir, "campaign_lines"))
 
 

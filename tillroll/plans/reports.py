@@ -33,6 +33,11 @@ def _stores(marts: dict[str, DataFrame]) -> DataFrame:
     return marts["dim_stores"].select("store_id", "store_key", "store_name", "location_key").dropDuplicates(["store_id"])
 
 
+def sales_by_store(marts: dict[str, DataFrame]) -> DataFrame:
+    """The sales fact with each row's ``store_id``."""
+    return marts["fct_orders"].join(_stores(marts), "store_key")
+
+
 def fct_orders_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales by month, store and product category."""
     marts = report_marts(spark, source_dir)

@@ -79,13 +79,20 @@ def records(files: DataFrame) -> DataFrame:
     """The CSV records of whole objects ``(file_key, content)``, as ``line_no`` and ``line``.
 
     A record ends at a line break outside quotes. Text between two quotes is
-    every second part of the object once it is cut at its quotes.
+    every second part of the object once it is cut at its quotes. Record ends
+    are marked with a character that is escaped where the text itself holds it.
     """
-    end = "\u001e"
-    parts = F.split(F.regexp_replace("content", "^\ufeff", ""), '"', -1)
+    end, escape = "\u001e", "\u001b"
+    content = F.regexp_replace("content", "^\ufeff", "")
+    for plain, escaped in ((escape, "0"), (end, "1")):
+        content = F.replace(content, F.lit(plain), F.lit(escape + escaped))
+    parts = F.split(content, '"', -1)
     outside = F.transform(parts, lambda part, place: F.when(place % 2 == 0, F.regexp_replace(part, "\r?\n", end)).otherwise(part))
     lines = dated_lines(files).select("file_key", F.posexplode(F.split(F.array_join(outside, '"'), end, -1)).alias("place", "line"))
-    return lines.select("file_key", (F.col("place") + 1).cast("long").alias("line_no"), "line")
+    line = F.col("line")
+    for plain, escaped in ((end, "1"), (escape, "0")):
+        line = F.replace(line, F.lit(escape + escaped), F.lit(plain))
+    return lines.select("file_key", (F.col("place") + 1).cast("long").alias("line_no"), line.alias("line"))
 
 
 def newest_token(lines: DataFrame, cursor: str | None = None) -> str | None:
