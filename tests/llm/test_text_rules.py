@@ -70,6 +70,19 @@ def test_wrapped_and_short_license_notices(spark):
     assert all((r.score >= 0.8) == (r.labels != "") for r in found)
 
 
+def test_licenses_that_share_sentences(spark):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files
+    (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish,
+    distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so. THE SOFTWARE IS
+    PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, INCLUDING FITNESS FOR A PARTICULAR PURPOSE, OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+    boost = """Permission is hereby granted, free of charge, to any person or organization
+    obtaining a copy of the software and accompanying documentation covered by
+    this license (the "Software") to use, reproduce, display, distribute, execute, and transmit the Software"""
+    texts = [mit, " ".join(mit.split()), boost, " ".join(boost.split()), boost + " x" * 50 + mit]
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.labels for r in found] == ["mit", "mit", "boost", "boost", "boost,mit"]
+
+
 def test_no_documents(no_documents):
     assert judge_quality(no_documents).count() == 0
     assert scan_licenses(no_documents).count() == 0

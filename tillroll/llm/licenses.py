@@ -1,17 +1,17 @@
-"""License scans: exact phrases, and blocks of text that contain a license notice.
+"""License scans: exact phrases, and stretches of text that contain a license notice.
 
-A block is a line of text, or a short stretch of words that may run over line
-breaks, since notices are often wrapped. It matches a template when it holds at
-least 80 % of the template's distinct words. All matches are found without
-comparing every block with every template. Template words are ordered by how
-many lines of the corpus hold them, rarest first. Then
+A stretch is a run of words that may go over line breaks, since notices are
+often wrapped. It matches a template when it holds at least 80 % of the
+template's distinct words. All matches are found without comparing every
+stretch with every template. Template words are ordered by how many lines of
+the corpus hold them, rarest first. Then
 
-* prefix: a match must hold one of the template's first few, rare words;
-* length: a block with too few words can't match;
-* position: if a template's i-th word is the first that the block holds, at
-  most the words from there on can be shared.
+* prefix and position: a stretch whose rarest template word comes i-th can
+  share only the words from there on, so a match must hold one of the first few;
+* length: a stretch with too few template words can't match.
 
-Only blocks that pass are intersected with the template.
+Only stretches that pass are intersected with the template. Licenses borrow
+each other's sentences, so where matches overlap, the fullest one counts.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ from tillroll.llm.tables import in_short_batches, read_table
 from tillroll.llm.words import PUNCTUATION, Words, hash_words, runs_of_words
 
 CONTAINMENT = 0.8
-#: A stretch has this many words for each distinct word of the template. Whole paragraphs
-#: may be long enough to hold the common words of a notice by chance.
+#: A stretch has this many words for each distinct word of the template. Longer ones hold the
+#: common words of other notices by chance: the whole MIT text has nearly all words of the ISC notice.
 STRETCH = 2
 
 #: Phrases whose words must stand next to each other, with the license each names.
@@ -45,12 +45,17 @@ TEMPLATES = {
     "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
     "cc": "This work is licensed under a Creative Commons Attribution International License",
     "unlicense": "This is free and unencumbered software released into the public domain",
+    "boost": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license",
+    "zlib": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely",
+    "epl": "This program and the accompanying materials are made available under the terms of the Eclipse Public License",
 }
 
 #: Notices too short, or too like another license's, to be told by most of their words. These must stand as they are.
 NOTICES = {
     "cc": ("under CC BY", "under a CC BY", "under the CC BY", "CC BY-SA", "CC BY-NC", "CC BY-ND", "Creative Commons Attribution"),
     "lgpl": ("Lesser General Public License", "Library General Public License"),
+    "agpl": ("Affero General Public License",),
+    "boost": ("Boost Software License",),
 }
 
 
@@ -58,22 +63,22 @@ def _words_of_templates() -> np.ndarray:
     return np.unique(np.concatenate([hash_words(text) for text in TEMPLATES.values()]))
 
 
-def _block_of_words(words: Words) -> np.ndarray:
+def _line_of_words(words: Words) -> np.ndarray:
     """Number of the line that each word is in, over all texts of a run."""
     ends = np.union1d(np.flatnonzero(words.data == 10), words.offsets)
     return np.searchsorted(ends, words.start, side="right")
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many blocks of a task hold each word of the templates."""
+    """How many lines of a task hold each word of the templates."""
     wanted = _words_of_templates()
     total = np.zeros(len(wanted), dtype=np.int64)
     for batch in batches:
         for _, words in runs_of_words(batch.column(0), fold_case=True, separators=PUNCTUATION):
             place, here = _look_up(words.hashes(), wanted)
-            held = np.unique(np.stack([_block_of_words(words)[here], place[here]]), axis=1)
+            held = np.unique(np.stack([_line_of_words(words)[here], place[here]]), axis=1)
             total += np.bincount(held[1], minlength=len(wanted))
-    yield pa.RecordBatch.from_arrays([pa.array(wanted.view(np.int64)), pa.array(total)], names=["word", "blocks"])
+    yield pa.RecordBatch.from_arrays([pa.array(wanted.view(np.int64)), pa.array(total)], names=["word", "lines"])
 
 
 def _look_up(hashes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,19 +93,22 @@ def _look_up(hashes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.nda
     return place, here
 
 
-def _in_stretches(words: Words, hashes: np.ndarray, template: np.ndarray, need: int) -> Iterator[tuple[int, int]]:
-    """Text and number of template words of every stretch that holds enough of them."""
-    place, here = _look_up(hashes, np.sort(template))
+def _in_stretches(words: Words, hashes: np.ndarray, template: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, end and containment of every stretch that matches a template, given as word hashes, rarest first."""
+    need = ceil(CONTAINMENT * len(template) - 1e-9)
+    order = np.argsort(template)
+    place, here = _look_up(hashes, template[order])
     at = np.flatnonzero(here)
-    text = words.text[at]
+    rank, text = order[place[at]], words.text[at]
     stop = np.minimum(np.searchsorted(at, at + STRETCH * len(template)), np.searchsorted(text, text, side="right"))
-    begin = np.flatnonzero(stop - np.arange(len(at)) >= need)
+    rare = np.concatenate([[0], np.cumsum(rank <= len(template) - need)])
+    begin = np.flatnonzero((stop - np.arange(len(at)) >= need) & (rare[stop] > rare[:-1]))
     held = np.zeros(len(begin), dtype=np.int64)
     for word in range(len(template) if len(begin) else 0):
-        seen = np.concatenate([[0], np.cumsum(place[at] == word)])
+        seen = np.concatenate([[0], np.cumsum(rank == word)])
         held += seen[stop[begin]] > seen[begin]
-    enough = held >= need
-    yield from zip(text[begin[enough]].tolist(), held[enough].tolist())
+    begin, held = begin[held >= need], held[held >= need]
+    return at[begin], at[stop[begin] - 1] + 1, held / len(template)
 
 
 def _phrase_starts(words: Words, hashes: np.ndarray, phrase: np.ndarray) -> np.ndarray:
@@ -113,28 +121,14 @@ def _phrase_starts(words: Words, hashes: np.ndarray, phrase: np.ndarray) -> np.n
 
 
 def _contained(words: Words, hashes: np.ndarray, templates: list[tuple[str, np.ndarray]]) -> Iterator[tuple[int, str, float]]:
-    """Text, label and containment of every stretch and line that matches a template.
-
-    Templates are given as word hashes, rarest first.
-    """
-    blocks = _block_of_words(words)
-    for label, template in templates:
-        need = ceil(CONTAINMENT * len(template) - 1e-9)
-        prefix = np.sort(template[: len(template) - need + 1])
-        _, here = _look_up(hashes, prefix)
-        if not here.any():
-            continue
-        for text, held in _in_stretches(words, hashes, template, need):
-            yield text, label, held / len(template)
-        for block in np.unique(blocks[here]):
-            first, last = np.searchsorted(blocks, [block, block + 1])
-            if last - first < need:
-                continue
-            held = np.isin(template, hashes[first:last])
-            if len(template) - int(np.argmax(held)) < need:
-                continue
-            if held.sum() >= need:
-                yield int(words.text[first]), label, held.sum() / len(template)
+    """Text, label and containment of every stretch that matches a template, but for those that overlap a fuller match."""
+    fullest = np.zeros(len(hashes))
+    matches = [(label, *match) for label, template in templates for match in zip(*_in_stretches(words, hashes, template))]
+    for _, begin, end, containment in matches:
+        np.maximum(fullest[begin:end], containment, out=fullest[begin:end])
+    for label, begin, end, containment in matches:
+        if containment >= fullest[begin:end].max():
+            yield int(words.text[begin]), label, containment
 
 
 def _scan(templates: list[tuple[str, np.ndarray]]):
@@ -178,16 +172,16 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
 
     Returns ``doc_id, n_words``; ``n_base, first_word, last_word,
     base_labels`` for places where a known phrase stands; ``labels``, which
-    adds short notices and the templates contained in a block; and ``score``,
+    adds short notices and the templates contained in a stretch; and ``score``,
     1 for a phrase or short notice, else the greatest containment found. Case and punctuation don't count.
     Null texts have no words; repeated rows are scanned one by one; other
     columns are ignored.
     """
     texts = in_short_batches(docs).select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    counts = texts.select("text").mapInArrow(_count_batches, "word long, blocks long").groupBy("word").agg(F.sum("blocks")).collect()
-    blocks = {np.uint64(word % (1 << 64)): total for word, total in counts}
+    counts = texts.select("text").mapInArrow(_count_batches, "word long, lines long").groupBy("word").agg(F.sum("lines")).collect()
+    lines = {np.uint64(word % (1 << 64)): total for word, total in counts}
     templates = [
-        (label, np.array(sorted(set(hash_words(notice)), key=lambda w: (blocks.get(w, 0), int(w))), dtype=np.uint64)) for label, notice in TEMPLATES.items()
+        (label, np.array(sorted(set(hash_words(notice)), key=lambda w: (lines.get(w, 0), int(w))), dtype=np.uint64)) for label, notice in TEMPLATES.items()
     ]
     schema = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
     return texts.mapInArrow(_scan(templates), schema)
