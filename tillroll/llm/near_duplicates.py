@@ -23,9 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import setsketch
-from tillroll.llm.tables import in_short_batches, read_table
+from tillroll.llm.tables import components, in_short_batches, read_table
 from tillroll.llm.words import Words, mix, runs_of_words
-from tillroll.operators.components import components
 from tillroll.session import stored
 
 SHINGLE_WORDS = 5

@@ -1,10 +1,12 @@
-"""Small helpers that the text operators share: tables, batches and labelled samples."""
+"""Small helpers that the text operators share: tables, batches, labelled samples and components."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.session import stored
+
 #: Rows of an Arrow batch, which a task holds in memory several times.
 BATCH_ROWS = 1000
 
@@ -37,3 +39,33 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     usable = labels.where(~held_out()).select("doc_id", F.col(label).cast("int").alias("label"))
     chosen = [usable.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows) for value in (0, 1)]
     return docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """Connected components of a graph given as edges ``(a, b)`` of longs.
+
+    Returns ``node`` and ``component``, its smallest node, for every node on
+    an edge. Each turn points the neighbours of a node at the smallest of
+    them, first the larger ones, then the smaller ones, so that every
+    component ends as one star after about log(n) turns. Minima are
+    aggregated before the shuffle, so a node with very many edges is no
+    burden for one task.
+    """
+    links = edges.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
+    seen = None
+    while True:
+        both = links.union(links.select("b", "a"))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        lower = large.groupBy("a").agg(F.min("b").alias("least"))
+        links = stored(
+            large.join(lower, "a")
+            .select(F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("e"))
+            .select("e.a", "e.b").where("a <> b").distinct()
+        )
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
+        if state == seen:
+            break
+        seen = state
+    stars = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return stars.union(stars.select("component", "component").distinct())
