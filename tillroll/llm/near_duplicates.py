@@ -8,8 +8,8 @@
    and pairs at or above the threshold are links.
 4. The connected components of the links are the groups.
 
-Buckets and families of any size are cut into blocks, and pairs of blocks are
-separate groups of work that return at most one row for each member.
+Buckets and families of any size are cut into blocks. Each block meets a few
+representatives first; only members that these don't join meet all others.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ BAND_REGISTERS = 4
 CLOSE = 0.6
 #: Most members of a block, and most shingles of a block of a family, on average.
 BLOCK_MEMBERS, BLOCK_SHINGLES = 500, 400_000
+#: Representatives of a large key fill about one part in so many of a block.
+REPRESENTATIVES = 4
 
 
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -154,26 +156,58 @@ def _links_in_family(family: pd.DataFrame) -> pd.DataFrame:
     return _stars(family["node"].to_numpy(), *np.nonzero(100 * common.astype(np.float64) >= THRESHOLD_PERCENT * union))
 
 
-def _in_blocks(members: DataFrame, weight: Column, content: DataFrame, compare) -> DataFrame:
-    """Compare the members ``(key, node)`` of each key with one another, a block or two at a time.
+def _compared(dealt: DataFrame, content: DataFrame, compare) -> DataFrame:
+    """Links between the members that were dealt to the same piece of work."""
+    return stored(dealt.select("key", "pack", "piece", "node").join(content, "node").groupBy("pack", "piece").applyInPandas(compare, "a long, b long"))
 
-    ``content`` holds what is compared, by node. ``weight`` is a member's share of a block. Keys that fit in one block are
-    packed together. The members of a larger one are dealt over blocks, and
-    each pair of blocks is a piece of work, so that all pairs of members meet
-    and no task holds more than two blocks.
+
+def _connected(members: DataFrame, weight: Column, content: DataFrame, compare) -> DataFrame:
+    """Components of the links between members ``(key, node)`` of the same key.
+
+    ``content`` holds what is compared, by node. ``weight`` is a member's share
+    of a block. Keys that fit in one block are packed together. The members of
+    a larger one are dealt over blocks, and a few of them, the representatives,
+    go to every block. That joins most members of a group of copies, with work
+    that grows with their number alone. Only those still apart from the key's
+    largest component meet all others.
     """
-    groups = stored(members.groupBy("key").agg(F.sum(weight).alias("weight"), F.count("*").alias("members")).where("members > 1"))
-    packs = int(groups.where("weight <= 1").agg(F.sum("weight")).first()[0] or 0) + 1
-    blocks = groups.select("key", F.ceil("weight").cast("int").alias("blocks"))
-    last = F.col("blocks") - 1
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    pieces = F.transform(F.sequence(F.lit(0), last), lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
-    dealt = (
-        members.join(blocks, "key").withColumn("piece", F.explode(pieces))
-        .withColumn("pack", F.when(last == 0, F.pmod(F.xxhash64("key"), F.lit(packs))).otherwise(F.col("key")))
-    )
-    dealt = dealt.select("key", "pack", "piece", "node").join(content, "node")
-    return dealt.groupBy("pack", "piece").applyInPandas(compare, "a long, b long")
+    members = members.select("key", "node", weight.alias("weight"))
+    groups = stored(members.groupBy("key").agg(F.sum("weight").alias("weight"), F.count("*").alias("members")).where("members > 1"))
+    packed, heaviest = groups.agg(F.sum(F.when(F.col("weight") <= 1, F.col("weight"))), F.max("weight")).first()
+    blocks = F.col("blocks")
+    placed = members.join(groups.select("key", F.ceil("weight").cast("int").alias("blocks")), "key")
+    represents = (blocks > 1) & (F.pmod(F.xxhash64("node", F.lit("represents")), REPRESENTATIVES * blocks) == 0)
+    pieces = F.when(represents, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block("node", blocks)))
+    pack = F.when(blocks == 1, F.pmod(F.xxhash64("key"), F.lit(int(packed or 0) + 1))).otherwise(F.col("key"))
+    found = components(_compared(placed.withColumn("piece", F.explode(pieces)).withColumn("pack", pack), content, compare))
+    if heaviest is None or heaviest <= 1:
+        return found
+    missed = _compared(_still_apart(placed.where(blocks > 1), found), content, compare)
+    return found if missed.isEmpty() else components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(missed))
+
+
+def _block(node: str, blocks: Column) -> Column:
+    return F.pmod(F.xxhash64(node), blocks).cast("int")
+
+
+def _still_apart(placed: DataFrame, found: DataFrame) -> DataFrame:
+    """Pieces of work in which members outside a key's largest component meet one another and all its other members."""
+    known = stored(placed.join(found, "node", "left").select("key", "node", "weight", F.coalesce("component", "node").alias("component")))
+    sizes = known.groupBy("key", "component").agg(F.count("*").alias("members"))
+    largest = sizes.groupBy("key").agg(F.max(F.struct("members", "component")).alias("top")).select("key", F.col("top.component").alias("largest"))
+    marked = known.join(largest, "key").withColumn("apart", F.col("component") != F.col("largest"))
+    sides = marked.groupBy("key").agg(
+        F.ceil(F.sum(F.when(F.col("apart"), F.col("weight")))).cast("int").alias("apart_blocks"),
+        F.ceil(F.sum(F.when(~F.col("apart"), F.col("weight")))).cast("int").alias("joined_blocks"),
+    ).where("apart_blocks > 0")
+    apart, joined = F.col("apart_blocks"), F.col("joined_blocks")
+    ours, theirs = _block("node", apart), _block("node", joined)
+    # Blocks of joined members have the numbers -1, -2, ...
+    among = F.transform(F.sequence(F.lit(0), apart - 1), lambda other: F.struct(F.least(ours, other).alias("i"), F.greatest(ours, other).alias("j")))
+    across = F.transform(F.sequence(F.lit(0), joined - 1), lambda other: F.struct(ours.alias("i"), (-1 - other).alias("j")))
+    back = F.transform(F.sequence(F.lit(0), apart - 1), lambda other: F.struct(other.alias("i"), (-1 - theirs).alias("j")))
+    pieces = F.when(F.col("apart"), F.concat(among, across)).otherwise(back)
+    return marked.join(sides, "key").select("key", F.col("key").alias("pack"), F.explode(pieces).alias("piece"), "node")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -201,10 +235,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     )
     banded = nodes.select("node", F.explode(bands).alias("key"))
     content = nodes.select("node", "n_shingles", "registers")
-    families = components(stored(_in_blocks(banded, F.lit(1 / BLOCK_MEMBERS), content, _close_in_buckets)))
+    families = _connected(banded, F.lit(1 / BLOCK_MEMBERS), content, _close_in_buckets)
     relatives = stored(families.withColumnRenamed("component", "key").join(nodes.select("node", "n_shingles"), "node"))
     weight = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_MEMBERS))
-    links = components(stored(_in_blocks(relatives, weight, texts.withColumnRenamed("doc_id", "node"), _links_in_families)))
+    links = _connected(relatives, weight, texts.withColumnRenamed("doc_id", "node"), _links_in_families)
     classes = nodes.join(links, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component_id"))
     return (
         sketched.join(classes, ["set_a", "set_b"], "left")
