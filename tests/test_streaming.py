@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.oracle import as_multiset
@@ -16,8 +18,9 @@ from tillroll.streaming.orders import stream_order_extracts
 from tillroll.streaming.weather import stream_weather_payloads
 
 
-def _land(df, order_col, landing):
-    for value in [r[0] for r in df.select(order_col.alias("k")).distinct().orderBy("k").collect()]:
+def _land(df, order_col, landing, last_first=False):
+    values = sorted(r[0] for r in df.select(order_col.alias("k")).distinct().collect())
+    for value in reversed(values) if last_first else values:
         df.where(order_col == F.lit(value)).coalesce(1).write.mode("append").parquet(landing)
 
 
@@ -41,12 +44,36 @@ def test_order_stream_equals_replay(spark, odd_dir):
     assert as_multiset(got) == as_multiset(want)
 
 
+def test_order_stream_stopped_between_merge_and_cursor_equals_replay(spark, odd_dir):
+    """Extracts land latest first, and the first run stops before it stores its cursor."""
+    base = run_folder(spark, "test-stream-stop")
+    orders = spark.read.parquet(f"{odd_dir}/shop_orders.parquet")
+    _land(orders, F.date_format("extracted_at", "yyyy-MM"), f"{base}/landing", last_first=True)
+    wh = _wh(spark, base, odd_dir)
+
+    def stop(step, table):
+        if step == "merged":
+            raise RuntimeError("stopped by the test")
+
+    wh.on_step = stop
+    with pytest.raises(StreamingQueryException):
+        stream_order_extracts(wh, f"{base}/landing", f"{base}/checkpoint")
+    wh.on_step = None
+    got = stream_order_extracts(wh, f"{base}/landing", f"{base}/checkpoint").collect()
+    assert as_multiset(got) == as_multiset(ingest.ingest_orders(spark, odd_dir).collect())
+
+
 def test_weather_stream_equals_one_load(spark, small_dir):
+    """The later fetches land and are loaded first."""
     base = run_folder(spark, "test-stream-weather")
     payloads = spark.read.parquet(f"{small_dir}/weather_payloads.parquet")
-    _land(payloads, F.date_format("fetched_at", "yyyy-MM"), f"{base}/landing")
+    month = F.date_format("fetched_at", "yyyy-MM")
+    middle = sorted(r[0] for r in payloads.select(month).collect())[payloads.count() // 2]
     orders = spark.read.parquet(f"{small_dir}/shop_orders.parquet")
-    got = stream_weather_payloads(_wh(spark, base, small_dir), f"{base}/landing", f"{base}/checkpoint", orders)
+    wh = _wh(spark, base, small_dir)
+    for part in (payloads.where(month >= middle), payloads.where(month < middle)):
+        _land(part, month, f"{base}/landing", last_first=True)
+        got = stream_weather_payloads(wh, f"{base}/landing", f"{base}/checkpoint", orders)
     want = ingest.ingest_weather(spark, small_dir)
     cols = [c for c in want.columns if c != "_ingested_at"]
     assert as_multiset(got.select(cols).collect()) == as_multiset(want.select(cols).collect())
@@ -55,10 +82,12 @@ def test_weather_stream_equals_one_load(spark, small_dir):
 def test_campaign_stream_lets_later_files_win(spark, mid_dir):
     base = run_folder(spark, "test-stream-campaigns")
     lines = spark.read.parquet(f"{mid_dir}/campaign_lines.parquet")
-    _land(lines, F.col("file_key"), f"{base}/landing")
     wh = _wh(spark, base, mid_dir)
     start = wh.cursor("raw.marketing_campaigns")
-    got = stream_campaign_files(wh, f"{base}/landing", f"{base}/checkpoint").drop("_ingested_at").collect()
+    middle = sorted(r[0] for r in lines.select("file_key").distinct().collect())[-3]
+    for part in (lines.where(F.col("file_key") != middle), lines.where(F.col("file_key") == middle)):
+        _land(part, F.col("file_key"), f"{base}/landing", last_first=True)
+        got = stream_campaign_files(wh, f"{base}/landing", f"{base}/checkpoint").drop("_ingested_at").collect()
 
     table = [tuple(r) for r in lines.collect()]
     expected = {}

@@ -1,13 +1,12 @@
 """Loads driven by Structured Streaming file sources.
 
-Each stream reads files landed in a folder, one micro-batch per file by
-default, and hands every micro-batch to the same load the batch jobs use
-(``foreachBatch``). Progress is kept in a checkpoint below the session's
-shared folder, so a restarted stream skips files it has finished; a file whose
-batch was cut short is read again, and the load absorbs the repeat because
-rows at or above the cursor merge again without change.
+Each stream reads files landed in a folder and hands all that are new to the
+same load the batch jobs use (``foreachBatch``). Progress is kept in a
+checkpoint below the session's shared folder, so a restarted stream skips
+files it has finished; files whose batch was cut short are read again, and the
+loads absorb the repeat.
 
-The file source hands files over in the order they were landed (oldest
-modification time first), so files must be landed in extract, key or fetch
-order.
+The file source orders files by modification time, which says little about
+what they hold. So the loads go by the extract time, file key or fetch time in
+the rows instead.
 """

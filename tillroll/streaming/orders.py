@@ -1,4 +1,4 @@
-"""Order extracts as a stream: each landed extract is one incremental load."""
+"""Order extracts as a stream: newly landed extracts are one incremental load."""
 
 from __future__ import annotations
 
@@ -10,11 +10,15 @@ from tillroll.plans.warehouse import Warehouse
 from tillroll.streaming.runner import drain_folder
 
 
-def stream_order_extracts(wh: Warehouse, landing_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Load every landed order extract in order; return the raw orders table.
+def stream_order_extracts(wh: Warehouse, landing_dir: str, checkpoint_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Load every landed order extract; return the raw orders table.
 
     Each micro-batch runs the order load (cursor filter, upsert, cursor
-    advance), so the table ends equal to a replay of the same extracts.
+    advance), which replays its extracts in the order of their extract times,
+    so files may have landed in any order. ``files_per_batch`` bounds a
+    micro-batch; files must then have landed in that order. Of an extract that
+    lands after the load of a later one, only rows at or above the stored
+    cursor are merged; ``plans.reconcile`` finds the others.
     """
     spec = schemas.ORDERS
 

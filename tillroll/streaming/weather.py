@@ -1,8 +1,7 @@
-"""Weather payloads as a stream: each landed file of payloads is one load.
+"""Weather payloads as a stream: newly landed payloads are one load.
 
-Files are landed in fetch order, so a later micro-batch always holds later
-fetches and its rows replace earlier ones on (location, timestamp); within a
-batch the newest fetch wins. Rejected payloads of every batch are reported.
+The newest fetch of an hour wins, in whatever order the files land. Rejected
+payloads of every load are reported, those of repeated loads again.
 """
 
 from __future__ import annotations
@@ -12,14 +11,12 @@ from pyspark.sql import DataFrame
 from tillroll import schemas
 from tillroll.plans.ingest import WEATHER, load_weather
 from tillroll.plans.warehouse import Warehouse
-from tillroll.streaming.runner import drain_folder
+from tillroll.streaming.runner import drain_in_order
 
 
 def stream_weather_payloads(wh: Warehouse, landing_dir: str, checkpoint_dir: str, orders: DataFrame) -> DataFrame:
-    """Load every landed payload file in order; return the raw weather table."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        load_weather(wh, batch, orders)
-
-    drain_folder(wh.spark, landing_dir, schemas.WEATHER_PAYLOADS, checkpoint_dir, handle, files_per_batch=1)
+    """Load every landed payload file; return the raw weather table."""
+    drain_in_order(
+        wh.spark, landing_dir, schemas.WEATHER_PAYLOADS, checkpoint_dir, "fetched_at", lambda payloads: load_weather(wh, payloads, orders)
+    )
     return wh.read(WEATHER, schemas.RAW_WEATHER)
