@@ -113,7 +113,7 @@ def _neighbours(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _close_in_buckets(members: pd.DataFrame) -> pd.DataFrame:
     """Join nodes that share a bucket and whose registers make them close."""
-    members = members.sort_values("key", kind="stable")
+    members = members.sort_values(["key", "late", "node"])
     registers = np.frombuffer(b"".join(members["registers"]), dtype=np.uint16).reshape(len(members), -1)
     sizes, nodes = members["n_shingles"].to_numpy(), members["node"].to_numpy()
     pairs = [np.zeros((4, 0), dtype=np.int32)]
@@ -129,7 +129,7 @@ def _close_in_buckets(members: pd.DataFrame) -> pd.DataFrame:
 
 def _links_in_families(members: pd.DataFrame) -> pd.DataFrame:
     """Join nodes of a family whose full sets reach the threshold."""
-    return pd.concat([_links_in_family(family) for _, family in members.groupby("key")])
+    return pd.concat([_links_in_family(family) for _, family in members.sort_values(["late", "node"]).groupby("key")])
 
 
 def _links_in_family(family: pd.DataFrame) -> pd.DataFrame:
@@ -158,7 +158,7 @@ def _links_in_family(family: pd.DataFrame) -> pd.DataFrame:
 
 def _compared(dealt: DataFrame, content: DataFrame, compare) -> DataFrame:
     """Links between the members that were dealt to the same piece of work."""
-    return stored(dealt.select("key", "pack", "piece", "node").join(content, "node").groupBy("pack", "piece").applyInPandas(compare, "a long, b long"))
+    return stored(dealt.select("key", "pack", "piece", "node", "late").join(content, "node").groupBy("pack", "piece").applyInPandas(compare, "a long, b long"))
 
 
 def _connected(members: DataFrame, weight: Column, content: DataFrame, compare) -> DataFrame:
@@ -167,9 +167,10 @@ def _connected(members: DataFrame, weight: Column, content: DataFrame, compare)
     ``content`` holds what is compared, by node. ``weight`` is a member's share
     of a block. Keys that fit in one block are packed together. The members of
     a larger one are dealt over blocks, and a few of them, the representatives,
-    go to every block. That joins most members of a group of copies, with work
-    that grows with their number alone. Only those still apart from the key's
-    largest component meet all others.
+    go to every block and stand first there. That joins most members of a group
+    of copies to the same representative, with work that grows with their
+    number alone. Only those not joined to the key's most frequent one meet
+    all others.
     """
     members = members.select("key", "node", weight.alias("weight"))
     groups = stored(members.groupBy("key").agg(F.sum("weight").alias("weight"), F.count("*").alias("members")).where("members > 1"))
@@ -179,23 +180,23 @@ def _connected(members: DataFrame, weight: Column, content: DataFrame, compare)
     represents = (blocks > 1) & (F.pmod(F.xxhash64("node", F.lit("represents")), REPRESENTATIVES * blocks) == 0)
     pieces = F.when(represents, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block("node", blocks)))
     pack = F.when(blocks == 1, F.pmod(F.xxhash64("key"), F.lit(int(packed or 0) + 1))).otherwise(F.col("key"))
-    found = components(_compared(placed.withColumn("piece", F.explode(pieces)).withColumn("pack", pack), content, compare))
-    if heaviest is None or heaviest <= 1:
-        return found
-    missed = _compared(_still_apart(placed.where(blocks > 1), found), content, compare)
-    return found if missed.isEmpty() else components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(missed))
+    links = _compared(placed.select("*", F.explode(pieces).alias("piece"), pack.alias("pack"), (~represents).alias("late")), content, compare)
+    if heaviest is not None and heaviest > 1:
+        links = links.union(_compared(_still_apart(placed.where(blocks > 1), links), content, compare))
+    return components(links)
 
 
 def _block(node: str, blocks: Column) -> Column:
     return F.pmod(F.xxhash64(node), blocks).cast("int")
 
 
-def _still_apart(placed: DataFrame, found: DataFrame) -> DataFrame:
-    """Pieces of work in which members outside a key's largest component meet one another and all its other members."""
-    known = stored(placed.join(found, "node", "left").select("key", "node", "weight", F.coalesce("component", "node").alias("component")))
-    sizes = known.groupBy("key", "component").agg(F.count("*").alias("members"))
-    largest = sizes.groupBy("key").agg(F.max(F.struct("members", "component")).alias("top")).select("key", F.col("top.component").alias("largest"))
-    marked = known.join(largest, "key").withColumn("apart", F.col("component") != F.col("largest"))
+def _still_apart(placed: DataFrame, links: DataFrame) -> DataFrame:
+    """Pieces of work in which members not joined to a key's most frequent centre meet one another and all its other members."""
+    centres = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("centre"))
+    known = stored(placed.join(centres, "node", "left").select("key", "node", "weight", F.coalesce("centre", "node").alias("centre")))
+    sizes = known.groupBy("key", "centre").agg(F.count("*").alias("members"))
+    largest = sizes.groupBy("key").agg(F.max(F.struct("members", "centre")).alias("top")).select("key", F.col("top.centre").alias("largest"))
+    marked = known.join(largest, "key").withColumn("apart", F.col("centre") != F.col("largest"))
     sides = marked.groupBy("key").agg(
         F.ceil(F.sum(F.when(F.col("apart"), F.col("weight")))).cast("int").alias("apart_blocks"),
         F.ceil(F.sum(F.when(~F.col("apart"), F.col("weight")))).cast("int").alias("joined_blocks"),
@@ -207,7 +208,7 @@ def _still_apart(placed: DataFrame, found: DataFrame) -> DataFrame:
     across = F.transform(F.sequence(F.lit(0), joined - 1), lambda other: F.struct(ours.alias("i"), (-1 - other).alias("j")))
     back = F.transform(F.sequence(F.lit(0), apart - 1), lambda other: F.struct(other.alias("i"), (-1 - theirs).alias("j")))
     pieces = F.when(F.col("apart"), F.concat(among, across)).otherwise(back)
-    return marked.join(sides, "key").select("key", F.col("key").alias("pack"), F.explode(pieces).alias("piece"), "node")
+    return marked.join(sides, "key").select("key", F.col("key").alias("pack"), F.explode(pieces).alias("piece"), "node", F.lit(False).alias("late"))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
