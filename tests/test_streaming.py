@@ -115,3 +115,21 @@ def test_restarted_campaign_stream_equals_an_unbroken_one(spark):
         file(key, campaign_id).write.mode("append").parquet(landing)
         table = stream_campaign_files(wh, landing, checkpoint)
     assert sorted(r.campaign_id for r in table.collect()) == [1, 2]
+
+
+def test_new_campaign_files_are_one_load_with_a_cursor_for_each(spark):
+    """Made up for the test: three files revise a campaign, the last one only with a spend that can't be read."""
+    header = "campaign_id,campaign_name,channel,city,start_date,end_date,budget,spend"
+    files = [("inbox0/campaigns_20260301.csv", 50), ("inbox1/campaigns_20260201.csv", 60), ("inbox2/campaigns_20260401.csv", "tbd")]
+    rows = [(key, line_no, line) for key, spend in files for line_no, line in ((1, header), (2, f"1,Sale,Email,Velimor,2026-01-01,2026-01-31,100,{spend}"))]
+    wh = Warehouse.fresh(spark, "campaign-runs")
+    merges = []
+    wh.on_step = lambda step, table: merges.append(table) if step == "merged" else None
+    landing = run_folder(spark, "landing")
+    spark.createDataFrame(rows, schemas.CAMPAIGN_LINES).write.partitionBy("file_key").parquet(landing)
+    table = stream_campaign_files(wh, landing, run_folder(spark, "checkpoint"))
+    assert [(r.campaign_id, int(r.spend)) for r in table.collect()] == [(1, 60)]
+    assert len(merges) == 1
+    runs = wh.read(ingest.CAMPAIGN_RUNS).orderBy("file_key").collect()
+    assert [(r.campaigns, r.watermark_value) for r in runs] == [(1, "20260301"), (1, "20260301"), (0, "20260301")]
+    assert wh.cursor(schemas.CAMPAIGN_CURSOR) == "20260301"
