@@ -84,6 +84,11 @@ def test_sales_of_campaigns(spark, small_dir, marts, sold):
         assert (r.orders, r.sales_amount) == (len({sale.order_id for sale in own}), amount)
 
 
+def test_campaigns_are_not_multiplied_by_their_days(spark, small_dir):
+    plan = reports.campaign_sales(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan
+
+
 def test_retention(spark, small_dir, sold):
     months = defaultdict(lambda: defaultdict(Decimal))
     for r, *_ in sold:

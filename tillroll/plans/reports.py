@@ -6,7 +6,7 @@ locations; every report counts each order item once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.keys import surrogate_key
@@ -55,9 +55,10 @@ def fct_orders_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
 def campaign_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each campaign's spend beside the sales of its city's stores while it ran.
 
-    Sales are summed by city and day first, so a campaign meets at most one
-    row for each of its days. An order has one day and one store, so its days
-    add up.
+    Sales are summed by city and day first, and the days of a city are gathered
+    into one list, no longer than the calendar. So a campaign meets one row and
+    adds up its days there. An order has one day and one store, so its days add
+    up.
     """
     marts = report_marts(spark, source_dir, campaigns=True)
     daily = (
@@ -65,12 +66,17 @@ def campaign_sales(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("location_key", F.to_date("order_date").alias("day"))
         .agg(F.countDistinct("order_id").alias("orders"), F.sum("sales_amount").alias("sales"))
     )
-    campaigns = marts["dim_campaigns"].dropDuplicates(["campaign_id"])
-    days = campaigns.select("campaign_id", "location_key", F.explode(F.sequence("start_date", "end_date")).alias("day"))
-    sold = days.join(daily, ["location_key", "day"]).groupBy("campaign_id").agg(F.sum("orders").alias("orders"), F.sum("sales").alias("sales"))
-    amount = F.coalesce("sales", F.lit(0)).cast("decimal(38,2)")
-    return campaigns.join(sold, "campaign_id", "left").select(
-        "campaign_id", "campaign_name", "channel", "spend", F.coalesce("orders", F.lit(0)).alias("orders"), amount.alias("sales_amount"),
+    cities = daily.groupBy("location_key").agg(F.collect_list(F.struct("day", "orders", "sales")).alias("days"))
+    campaigns = marts["dim_campaigns"].dropDuplicates(["campaign_id"]).join(cities, "location_key", "left")
+    running = F.filter("days", lambda sold: sold["day"].between(F.col("start_date"), F.col("end_date")))
+
+    def total(column: str, kind: str) -> Column:
+        added = F.aggregate("running", F.lit(0).cast(kind), lambda so_far, sold: (so_far + F.coalesce(sold[column], F.lit(0))).cast(kind))
+        return F.coalesce(added, F.lit(0)).cast(kind)
+
+    amount = total("sales", "decimal(38,2)")
+    return campaigns.withColumn("running", running).select(
+        "campaign_id", "campaign_name", "channel", "spend", total("orders", "long").alias("orders"), amount.alias("sales_amount"),
         F.when(F.col("spend") != 0, amount.cast("double") / F.col("spend").cast("double")).alias("sales_per_spend"),
     )
 
