@@ -47,6 +47,19 @@ def test_families_of_many_blocks_lose_no_link(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found} == group
 
 
+def test_only_texts_with_relatives_are_compared(spark, monkeypatch):
+    connected, compared = near_duplicates_module._connected, []
+
+    def watched(members, weight, content, compare):
+        compared.append(content.count())
+        return connected(members, weight, content, compare)
+
+    monkeypatch.setattr(near_duplicates_module, "_connected", watched)
+    texts = [sentence(40, 200)] * 2 + [sentence(40, 200) + " edit"] + [sentence(seed, 200) for seed in range(41, 61)]
+    near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert compared[-1] == 2
+
+
 def test_no_documents(no_documents):
     assert near_duplicates(no_documents).count() == 0
 

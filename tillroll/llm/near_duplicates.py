@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import setsketch
 from tillroll.llm.tables import components, in_short_batches, read_table
 from tillroll.llm.words import Words, mix, runs_of_words
+from tillroll.operators.joins import broadcast_if_small
 from tillroll.session import stored
 
 SHINGLE_WORDS = 5
@@ -239,7 +240,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     families = _connected(banded, F.lit(1 / BLOCK_MEMBERS), content, _close_in_buckets)
     relatives = stored(families.withColumnRenamed("component", "key").join(nodes.select("node", "n_shingles"), "node"))
     weight = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_MEMBERS))
-    links = _connected(relatives, weight, texts.withColumnRenamed("doc_id", "node"), _links_in_families)
+    # Most documents have no relatives, and their texts stay where they are.
+    related = texts.withColumnRenamed("doc_id", "node").join(broadcast_if_small(relatives.select("node")), "node", "left_semi")
+    links = _connected(relatives, weight, related, _links_in_families)
     classes = nodes.join(links, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component_id"))
     return (
         sketched.join(classes, ["set_a", "set_b"], "left")
