@@ -316,6 +316,41 @@ def test_a_merge_leaves_untouched_ranges_as_they_are(spark):
     assert {r.k: r.v for r in wh.read("t", schema).collect()} == want
 
 
+def test_a_large_first_load_is_split_so_that_the_next_leaves_old_ranges(spark, small_dir):
+    wh = Warehouse.fresh(spark, "split-first", spark.read.parquet(f"{small_dir}/load_cursors.parquet"))
+    wh.range_bytes = 10_000
+    items = spark.read.parquet(f"{small_dir}/shop_order_items.parquet")
+    cut = F.lit("2026-10-01").cast("timestamp")
+    load_extracts(wh, schemas.ORDER_ITEMS, items.where(F.col("extracted_at") < cut))
+    before = wh.store.ranges("order_items")[1]
+    load_extracts(wh, schemas.ORDER_ITEMS, items.where(F.col("extracted_at") >= cut))
+    after = wh.store.ranges("order_items")[1]
+    assert len(before) > 2 and sum(after[low] != where for low, where in before.items()) == 1
+    assert as_multiset(wh.read("order_items").collect()) == as_multiset(ingest.ingest_order_items(spark, small_dir).collect())
+
+
+@pytest.mark.parametrize("changed", [[995, 997], range(0, 1000, 7)])
+def test_rows_are_replaced_in_few_ranges_or_in_the_whole_table(spark, changed):
+    wh = Warehouse.fresh(spark, "replaced")
+    wh.range_bytes = 1_000
+    wh.store.replace("t", spark.range(1000).selectExpr("id AS k", "'a' AS v"))
+    keys = spark.createDataFrame([(k,) for k in changed], "k long")
+    for value in ("b", "c"):
+        ingest.replace_rows(wh, "t", keys, keys.selectExpr("k", f"'{value}' AS v"), "k")
+        assert as_multiset(wh.read("t").collect()) == as_multiset([(k, value if k in changed else "a") for k in range(1000)])
+
+
+@pytest.mark.parametrize("max_rows", [2, 100])
+def test_rows_with_and_without_some_ids(spark, max_rows):
+    from tillroll.operators.joins import with_and_without
+
+    table = spark.createDataFrame([(k,) for k in [None, *range(50), 7, 45]], "k long")
+    ids = spark.createDataFrame([(k,) for k in (1, 7, 40, 41, 45, 49, 60)], "k long")
+    found, others = ([r.k for r in part.collect()] for part in with_and_without(table, ids, "k", max_rows))
+    assert sorted(found) == [1, 7, 7, 40, 41, 45, 45, 49]
+    assert len(others) == 45 and None in others and not set(found) & set(others)
+
+
 def test_versions_and_appends(spark):
     """A frame opened before a switch still reads, and a second append doubles the rows."""
     store = TableStore(spark, run_folder(spark, "versions"))

@@ -2,8 +2,8 @@
 
 A night's loads change few rows. A sale is affected if its item, order or store
 came in one of the night's extracts, or if its customer or product is new.
-Only affected sales are joined again; they take the place of their old rows,
-and the comparison of both tells which sales changed. Dimensions are read from
+Only affected sales are joined again; they take the place of their old rows, if
+they had any, and the comparison of both tells which sales changed. Dimensions are read from
 the raw tables, so the fact equals one built in full. A change of the locations
 themselves needs a full build.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.operators.joins import broadcast_if_small
+from tillroll.operators.joins import BROADCAST_ROWS, broadcast_if_small, with_and_without
 from tillroll.plans import marts
 from tillroll.plans.ingest import load_relational, replace_rows
 from tillroll.plans.refresh import SECOND_NIGHT
@@ -26,7 +26,9 @@ from tillroll.sources.shop import read_table, received
 
 FACT = "sales_fact"
 AFFECTED = "sales_affected"
+REPLACED = "sales_replaced"
 CHANGES = "sales_changes"
+VALUES = ("order_id", "order_date", "status", "quantity", "unit_price", "sales_amount")
 
 
 def _raw(wh: Warehouse, spec: LoadSpec) -> DataFrame:
@@ -42,13 +44,18 @@ def sales(wh: Warehouse, locations: DataFrame, items: DataFrame, orders: DataFra
 
 
 def affected_items(wh: Warehouse, source_dir: str, after: datetime, before: datetime | None = None) -> DataFrame:
-    """Ids of the order items whose sales may have changed by the extracts of a time."""
+    """The raw order items whose sales may have changed by the extracts of a time.
+
+    New items are known by their load stamp. Of the others, those count that
+    came again or whose order or product did.
+    """
+    since = F.lit(after).cast("timestamp")
 
     def came(spec: LoadSpec) -> DataFrame:
         return received(read_table(wh.spark, source_dir, spec.source), EXTRACTED_AT, after, before).select(*spec.keys).distinct()
 
     def new(spec: LoadSpec) -> DataFrame:
-        return _raw(wh, spec).where(F.col(INGESTED_AT) >= F.lit(after).cast("timestamp")).select(*spec.keys)
+        return _raw(wh, spec).where(F.col(INGESTED_AT) >= since).select(*spec.keys)
 
     def having(table: DataFrame, ids: DataFrame, key: str) -> DataFrame:
         return table.join(broadcast_if_small(ids), key, "left_semi")
@@ -56,8 +63,14 @@ def affected_items(wh: Warehouse, source_dir: str, after: datetime, before: date
     orders, items = _raw(wh, schemas.ORDERS), _raw(wh, schemas.ORDER_ITEMS)
     by_partner = having(orders, new(schemas.CUSTOMERS), "customer_id").union(having(orders, came(schemas.STORES), "store_id"))
     touched = by_partner.select("order_id").union(came(schemas.ORDERS)).distinct()
-    by_order = having(items, touched, "order_id").union(having(items, new(schemas.PRODUCTS), "product_id"))
-    return by_order.select("order_item_id").union(came(schemas.ORDER_ITEMS)).distinct()
+    is_new = F.coalesce(F.col(INGESTED_AT) >= since, F.lit(False))
+    held = items.where(~is_new)
+    again = held.select("order_item_id").join(came(schemas.ORDER_ITEMS), "order_item_id", "left_semi").distinct()
+    reasons = {"order_id": touched, "product_id": new(schemas.PRODUCTS).distinct(), "order_item_id": again}
+    for key, ids in reasons.items():
+        held = held.join(broadcast_if_small(ids.withColumn(f"by_{key}", F.lit(True))), key, "left")
+    held = held.where(F.coalesce(*[f"by_{key}" for key in reasons]))
+    return items.where(is_new).unionByName(held.select(*items.columns)).drop(INGESTED_AT)
 
 
 def changed_sales(old: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -71,7 +84,13 @@ def changed_sales(old: DataFrame, fresh: DataFrame) -> DataFrame:
     both = rows(old, "old").join(rows(fresh, "fresh"), "order_item_id", "full").where("NOT old <=> fresh")
     change = F.when(F.col("old").isNull(), "added").when(F.col("fresh").isNull(), "removed").otherwise("updated")
     last = both.select("order_item_id", change.alias("change"), F.coalesce("fresh", "old")[0].alias("row"))
-    return last.select("order_item_id", "change", *[f"row.{c}" for c in ("order_id", "order_date", "status", "quantity", "unit_price", "sales_amount")])
+    return last.select("order_item_id", "change", *[f"row.{c}" for c in VALUES])
+
+
+def added_sales(fresh: DataFrame) -> DataFrame:
+    """One row for each item of sales that the fact did not hold, as ``changed_sales`` gives it."""
+    # Rows of one item differ in none of these values.
+    return fresh.select("order_item_id", F.lit("added").alias("change"), *VALUES).dropDuplicates(["order_item_id"])
 
 
 def build(wh: Warehouse, locations: DataFrame) -> None:
@@ -82,18 +101,28 @@ def build(wh: Warehouse, locations: DataFrame) -> None:
 def update(wh: Warehouse, source_dir: str, after: datetime, before: datetime | None = None) -> DataFrame:
     """Bring the fact up to date after the loads of some extracts, and return the sales that changed."""
     wh.store.replace(AFFECTED, affected_items(wh, source_dir, after, before))
-    affected = broadcast_if_small(wh.read(AFFECTED))
-    items = _raw(wh, schemas.ORDER_ITEMS).join(affected, "order_item_id", "left_semi")
-    orders = _raw(wh, schemas.ORDERS).join(broadcast_if_small(items.select("order_id").distinct()), "order_id", "left_semi")
-    fresh = sales(wh, read_table(wh.spark, source_dir, "locations"), items, orders).persist()
+    items, fact = wh.read(AFFECTED), wh.read(FACT)
+    # Few of the affected items had a sale before: most are new.
+    replaced = fact.select("order_item_id").join(items.select("order_item_id"), "order_item_id", "left_semi").distinct()
+    wh.store.replace(REPLACED, replaced)
+    replaced = wh.read(REPLACED)
+    fresh = sales(wh, read_table(wh.spark, source_dir, "locations"), items, _orders_of(wh, items)).persist()
     try:
-        wh.store.replace(CHANGES, changed_sales(wh.read(FACT).join(affected, "order_item_id", "left_semi"), fresh))
-        replace_rows(wh, FACT, affected, fresh, "order_item_id")
+        old, _ = with_and_without(fact, replaced, "order_item_id")
+        again, added = with_and_without(fresh, replaced, "order_item_id")
+        wh.store.replace(CHANGES, changed_sales(old, again).unionByName(added_sales(added)))
+        replace_rows(wh, FACT, replaced, fresh, "order_item_id")
     finally:
         fresh.unpersist()
     return wh.read(CHANGES)
 
 
+def _orders_of(wh: Warehouse, items: DataFrame) -> DataFrame:
+    """Raw orders for a join with the items: only theirs if they are few, else all, which the join narrows as well."""
+    orders, ids = _raw(wh, schemas.ORDERS), items.select("order_id")
+    return orders.join(F.broadcast(ids.distinct()), "order_id", "left_semi") if ids.count() <= BROADCAST_ROWS else orders
+
+
 def update_sales_fact(spark: SparkSession, source_dir: str, second_night: datetime = SECOND_NIGHT) -> DataFrame:
     """The sales that changed in the second of two nights over one warehouse."""
     wh = Warehouse.fresh(spark, "sales-fact", read_table(spark, source_dir, "load_cursors"))
