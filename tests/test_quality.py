@@ -127,3 +127,13 @@ def test_report_equals_each_check_run_on_its_own(spark, small_dir):
     }
     for name, model, _ in quality.RULES:
         assert report[(model, name, None)] == rules[name].count(), name
+
+
+def test_the_suite_counts_values_for_lists_and_rows_for_orphans(spark):
+    from tillroll.operators.quality import run_suite
+
+    child = spark.createDataFrame([(1, 7, "a"), (1, 8, "b"), (2, 8, "b"), (None, None, None), (None, 9, "c"), (3, 9, "c")], "id long, parent long, city string")
+    checks = {"child": [("id", "unique", None), ("city", "unique", None), ("city", "accepted_values", "cities"), ("parent", "relationships", ("parent", "key"))], "parent": [("key", "unique", None)]}
+    models = {"child": child, "parent": spark.createDataFrame([(7,), (None,)], "key long")}
+    found = {(r.model, r.check, r.column): r.failures for r in run_suite(spark, models, ["a", "c"], checks=checks).collect()}
+    assert found == {("child", "unique", "id"): 1, ("child", "unique", "city"): 2, ("child", "accepted_values", "city"): 1, ("child", "relationships", "parent"): 4, ("parent", "unique", "key"): 0}
